@@ -84,3 +84,8 @@ def alert_message(
 def sensor_detail(sensor: Sensor, value: Column) -> Column:
     """Detail text of a single-sensor alert, e.g. ``Suhu: 85°C``."""
     return F.concat(F.lit(f"{sensor.label}: "), value.cast("string"), F.lit(sensor.unit))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

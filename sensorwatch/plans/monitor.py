@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.config import DEFAULT, HUMIDITY, TEMPERATURE, MonitorConfig, Sensor
+from sensorwatch.functions.alerts import utc_day
 from sensorwatch.operators.alerts import classify, report_lines, to_alerts
 from sensorwatch.operators.pairing import pair_readings, unpaired_readings
 from sensorwatch.sources.messages import (
@@ -47,7 +48,7 @@ def write_readings(readings_df: DataFrame, path: str, mode: str = "errorifexists
     """Keep typed readings as history: Parquet, partitioned by UTC day so that
     time-bounded reads prune whole folders."""
     (
-        readings_df.withColumn("day", F.to_date("ts"))
+        readings_df.withColumn("day", utc_day(F.col("ts")))
         .write.mode(mode)
         .partitionBy("day")
         .parquet(path)
@@ -149,7 +150,7 @@ def unpaired(
 # registered as views under their own names. Tests compare each job with it.
 
 
-def _decoded_sql(table: str, sensor: Sensor) -> str:
+def decoded_readings_sql(table: str, sensor: Sensor) -> str:
     # Decodes the payload as the Spark job does: a JSON object only; the key as
     # a JSON string or the text of a JSON number; the measurement only when it
     # is a JSON integer in the signed 32-bit range.
@@ -171,19 +172,11 @@ def _decoded_sql(table: str, sensor: Sensor) -> str:
     )"""
 
 
-DECODED_TEMPERATURE_SQL = _decoded_sql(TEMPERATURE_MESSAGES, TEMPERATURE)
-DECODED_HUMIDITY_SQL = _decoded_sql(HUMIDITY_MESSAGES, HUMIDITY)
+DECODED_TEMPERATURE_SQL = decoded_readings_sql(TEMPERATURE_MESSAGES, TEMPERATURE)
+DECODED_HUMIDITY_SQL = decoded_readings_sql(HUMIDITY_MESSAGES, HUMIDITY)
 
-# Pairs within 10 seconds, their statuses and the rendered alerts, as CTEs.
-PAIR_STATUS_CTES_SQL = f"""
-WITH temperature AS ({DECODED_TEMPERATURE_SQL}),
-humidity AS ({DECODED_HUMIDITY_SQL}),
-pairs AS (
-  SELECT t.warehouse_id, t.temperature, t.ts AS temperature_ts, h.humidity, h.ts AS humidity_ts
-  FROM temperature t JOIN humidity h
-    ON t.warehouse_id = h.warehouse_id
-   AND h.ts BETWEEN t.ts - INTERVAL 10 SECOND AND t.ts + INTERVAL 10 SECOND
-),
+# Statuses and rendered alerts of a ``pairs`` CTE, as further CTEs.
+STATUS_ALERT_CTES_SQL = """
 statuses AS (
   SELECT *, CASE
       WHEN temperature > 80 AND humidity > 70 THEN 'Bahaya tinggi! Barang berisiko rusak'
@@ -206,6 +199,17 @@ alerts AS (
   )
 )"""
 
+# Pairs within 10 seconds, their statuses and the rendered alerts, as CTEs.
+PAIR_STATUS_CTES_SQL = f"""
+WITH temperature AS ({DECODED_TEMPERATURE_SQL}),
+humidity AS ({DECODED_HUMIDITY_SQL}),
+pairs AS (
+  SELECT t.warehouse_id, t.temperature, t.ts AS temperature_ts, h.humidity, h.ts AS humidity_ts
+  FROM temperature t JOIN humidity h
+    ON t.warehouse_id = h.warehouse_id
+   AND h.ts BETWEEN t.ts - INTERVAL 10 SECOND AND t.ts + INTERVAL 10 SECOND
+),{STATUS_ALERT_CTES_SQL}"""
+
 DECODE_TEMPERATURE_SQL = f"SELECT warehouse_id, temperature, ts FROM ({DECODED_TEMPERATURE_SQL})"
 DECODE_HUMIDITY_SQL = f"SELECT warehouse_id, humidity, ts FROM ({DECODED_HUMIDITY_SQL})"
 READING_PAIRS_SQL = PAIR_STATUS_CTES_SQL + "\nSELECT warehouse_id, temperature, temperature_ts, humidity, humidity_ts FROM pairs"

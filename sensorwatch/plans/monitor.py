@@ -235,3 +235,10 @@ SELECT 'humidity', warehouse_id, humidity, ts FROM humidity h
 WHERE warehouse_id IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM temperature t WHERE h.warehouse_id = t.warehouse_id
    AND h.ts BETWEEN t.ts - INTERVAL 10 SECOND AND t.ts + INTERVAL 10 SECOND)"""
+
+TEMPERATURE_ALERTS_SQL = f"""
+SELECT '[Peringatan Suhu Tinggi]' AS alert_type, warehouse_id, 'Suhu: ' || temperature || '°C' AS detail
+FROM ({DECODED_TEMPERATURE_SQL}) WHERE temperature > 80"""
+HUMIDITY_ALERTS_SQL = f"""
+SELECT '[Peringatan Kelembaban Tinggi]' AS alert_type, warehouse_id, 'Kelembaban: ' || humidity || '%' AS detail
+FROM ({DECODED_HUMIDITY_SQL}) WHERE humidity > 70"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sensorwatch.config import DEFAULT, HUMIDITY, TEMPERATURE, MonitorConfig, Sensor
 from sensorwatch.functions.alerts import utc_day
 from sensorwatch.operators.alerts import classify, report_lines, to_alerts
+from sensorwatch.operators.lateness import arrival_times
 from sensorwatch.operators.pairing import pair_readings, unpaired_readings
 from sensorwatch.sources.messages import (
     HUMIDITY_MESSAGES,
@@ -30,7 +31,7 @@ def readings(
     spark: SparkSession, data_dir: str, sensor: Sensor, keep: tuple[str, ...] = (), time: str | None = "timestamp"
 ) -> DataFrame:
     """Typed readings of one sensor from its replay table."""
-    return decode_readings(read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column]), sensor, time, keep)
+    return decode_readings(read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column], spread=True), sensor, time, keep)
 
 
 def decode_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,27 @@ def combined_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined_alerts(spark, data_dir)
 
 
+def combined_monitor_processing_time(
+    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT
+) -> DataFrame:
+    """The monitor as first deployed, replayed: readings are stamped with the
+    time they reached the consumer instead of their own timestamp, then
+    paired within the tolerance and reported when unsafe.
+
+    A live monitor stamps readings with the clock
+    (:func:`sensorwatch.streaming.monitors.start_combined_monitor` with
+    ``time=None``). Stored messages carry no arrival clock, so a replay takes
+    the arrival time of a message as the largest timestamp its partition had
+    delivered by then: a late message is stamped with the time it turned up,
+    which is what processing-time stamping does to it.
+    """
+    sides = []
+    for sensor in (config.temperature, config.humidity):
+        msgs = arrival_times(read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column], spread=True))
+        sides.append(decode_readings(msgs, sensor, time="arrival_ts"))
+    return to_alerts(pair_readings(sides[0], sides[1], config.tolerance, config.temperature, config.humidity), config)
+
+
 def write_report(alerts: DataFrame, path: str, mode: str = "append") -> None:
     """Write alerts as a UTF-8 text report, one block per alert followed by an
     empty line. Executors write their own files; an empty input adds no file

@@ -68,7 +68,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed messages of both topics with the reason (``unparsable`` or
     ``bad_type``) and the payload text."""
     parts = [
-        split_malformed(read_messages(spark, data_dir, MESSAGE_TABLES[s.column]), s)[1]
+        split_malformed(read_messages(spark, data_dir, MESSAGE_TABLES[s.column], spread=True), s)[1]
         for s in (TEMPERATURE, HUMIDITY)
     ]
     return parts[0].unionByName(parts[1])
@@ -103,7 +103,7 @@ def watermark_drops(
     late = late_readings(spark, data_dir, delay).select(*MESSAGE_KEY, "lag_seconds")
     decoded = []
     for sensor in (TEMPERATURE, HUMIDITY):
-        msgs = read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column])
+        msgs = read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column], spread=True)
         decoded.append(
             decode_readings(msgs, sensor, keep=tuple(MESSAGE_KEY)).withColumnRenamed(sensor.column, "value")
         )

@@ -45,9 +45,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A replay table of one topic, as a batch DataFrame of messages."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, name))
+def read_messages(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A replay table of one topic, as a batch DataFrame of messages. Jobs
+    that parse payloads pass ``spread`` (see :func:`spread_scan`)."""
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, name))
+    return spread_scan(messages) if spread else messages
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Payload parsing is CPU-bound and runs where the scan runs. A table
+    stored as a few large row groups is read by a few tasks only, so it is
+    dealt out round-robin to all cores first. A large table already has
+    more splits than cores and is left as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_message_stream(
@@ -86,7 +102,7 @@ def read_topic(
     """Subscribe to a Kafka topic as a stream.
 
     ``starting_offsets`` is ``latest``, ``earliest`` or Kafka's JSON form
-    with an offset per partition (see :func:`sensorwatch.operators.offsets.starting_offsets_json`).
+    with an offset per partition (see :func:`sensorwatch.plans.offsets.starting_offsets_json`).
     Needs the ``spark-sql-kafka-0-10`` package for the running Spark version.
     """
     reader = (
@@ -122,10 +138,14 @@ def decode_readings(
         ts = F.col(time)
     else:
         ts = time
-    return messages.select(
-        payload.getField(sensor.key_field).alias("warehouse_id"),
-        payload.getField(sensor.value_field).alias(sensor.column),
-        ts.cast("timestamp").alias("ts"),
+    # Parse once into a struct, then take its fields in a second projection:
+    # the optimizer keeps an expensive expression that is used twice in its
+    # own projection instead of copying it into each use.
+    parsed = messages.select(payload.alias("_payload"), ts.cast("timestamp").alias("ts"), *keep)
+    return parsed.select(
+        F.col("_payload").getField(sensor.key_field).alias("warehouse_id"),
+        F.col("_payload").getField(sensor.value_field).alias(sensor.column),
+        "ts",
         *keep,
     )
 

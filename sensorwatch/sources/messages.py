@@ -67,12 +67,19 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 
 def read_message_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """A replay table of one topic as a stream.
 
     A file stream reads a directory, so the table's file is picked out of
     ``data_dir`` by name. New files that match are picked up as they land.
+    A replay of a few large files is read by a few tasks; ``partitions``
+    deals each micro-batch out to that many tasks before the payloads are
+    parsed. (A Kafka source does the same with its ``minPartitions`` option.)
     """
     reader = (
         spark.readStream.schema(MESSAGE_SCHEMA)
@@ -81,7 +88,8 @@ def read_message_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    stream = reader.parquet(data_dir)
+    return stream.repartition(partitions) if partitions else stream
 
 
 def read_message_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -138,16 +146,18 @@ def decode_readings(
         ts = F.col(time)
     else:
         ts = time
-    # Parse once into a struct, then take its fields in a second projection:
-    # the optimizer keeps an expensive expression that is used twice in its
-    # own projection instead of copying it into each use.
+    # Parse once into a struct, then hand its fields out through a one-row
+    # generator. Filters on the decoded fields (such as the non-null key a
+    # join implies) cannot be pushed below a generator, so they do not drag a
+    # second, separate parse of the payload down into the scan.
     parsed = messages.select(payload.alias("_payload"), ts.cast("timestamp").alias("ts"), *keep)
-    return parsed.select(
+    fields = F.struct(
         F.col("_payload").getField(sensor.key_field).alias("warehouse_id"),
         F.col("_payload").getField(sensor.value_field).alias(sensor.column),
-        "ts",
-        *keep,
+        F.col("ts"),
+        *[F.col(c) for c in keep],
     )
+    return parsed.select(F.inline(F.array(fields)))
 
 
 def with_processing_time(readings: DataFrame, column: str = "ts") -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from sensorwatch.plans import conditions, monitor, offsets, publish, quality, registry, summaries
+from sensorwatch.plans import conditions, health, monitor, offsets, publish, quality, registry, summaries
 from sensorwatch.session import build_session
 from sensorwatch.streaming import monitors as streams
 
@@ -48,6 +48,7 @@ JOBS = {
     "watermark_drops": quality.watermark_drops,
     "latest_conditions": conditions.latest_conditions,
     "publish_readings": publish.published_readings,
+    "sensor_silences": health.sensor_silences,
 }
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,24 +30,47 @@ def distinct_messages(messages: DataFrame, columns: tuple[str, ...] = ("timestam
     return messages.groupBy(*PARTITION_KEY, "offset").agg(*[F.first(c).alias(c) for c in columns])
 
 
+def prefix_max(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    block: Column,
+    value: str,
+    column: str,
+) -> DataFrame:
+    """Add ``column``: the largest ``value`` among the rows before each row,
+    within its ``keys`` group, in ``order`` (null for the first row).
+
+    ``block`` cuts each group into consecutive pieces along ``order`` (it
+    must not decrease as ``order`` grows): a grouped aggregate gives each
+    block's maximum, a window over the block maxima the maximum before each
+    block, and a window inside each block the rest. A task holds one block of
+    one group, never a whole group. Rows with equal ``order`` count as before
+    each other in some order.
+    """
+    blocked = df.withColumn("_block", block)
+    block_keys = [*keys, "_block"]
+    block_max = blocked.groupBy(*block_keys).agg(F.max(value).alias("_block_max"))
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = block_max.select(*block_keys, F.max("_block_max").over(before).alias("_before_block"))
+    # One row per block of each group, a small fraction of the rows; adaptive
+    # execution broadcasts it when its measured shuffle output is small.
+    with_prefix = blocked.join(prefix, block_keys, "inner")
+    inside = Window.partitionBy(*block_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return with_prefix.withColumn(
+        column, F.greatest(F.col("_before_block"), F.max(value).over(inside))
+    ).drop("_block", "_before_block")
+
+
 def earlier_max_timestamp(
     messages: DataFrame, block: int = DEFAULT_BLOCK, column: str = "earlier_max"
 ) -> DataFrame:
     """Add ``column``: the largest ``timestamp`` of the messages at smaller
     offsets in the same partition (null for the first). Input rows are
     distinct per ``(topic, partition, offset)``."""
-    blocked = messages.withColumn("_block", F.expr(f"`offset` div {block}"))
-    keys = [*PARTITION_KEY, "_block"]
-    block_max = blocked.groupBy(*keys).agg(F.max("timestamp").alias("_block_max"))
-    before = Window.partitionBy(*PARTITION_KEY).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select(*keys, F.max("_block_max").over(before).alias("_before_block"))
-    # One row per block of each partition, a few per million messages; adaptive
-    # execution broadcasts it when its measured shuffle output is small.
-    with_prefix = blocked.join(prefix, keys, "inner")
-    inside = Window.partitionBy(*keys).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    return with_prefix.withColumn(
-        column, F.greatest(F.col("_before_block"), F.max("timestamp").over(inside))
-    ).drop("_block", "_before_block")
+    return prefix_max(
+        messages, list(PARTITION_KEY), "offset", F.expr(f"`offset` div {block}"), "timestamp", column
+    )
 
 
 def late_messages(

@@ -14,6 +14,7 @@ from sensorwatch.operators.lateness import late_messages
 from sensorwatch.plans.monitor import MESSAGE_TABLES
 from sensorwatch.sources.messages import (
     HUMIDITY_MESSAGES,
+    computed_once,
     MESSAGE_SCHEMA,
     TEMPERATURE_MESSAGES,
     decode_readings,
@@ -48,7 +49,7 @@ def replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_malformed_reason(messages: DataFrame, sensor: Sensor) -> DataFrame:
     """Add ``reason``: why the payload is malformed, or null when it is fine."""
-    return messages.withColumn("reason", malformed_reason(sensor))
+    return computed_once(messages.withColumn("reason", malformed_reason(sensor)))
 
 
 def split_malformed(messages: DataFrame, sensor: Sensor) -> tuple[DataFrame, DataFrame]:

@@ -146,18 +146,28 @@ def decode_readings(
         ts = F.col(time)
     else:
         ts = time
-    # Parse once into a struct, then hand its fields out through a one-row
-    # generator. Filters on the decoded fields (such as the non-null key a
-    # join implies) cannot be pushed below a generator, so they do not drag a
-    # second, separate parse of the payload down into the scan.
     parsed = messages.select(payload.alias("_payload"), ts.cast("timestamp").alias("ts"), *keep)
-    fields = F.struct(
-        F.col("_payload").getField(sensor.key_field).alias("warehouse_id"),
-        F.col("_payload").getField(sensor.value_field).alias(sensor.column),
-        F.col("ts"),
-        *[F.col(c) for c in keep],
+    return computed_once(
+        parsed.select(
+            F.col("_payload").getField(sensor.key_field).alias("warehouse_id"),
+            F.col("_payload").getField(sensor.value_field).alias(sensor.column),
+            "ts",
+            *keep,
+        )
     )
-    return parsed.select(F.inline(F.array(fields)))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, handed out through a one-row generator.
+
+    The optimizer pushes a filter below the projection that computes the
+    columns it tests, copying their expressions into it, down to the scan
+    and past any repartition. For an expensive expression such as parsing a
+    payload, that evaluates it twice, the first time where the scan is. A
+    filter cannot be pushed below a generator, so behind this each column is
+    computed once, where the projection runs.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def with_processing_time(readings: DataFrame, column: str = "ts") -> DataFrame:

@@ -61,3 +61,14 @@ def test_status_mix_shares_sum_to_one(spark, sf001):
     rows = summaries.status_mix(spark, sf001).collect()
     assert abs(sum(r["share"] for r in rows) - 1) < 1e-9
     assert sum(r["pairs"] for r in rows) == monitor.pair_statuses(spark, sf001).count()
+
+
+def test_silences_do_not_depend_on_block_size(spark, sf001):
+    import datetime as dt
+
+    from sensorwatch.plans import health
+
+    base = Counter(tuple(r) for r in health.sensor_silences(spark, sf001).collect())
+    for block in (dt.timedelta(minutes=7), dt.timedelta(days=3)):
+        assert Counter(tuple(r) for r in health.sensor_silences(spark, sf001, block=block).collect()) == base
+    assert base

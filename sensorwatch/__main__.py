@@ -49,6 +49,7 @@ JOBS = {
     "latest_conditions": conditions.latest_conditions,
     "publish_readings": publish.published_readings,
     "sensor_silences": health.sensor_silences,
+    "alert_streaks": health.alert_streaks,
 }
 
 

@@ -7,9 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorwatch.config import HUMIDITY, TEMPERATURE
+from sensorwatch.config import CRITICAL, HUMIDITY, TEMPERATURE
 from sensorwatch.operators.lateness import prefix_max
-from sensorwatch.plans.monitor import DECODED_HUMIDITY_SQL, DECODED_TEMPERATURE_SQL, readings
+from sensorwatch.plans.monitor import (
+    DECODED_HUMIDITY_SQL,
+    DECODED_TEMPERATURE_SQL,
+    PAIR_STATUS_CTES_SQL,
+    combined_alerts,
+    readings,
+)
 
 DEFAULT_MIN_GAP = timedelta(hours=24)
 DEFAULT_BLOCK = timedelta(hours=1)
@@ -67,3 +73,63 @@ WITH r AS (
 SELECT metric, warehouse_id, silent_from, ts AS silent_until,
        (epoch_us(ts) - epoch_us(silent_from)) / 1e6 AS gap_seconds
 FROM g WHERE epoch_us(ts) - epoch_us(silent_from) > 86400000000"""
+
+
+DEFAULT_STREAK_GAP = timedelta(hours=1)
+
+
+def alert_streaks(
+    spark: SparkSession,
+    data_dir: str,
+    max_gap: timedelta = DEFAULT_STREAK_GAP,
+    block: timedelta = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Runs of alerts per warehouse: consecutive alerts (by the temperature
+    reading's time) at most ``max_gap`` apart form one streak, so staff see
+    how long an unsafe state lasted. ``warehouse_id, streak_start,
+    streak_end, alerts, critical``.
+
+    Gaps and islands without a window over a whole warehouse: the previous
+    alert time comes from a blocked running maximum; an alert more than
+    ``max_gap`` after it opens a streak; each alert's streak is the latest
+    opening at or before it, a second blocked running maximum.
+    """
+    alerts = combined_alerts(spark, data_dir, keep=("temperature_ts",))
+    # One row per warehouse and alert time: several alerts of one time belong
+    # to the same streak, and the running maxima below need distinct times.
+    times = alerts.groupBy("warehouse_id", F.col("temperature_ts").alias("ts")).agg(
+        F.count(F.lit(1)).alias("_alerts"),
+        F.count(F.when(F.col("status") == CRITICAL.status, 1)).alias("_critical"),
+    )
+    time_block = F.expr(f"unix_micros(ts) div {block // timedelta(microseconds=1)}")
+    with_prev = prefix_max(times, ["warehouse_id"], "ts", time_block, "ts", "_prev")
+    gap = F.unix_micros("ts") - F.unix_micros("_prev")
+    opens = F.col("_prev").isNull() | (gap > F.lit(max_gap // timedelta(microseconds=1)))
+    marked = with_prev.withColumn("_open", F.when(opens, F.col("ts")))
+    with_start = prefix_max(marked, ["warehouse_id"], "ts", time_block, "_open", "_open_before")
+    start = F.coalesce(F.col("_open"), F.col("_open_before"))
+    return (
+        with_start.withColumn("streak_start", start)
+        .groupBy("warehouse_id", "streak_start")
+        .agg(
+            F.max("ts").alias("streak_end"),
+            F.sum("_alerts").alias("alerts"),
+            F.sum("_critical").alias("critical"),
+        )
+    )
+
+
+ALERT_STREAKS_SQL = PAIR_STATUS_CTES_SQL + """,
+t AS (
+  SELECT warehouse_id, temperature_ts AS ts, count(*) AS n,
+         count(*) FILTER (WHERE status = 'Bahaya tinggi! Barang berisiko rusak') AS c
+  FROM alerts GROUP BY ALL
+), g AS (
+  SELECT *, lag(ts) OVER (PARTITION BY warehouse_id ORDER BY ts) AS prev FROM t
+), s AS (
+  SELECT *, max(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 3600000000 THEN ts END)
+            OVER (PARTITION BY warehouse_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS streak_start
+  FROM g
+)
+SELECT warehouse_id, streak_start, max(ts) AS streak_end, sum(n)::BIGINT AS alerts, sum(c)::BIGINT AS critical
+FROM s GROUP BY ALL"""

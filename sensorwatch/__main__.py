@@ -50,6 +50,7 @@ JOBS = {
     "publish_readings": publish.published_readings,
     "sensor_silences": health.sensor_silences,
     "alert_streaks": health.alert_streaks,
+    "malformed_per_day": quality.malformed_per_day,
 }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.config import DEFAULT, HUMIDITY, TEMPERATURE, Sensor
+from sensorwatch.functions.alerts import utc_day
 from sensorwatch.functions.payload import malformed_reason
 from sensorwatch.operators.lateness import late_messages
 from sensorwatch.plans.monitor import MESSAGE_TABLES
@@ -75,6 +76,26 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def malformed_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and UTC day of the message timestamp: distinct messages,
+    how many are unparsable or of a bad type, and the malformed share, so a
+    fleet of devices sending bad firmware shows up as a jump."""
+    parts = []
+    for sensor in (TEMPERATURE, HUMIDITY):
+        msgs = read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column], spread=True)
+        parts.append(with_malformed_reason(msgs, sensor).select(*MESSAGE_KEY, "timestamp", "reason"))
+    messages = parts[0].unionByName(parts[1])
+    # Replayed copies count once; the aggregate collapses them map-side.
+    distinct = messages.groupBy(*MESSAGE_KEY).agg(F.first("timestamp").alias("timestamp"), F.first("reason").alias("reason"))
+    reason = F.col("reason")
+    return distinct.groupBy("topic", utc_day(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(reason == "unparsable", 1)).alias("unparsable"),
+        F.count(F.when(reason == "bad_type", 1)).alias("bad_type"),
+        (F.count(reason) / F.count(F.lit(1))).alias("malformed_share"),
+    )
+
+
 def quarantine_and_decode(
     messages: DataFrame, sensor: Sensor, quarantine_path: str, readings_path: str, mode: str = "append"
 ) -> None:
@@ -123,11 +144,13 @@ SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FR
 WHERE n = 1"""
 
 
-def _quarantine_sql(table: str, sensor: Sensor) -> str:
+def _reasons_sql(table: str, sensor: Sensor) -> str:
+    # Every distinct message with its malformed reason (null when fine).
     key, val = f"$.{sensor.key_field}", f"$.{sensor.value_field}"
     return f"""
-  SELECT DISTINCT topic, "partition", "offset",
-    CASE WHEN o IS NULL THEN 'unparsable'
+  SELECT DISTINCT topic, "partition", "offset", "timestamp",
+    CASE WHEN s IS NULL OR s = '' THEN NULL
+         WHEN o IS NULL THEN 'unparsable'
          WHEN json_type(o, '{key}') NOT IN ('VARCHAR', 'NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
            OR (json_type(o, '{val}') <> 'NULL' AND NOT (json_type(o, '{val}') IN ('BIGINT', 'UBIGINT')
                AND json_extract(o, '{val}')::HUGEINT BETWEEN -2147483648 AND 2147483647))
@@ -135,15 +158,24 @@ def _quarantine_sql(table: str, sensor: Sensor) -> str:
     s AS raw
   FROM (
     SELECT *, CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS o
-    FROM (SELECT try(decode(value)) AS s, * FROM {table})
-    WHERE s IS NOT NULL AND s <> '')"""
+    FROM (SELECT try(decode(value)) AS s, * FROM {table}))"""
+
 
+MESSAGE_REASONS_SQL = f"""
+SELECT * FROM ({_reasons_sql(TEMPERATURE_MESSAGES, TEMPERATURE)}
+  UNION ALL {_reasons_sql(HUMIDITY_MESSAGES, HUMIDITY)})"""
 
 QUARANTINE_BAD_MESSAGES_SQL = f"""
-SELECT * FROM ({_quarantine_sql(TEMPERATURE_MESSAGES, TEMPERATURE)}
-  UNION ALL {_quarantine_sql(HUMIDITY_MESSAGES, HUMIDITY)})
+SELECT topic, "partition", "offset", reason, raw FROM ({MESSAGE_REASONS_SQL})
 WHERE reason IS NOT NULL"""
 
+MALFORMED_PER_DAY_SQL = f"""
+SELECT topic, CAST("timestamp" AS DATE) AS day, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE reason = 'unparsable')::BIGINT AS unparsable,
+       count(*) FILTER (WHERE reason = 'bad_type')::BIGINT AS bad_type,
+       count(reason) / count(*) AS malformed_share
+FROM ({MESSAGE_REASONS_SQL}) GROUP BY ALL"""
+
 LATE_READINGS_SQL = """
 WITH m AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM (

@@ -30,6 +30,13 @@ def distinct_messages(messages: DataFrame, columns: tuple[str, ...] = ("timestam
     return messages.groupBy(*PARTITION_KEY, "offset").agg(*[F.first(c).alias(c) for c in columns])
 
 
+def _all_not_null(columns: list[str]) -> Column:
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def prefix_max(
     df: DataFrame,
     keys: list[str],
@@ -48,8 +55,12 @@ def prefix_max(
     one group, never a whole group. Rows with equal ``order`` count as before
     each other in some order.
     """
-    blocked = df.withColumn("_block", block)
     block_keys = [*keys, "_block"]
+    # Rows with a null key or block have no place in any order. Filtering them
+    # here, rather than letting the join infer it for one side, keeps both
+    # uses of ``blocked`` one plan, so Spark shuffles it once for both.
+    blocked = df.withColumn("_block", block)
+    blocked = blocked.where(_all_not_null(block_keys))
     block_max = blocked.groupBy(*block_keys).agg(F.max(value).alias("_block_max"))
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select(*block_keys, F.max("_block_max").over(before).alias("_before_block"))

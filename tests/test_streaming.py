@@ -210,3 +210,98 @@ def test_current_conditions_upsert(spark, tmp_path):
                            EPOCH.replace(tzinfo=None) + dt.timedelta(seconds=150), "Bahaya tinggi! Barang berisiko rusak")
     assert got["x"][1] == 85 and got["y"][1] is None and got["y"][3] == 80
     assert set(got) == {"w", "x", "y"}
+
+
+def test_stream_in_time_order_equals_batch(spark, sf0001, tmp_path):
+    """The real tables replayed in four micro-batches, cut by message time:
+    nothing is late, so the stream gives exactly the batch alerts."""
+    import pyarrow.compute as pc
+
+    from sensorwatch.plans.monitor import combined_monitor
+
+    for name, folder in (("temp_messages", "t"), ("humidity_messages", "h")):
+        table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        table = table.sort_by("timestamp")
+        n = table.num_rows
+        out = tmp_path / folder
+        out.mkdir()
+        for i in range(4):
+            part = table.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4)
+            path = str(out / f"part-{i:04d}.parquet")
+            pq.write_table(part, path)
+            os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+        assert pc.min(table["timestamp"]).is_valid
+    work = str(tmp_path / "work")
+    query = run_monitor(spark, str(tmp_path / "t"), str(tmp_path / "h"), work)
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 4
+    streamed = Counter(tuple(r) for r in monitors.read_batches(spark, os.path.join(work, "alerts"), monitors._ALERT_SCHEMA).collect())
+    batch = Counter(tuple(r) for r in combined_monitor(spark, sf0001).collect())
+    assert streamed == batch and batch
+
+
+def test_arrival_order_replay_only_loses_late_pairs(spark, sf001, tmp_path):
+    """The real tables replayed in arrival (offset) order in four micro-batches:
+    the stream may only miss alerts whose pair holds a reading that was late
+    for the previous batch's watermark, and never adds or repeats one."""
+    import pyarrow.compute as pc
+
+    from sensorwatch.config import DEFAULT
+    from sensorwatch.sources.messages import read_message_folder_stream as folder_stream
+
+    chunks = 4
+    for name, folder in (("temp_messages", "t"), ("humidity_messages", "h")):
+        table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+        # Rank each message within its partition by offset, then cut every
+        # partition into the same number of consecutive chunks.
+        table = table.sort_by([("partition", "ascending"), ("offset", "ascending")])
+        parts = []
+        for p in pc.unique(table["partition"]).to_pylist():
+            sub = table.filter(pc.equal(table["partition"], p))
+            n = sub.num_rows
+            parts.append([sub.slice(i * n // chunks, (i + 1) * n // chunks - i * n // chunks) for i in range(chunks)])
+        out = tmp_path / folder
+        out.mkdir()
+        for i in range(chunks):
+            path = str(out / f"part-{i:04d}.parquet")
+            pq.write_table(pa.concat_tables([p[i] for p in parts]), path)
+            os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    work = str(tmp_path / "work")
+    run_monitor(spark, str(tmp_path / "t"), str(tmp_path / "h"), work)
+    streamed = Counter(
+        tuple(r) for r in monitors.read_batches(spark, os.path.join(work, "alerts"), monitors._ALERT_SCHEMA).collect()
+    )
+
+    # Batch pairs, each reading tagged with its micro-batch and lateness.
+    def tagged(folder, sensor):
+        frames = []
+        for i in range(chunks):
+            msgs = spark.read.parquet(str(tmp_path / folder / f"part-{i:04d}.parquet"))
+            frames.append(decode_readings(msgs, sensor).withColumn(f"_b_{sensor.column}", F.lit(i)))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    temps, hums = tagged("t", TEMPERATURE), tagged("h", HUMIDITY)
+    max_t = dict(temps.groupBy("_b_temperature").agg(F.max("ts")).collect())
+    max_h = dict(hums.groupBy("_b_humidity").agg(F.max("ts")).collect())
+    watermark = {0: None}
+    for i in range(1, chunks):
+        seen_t = max(max_t[j] for j in range(i))
+        seen_h = max(max_h[j] for j in range(i))
+        watermark[i] = min(seen_t, seen_h) - DEFAULT.watermark
+    pairs = pair_readings(temps, hums, keep_left=("_b_temperature",), keep_right=("_b_humidity",))
+    rows = to_alerts(pairs, keep=("temperature_ts", "humidity_ts", "_b_temperature", "_b_humidity")).collect()
+
+    def on_time(ts, batch):
+        return watermark[batch] is None or ts >= watermark[batch]
+
+    batch = Counter(tuple(r)[:6] for r in rows)
+    must = Counter(
+        tuple(r)[:6]
+        for r in rows
+        if on_time(r["temperature_ts"], r["_b_temperature"]) and on_time(r["humidity_ts"], r["_b_humidity"])
+    )
+    assert not (streamed - batch)  # nothing extra, nothing repeated
+    assert not (must - streamed)  # every pair of two on-time readings is there
+    assert sum(must.values()) < sum(batch.values())  # the replay did hold late readings

@@ -62,12 +62,7 @@ def stamp_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir, TEMPERATURE, time=None)
 
 
-def reading_pairs(
-    spark: SparkSession,
-    data_dir: str,
-    tolerance: timedelta = DEFAULT.tolerance,
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
+def reading_pairs(spark: SparkSession, data_dir: str, tolerance: timedelta = DEFAULT.tolerance) -> DataFrame:
     """Every temperature/humidity pair of one warehouse within ``tolerance``:
     ``warehouse_id, temperature, temperature_ts, humidity, humidity_ts``."""
     return pair_readings(

@@ -8,8 +8,10 @@ partition without a commit is read from its first offset.
 from __future__ import annotations
 
 import json
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.config import DEFAULT, HUMIDITY, TEMPERATURE, MonitorConfig
@@ -60,26 +62,98 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*PARTITION_KEY, "first_offset", "end_offset", "committed_offset", lag.alias("lag"))
 
 
-def _flag_new(readings_df: DataFrame, resume: DataFrame, flag: str) -> DataFrame:
+def _flag_new(readings_df: DataFrame, bounds: DataFrame, flag: str) -> DataFrame:
     """Mark each reading new (at or after its partition's resume offset, or
-    in a partition never committed) or old."""
-    joined = join_dimension(readings_df, resume, PARTITION_KEY, "left")
+    in a partition never committed) or old. When ``bounds`` has an
+    ``end_offset``, readings at or past it are left out: they belong to a
+    later run."""
+    joined = join_dimension(readings_df, bounds, PARTITION_KEY, "left")
+    if "end_offset" in bounds.columns:
+        joined = joined.where(F.col("offset") < F.col("end_offset")).drop("end_offset")
     is_new = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     return joined.withColumn(flag, is_new).drop("committed_offset", *PARTITION_KEY, "offset")
 
 
+def owed_alerts(
+    spark: SparkSession, data_dir: str, bounds: DataFrame, config: MonitorConfig = DEFAULT
+) -> DataFrame:
+    """Alerts of the pairs that hold at least one new reading, new meaning at
+    or after the ``committed_offset`` of its partition in ``bounds`` (one row
+    per partition). Old readings still serve as partners."""
+    keep = ("topic", "partition", "offset")
+    temps = _flag_new(readings(spark, data_dir, TEMPERATURE, keep), bounds, "_new_t")
+    hums = _flag_new(readings(spark, data_dir, HUMIDITY, keep), bounds, "_new_h")
+    pairs = pair_readings(temps, hums, config.tolerance, keep_left=("_new_t",), keep_right=("_new_h",))
+    return to_alerts(pairs.where(F.col("_new_t") | F.col("_new_h")), config)
+
+
 def resume_alerts(spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT) -> DataFrame:
     """The alerts a restarted combined monitor still owes: those whose pair
     holds at least one reading at or after its partition's latest committed
     offset. Old readings still serve as partners of new ones, so these plus
     the alerts of two old readings are exactly the full monitor's alerts."""
-    resume = resume_offsets(read_table(spark, data_dir, COMMITTED_OFFSETS))
-    keep = ("topic", "partition", "offset")
-    temps = _flag_new(readings(spark, data_dir, TEMPERATURE, keep), resume, "_new_t")
-    hums = _flag_new(readings(spark, data_dir, HUMIDITY, keep), resume, "_new_h")
-    pairs = pair_readings(temps, hums, config.tolerance, keep_left=("_new_t",), keep_right=("_new_h",))
-    pairs = pairs.where(F.col("_new_t") | F.col("_new_h"))
-    return to_alerts(pairs, config)
+    return owed_alerts(spark, data_dir, resume_offsets(read_table(spark, data_dir, COMMITTED_OFFSETS)), config)
+
+
+COMMIT_SCHEMA = "commit_id BIGINT, topic STRING, partition INT, next_offset BIGINT, committed_at TIMESTAMP"
+
+
+def _commit_log(spark: SparkSession, data_dir: str, commits_path: str) -> DataFrame:
+    """The stopped monitor's commits and those of our own earlier runs."""
+    log = read_table(spark, data_dir, COMMITTED_OFFSETS).select(*[c.split()[0] for c in COMMIT_SCHEMA.split(", ")])
+    try:
+        ours = spark.read.schema(COMMIT_SCHEMA).parquet(commits_path)
+        ours.limit(1).collect()
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return log
+    return log.unionByName(ours)
+
+
+def resume_and_commit(
+    spark: SparkSession, data_dir: str, out_dir: str, config: MonitorConfig = DEFAULT
+) -> DataFrame:
+    """One restart run of the combined monitor over the message tables.
+
+    Resumes every partition at its latest commit (the stopped monitor's or
+    an earlier run's), writes the alerts owed up to a snapshot of the current
+    end offsets to ``<out_dir>/alerts/commit_id=<id>``, then appends one
+    commit per advanced partition to ``<out_dir>/commits``. The alerts are
+    written before the commits, under the id the commits will get: a run
+    that dies in between is redone with the same id and overwrites its own
+    alerts, so a further restart neither loses nor repeats an alert.
+    Returns the commits written. Brings one row per partition to the driver.
+    """
+    commits_path = os.path.join(out_dir, "commits")
+    log = _commit_log(spark, data_dir, commits_path)
+    resume = resume_offsets(log)
+    parts = [
+        read_messages(spark, data_dir, name).select("topic", "partition", "offset")
+        for name in (TEMPERATURE_MESSAGES, HUMIDITY_MESSAGES)
+    ]
+    # A fixed snapshot of where each partition ends now; messages that land
+    # later belong to the next run.
+    ends_rows = parts[0].unionByName(parts[1]).groupBy(*PARTITION_KEY).agg(
+        (F.max("offset") + 1).alias("end_offset")
+    ).collect()
+    ends = spark.createDataFrame(ends_rows, "topic STRING, partition INT, end_offset BIGINT")
+    bounds = ends.join(resume, PARTITION_KEY, "left")
+    next_id = (log.agg(F.max("commit_id")).first()[0] or -1) + 1
+    owed_alerts(spark, data_dir, bounds, config).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "alerts", f"commit_id={next_id}")
+    )
+    advanced = bounds.where(F.col("committed_offset").isNull() | (F.col("end_offset") > F.col("committed_offset")))
+    order = Window.orderBy("topic", "partition")  # one row per partition
+    new_commits = advanced.select(
+        (F.lit(next_id) + F.row_number().over(order) - 1).cast("long").alias("commit_id"),
+        "topic",
+        "partition",
+        F.col("end_offset").alias("next_offset"),
+        F.current_timestamp().alias("committed_at"),
+    )
+    new_commits.write.mode("append").parquet(commits_path)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(commits_path).where(F.col("commit_id") >= next_id)
 
 
 # Reference SQL (DuckDB); see sensorwatch.plans.monitor.

@@ -60,10 +60,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
     dealt out round-robin to all cores first. A large table already has
     more splits than cores and is left as it is, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) plan scans on the server.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_message_stream(

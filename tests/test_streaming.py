@@ -9,15 +9,13 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from sensorwatch.config import HUMIDITY, TEMPERATURE
 from sensorwatch.operators.alerts import to_alerts
 from sensorwatch.operators.pairing import pair_readings
-from sensorwatch.plans.conditions import both_sensors, conditions, latest_per_warehouse
 from sensorwatch.plans.summaries import hourly_alert_counts
-from sensorwatch.sources.messages import MESSAGE_SCHEMA, decode_readings, read_message_folder_stream
+from sensorwatch.sources.messages import decode_readings, read_message_folder_stream
 from sensorwatch.streaming import monitors
 from sensorwatch.streaming.runner import await_all
 
@@ -246,7 +244,6 @@ def test_arrival_order_replay_only_loses_late_pairs(spark, sf001, tmp_path):
     import pyarrow.compute as pc
 
     from sensorwatch.config import DEFAULT
-    from sensorwatch.sources.messages import read_message_folder_stream as folder_stream
 
     chunks = 4
     for name, folder in (("temp_messages", "t"), ("humidity_messages", "h")):

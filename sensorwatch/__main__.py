@@ -51,6 +51,8 @@ JOBS = {
     "sensor_silences": health.sensor_silences,
     "alert_streaks": health.alert_streaks,
     "malformed_per_day": quality.malformed_per_day,
+    "alerts_per_hour_stream": streams.alerts_per_hour_stream,
+    "latest_conditions_stream": streams.latest_conditions_stream,
 }
 
 

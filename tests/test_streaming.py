@@ -302,3 +302,16 @@ def test_arrival_order_replay_only_loses_late_pairs(spark, sf001, tmp_path):
     assert not (streamed - batch)  # nothing extra, nothing repeated
     assert not (must - streamed)  # every pair of two on-time readings is there
     assert sum(must.values()) < sum(batch.values())  # the replay did hold late readings
+
+
+def test_stream_replays_of_hourly_counts_and_conditions(spark, sf0001):
+    from helpers import assert_same_bag, duckdb_rows
+
+    from sensorwatch.plans import conditions as cond
+    from sensorwatch.plans import summaries
+
+    hourly = monitors.alerts_per_hour_stream(spark, sf0001).collect()
+    assert hourly
+    assert_same_bag(hourly, duckdb_rows(sf0001, summaries.CLOSED_ALERTS_PER_HOUR_SQL), "closed hours")
+    current = monitors.latest_conditions_stream(spark, sf0001).collect()
+    assert_same_bag(current, duckdb_rows(sf0001, cond.LATEST_CONDITIONS_SQL), "current conditions")

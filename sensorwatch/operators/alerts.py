@@ -55,12 +55,19 @@ def to_alerts(pairs: DataFrame, config: MonitorConfig = DEFAULT, keep: tuple[str
     return out.select(*ALERT_COLUMNS, *keep)
 
 
+def high_readings(readings: DataFrame, sensor: Sensor, limit: int | None = None) -> DataFrame:
+    """Readings strictly above the sensor's limit (or ``limit``); a missing
+    value is never high. A plain filter, so on stored tables it reaches the
+    scan when the value is a stored column."""
+    return readings.where(fx.above(F.col(sensor.column), sensor.limit if limit is None else limit))
+
+
 def sensor_alerts(readings: DataFrame, sensor: Sensor) -> DataFrame:
     """Single-sensor alerts: one row per reading strictly above the
     sensor's limit, with ``alert_type, warehouse_id, detail``. Needs no
     partner reading and keeps no state."""
     value = F.col(sensor.column)
-    return readings.where(fx.above(value, sensor.limit)).select(
+    return high_readings(readings, sensor).select(
         F.lit(sensor.alert_type).alias("alert_type"),
         F.col("warehouse_id"),
         fx.sensor_detail(sensor, value).alias("detail"),

@@ -77,3 +77,19 @@ def test_sensor_alerts(spark):
 def test_status_ignores_session_time_zone(spark):
     df = pairs(spark, [("G1", 81, 71)]).withColumn("x", F.lit(1))
     assert classify(df).first()["status"] == CRITICAL
+
+
+def test_high_readings_filter(spark):
+    from sensorwatch.operators.alerts import high_readings
+
+    df = spark.createDataFrame([("a", 81), ("b", 80), ("c", None)], "warehouse_id string, temperature int")
+    assert [r["warehouse_id"] for r in high_readings(df, TEMPERATURE).collect()] == ["a"]
+    assert sorted(r["warehouse_id"] for r in high_readings(df, TEMPERATURE, limit=79).collect()) == ["a", "b"]
+
+
+def test_live_runner_arguments():
+    from sensorwatch.streaming.__main__ import parse_args
+
+    args = parse_args(["--bootstrap", "k:9092", "--work", "/w", "--min-partitions", "64"])
+    assert args.bootstrap == "k:9092" and args.work == "/w" and args.min_partitions == 64
+    assert args.starting_offsets == "latest" and not args.console

@@ -107,3 +107,22 @@ def test_dimension_join_broadcasts_only_small_tables(spark):
     assert "BroadcastHashJoin" in plan_text(small)
     big = join_dimension(facts, dim, "k", "left", max_broadcast_bytes=1)
     assert small.count() == big.count() == 100
+
+
+def test_quarantine_and_decode_writes_both_tables(spark, sf0001, tmp_path):
+    from sensorwatch.config import TEMPERATURE
+    from sensorwatch.sources.messages import read_messages
+
+    msgs = read_messages(spark, sf0001, "temp_messages")
+    quarantine, history = str(tmp_path / "quarantine"), str(tmp_path / "readings")
+    quality.quarantine_and_decode(msgs, TEMPERATURE, quarantine, history)
+    bad = spark.read.parquet(quarantine)
+    good = spark.read.parquet(history)
+    reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
+    assert reasons == {"unparsable", "bad_type"}
+    distinct_bad = bad.count()
+    assert distinct_bad == bad.dropDuplicates(["topic", "partition", "offset"]).count()
+    # Every message row is either decoded or (one copy of it) quarantined.
+    flagged_rows = quality.with_malformed_reason(msgs, TEMPERATURE).where("reason IS NOT NULL").count()
+    assert good.count() + flagged_rows == msgs.count()
+    assert good.columns == ["warehouse_id", "temperature", "ts"]

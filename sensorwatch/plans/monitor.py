@@ -259,3 +259,29 @@ FROM ({DECODED_TEMPERATURE_SQL}) WHERE temperature > 80"""
 HUMIDITY_ALERTS_SQL = f"""
 SELECT '[Peringatan Kelembaban Tinggi]' AS alert_type, warehouse_id, 'Kelembaban: ' || humidity || '%' AS detail
 FROM ({DECODED_HUMIDITY_SQL}) WHERE humidity > 70"""
+
+
+def _arrival_decoded_sql(table: str, sensor: Sensor) -> str:
+    # Readings stamped with the largest timestamp their partition had
+    # delivered up to and including them (copies share it).
+    return f"""
+    SELECT d.warehouse_id, d.{sensor.column}, a.arrival_ts AS ts
+    FROM ({decoded_readings_sql(table, sensor)}) d
+    JOIN (
+      SELECT topic, "partition", "offset",
+             max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS arrival_ts
+      FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM {table})
+    ) a USING (topic, "partition", "offset")"""
+
+
+COMBINED_MONITOR_PROCESSING_TIME_SQL = f"""
+WITH temperature AS ({_arrival_decoded_sql(TEMPERATURE_MESSAGES, TEMPERATURE)}),
+humidity AS ({_arrival_decoded_sql(HUMIDITY_MESSAGES, HUMIDITY)}),
+pairs AS (
+  SELECT t.warehouse_id, t.temperature, t.ts AS temperature_ts, h.humidity, h.ts AS humidity_ts
+  FROM temperature t JOIN humidity h
+    ON t.warehouse_id = h.warehouse_id
+   AND h.ts BETWEEN t.ts - INTERVAL 10 SECOND AND t.ts + INTERVAL 10 SECOND
+),{STATUS_ALERT_CTES_SQL}
+SELECT warehouse_id, temperature, humidity, status, header, message FROM alerts"""

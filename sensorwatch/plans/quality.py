@@ -12,7 +12,7 @@ from sensorwatch.config import DEFAULT, HUMIDITY, TEMPERATURE, Sensor
 from sensorwatch.functions.alerts import utc_day
 from sensorwatch.functions.payload import malformed_reason
 from sensorwatch.operators.lateness import late_messages
-from sensorwatch.plans.monitor import MESSAGE_TABLES
+from sensorwatch.plans.monitor import MESSAGE_TABLES, decoded_readings_sql
 from sensorwatch.sources.messages import (
     HUMIDITY_MESSAGES,
     computed_once,
@@ -187,3 +187,15 @@ WITH m AS (
 SELECT topic, "partition", "offset", "timestamp",
        (epoch_us(earlier_max) - epoch_us("timestamp")) / 1e6 AS lag_seconds
 FROM w WHERE epoch_us(earlier_max) - epoch_us("timestamp") > 15000000"""
+
+WATERMARK_DROPS_SQL = f"""
+WITH late AS ({LATE_READINGS_SQL}),
+r AS (
+  SELECT topic, "partition", "offset", warehouse_id, temperature AS value, ts
+  FROM ({decoded_readings_sql(TEMPERATURE_MESSAGES, TEMPERATURE)})
+  UNION ALL
+  SELECT topic, "partition", "offset", warehouse_id, humidity, ts
+  FROM ({decoded_readings_sql(HUMIDITY_MESSAGES, HUMIDITY)})
+)
+SELECT r.topic, r."partition", r."offset", warehouse_id, value, ts, lag_seconds
+FROM r JOIN late USING (topic, "partition", "offset")"""

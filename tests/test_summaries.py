@@ -119,3 +119,15 @@ def test_resume_runs_commit_and_lose_or_repeat_nothing(spark, sf0001, tmp_path):
     resumed_once = Counter(tuple(r) for r in offsets.resume_alerts(spark, sf0001).collect())
     assert owed == resumed_once
     assert not (owed - full)
+
+
+def test_pairs_with_a_day_of_tolerance(spark, sf0001):
+    import datetime as dt
+
+    from helpers import assert_same_bag
+
+    sql = monitor.READING_PAIRS_SQL.replace("INTERVAL 10 SECOND", "INTERVAL 24 HOUR")
+    rows = monitor.reading_pairs(spark, sf0001, dt.timedelta(hours=24)).collect()
+    ref = duckdb_rows(sf0001, sql)
+    assert len(ref) > 5_000
+    assert_same_bag(rows, ref, "24-hour pairs")

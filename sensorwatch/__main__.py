@@ -53,6 +53,7 @@ JOBS = {
     "malformed_per_day": quality.malformed_per_day,
     "alerts_per_hour_stream": streams.alerts_per_hour_stream,
     "latest_conditions_stream": streams.latest_conditions_stream,
+    "top_unsafe_warehouses_per_month": summaries.top_unsafe_warehouses_per_month,
 }
 
 

@@ -32,8 +32,8 @@ class Sensor:
 
 
 # The two sensors of a warehouse. Topic names, JSON field names, labels and
-# units are observable in messages and alerts, so they keep their original
-# (Indonesian) spelling: suhu = temperature, kelembaban = humidity,
+# units are observable in messages and alerts, so they keep their
+# Indonesian spelling: suhu = temperature, kelembaban = humidity,
 # gudang = warehouse.
 TEMPERATURE = Sensor(
     column="temperature",

@@ -99,7 +99,7 @@ def combined_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_monitor_processing_time(
     spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT
 ) -> DataFrame:
-    """The monitor as first deployed, replayed: readings are stamped with the
+    """The processing-time monitor, replayed: readings are stamped with the
     time they reached the consumer instead of their own timestamp, then
     paired within the tolerance and reported when unsafe.
 

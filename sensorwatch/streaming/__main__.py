@@ -5,7 +5,8 @@
 Starts the combined monitor and both single-sensor monitors on the two
 sensor topics and waits until any of them stops. Under ``--work`` each
 monitor keeps its checkpoint and appends its alerts (the combined monitor
-also its text report), so a restart with the same ``--work`` continues where
+also its text report and, per micro-batch, a commit per topic partition),
+so a restart with the same ``--work`` continues where
 it stopped, neither losing nor repeating alerts. ``--console`` prints the
 single-sensor alerts instead of storing them.
 """
@@ -48,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
         checkpoint=os.path.join(work, "combined", "checkpoint"),
         alerts_path=os.path.join(work, "combined", "alerts"),
         report_path=os.path.join(work, "combined", "report"),
+        commits_path=os.path.join(work, "combined", "commits"),
     )
     for sensor in (DEFAULT.temperature, DEFAULT.humidity):
         start_sensor_monitor(

@@ -315,3 +315,36 @@ def test_stream_replays_of_hourly_counts_and_conditions(spark, sf0001):
     assert_same_bag(hourly, duckdb_rows(sf0001, summaries.CLOSED_ALERTS_PER_HOUR_SQL), "closed hours")
     current = monitors.latest_conditions_stream(spark, sf0001).collect()
     assert_same_bag(current, duckdb_rows(sf0001, cond.LATEST_CONDITIONS_SQL), "current conditions")
+
+
+def test_monitor_records_commits_per_batch(spark, tmp_path):
+    tdir, hdir, work = str(tmp_path / "t"), str(tmp_path / "h"), str(tmp_path / "work")
+    for i in range(3):
+        write_batch(tdir, TEMPERATURE, [("w", 85, 10 * i), ("v", 70, 10 * i + 1)], i)
+        write_batch(hdir, HUMIDITY, [("w", 75, 10 * i + 2)], i)
+    query = monitors.start_combined_monitor(
+        read_message_folder_stream(spark, tdir, 1),
+        read_message_folder_stream(spark, hdir, 1),
+        checkpoint=os.path.join(work, "checkpoint"),
+        alerts_path=os.path.join(work, "alerts"),
+        commits_path=os.path.join(work, "commits"),
+        available_now=True,
+        state_partitions=2,
+    )
+    await_all([query], 300)
+    alerts = alerts_of(spark, os.path.join(work, "alerts"))
+    # w at 0/10/20 s against 2/12/22 s: (0,2) (10,2) (10,12) (20,12) (20,22).
+    assert alerts == Counter({("w", 85, 75): 5})
+    commits = spark.read.parquet(os.path.join(work, "commits")).collect()
+    messages = spark.read.parquet(tdir).unionByName(spark.read.parquet(hdir))
+    ends = {
+        (r["topic"], r["partition"]): r["end"]
+        for r in messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).collect()
+    }
+    latest = {}
+    for r in commits:
+        key = (r["topic"], r["partition"])
+        latest[key] = max(latest.get(key, 0), r["next_offset"])
+    assert latest == ends
+    assert len({r["commit_id"] for r in commits}) == len(commits)
+    assert len({r["batch_id"] for r in commits}) == 3  # one commit set per micro-batch with data

@@ -46,3 +46,27 @@ def test_write_messages_to_a_folder(spark, sf0001, tmp_path):
     }
     assert set(MESSAGE_SCHEMA.fieldNames()) >= set(back.columns) - {"topic"} | {"key", "value", "timestamp"}
     assert back.where(F.col("value").isNull()).count() == 0
+
+
+def test_starting_offsets_from_commits(spark):
+    from sensorwatch.plans.offsets import starting_offsets_json
+
+    commits = spark.createDataFrame(
+        [(1, "sensor-suhu-gudang", 0, 10, ts) for ts in [dt.datetime(2025, 1, 1)]]
+        + [(2, "sensor-suhu-gudang", 0, 25, dt.datetime(2025, 1, 2)), (3, "sensor-suhu-gudang", 3, 7, dt.datetime(2025, 1, 2))]
+        + [(4, "sensor-kelembaban-gudang", 1, 99, dt.datetime(2025, 1, 3))],
+        "commit_id long, topic string, partition int, next_offset long, committed_at timestamp",
+    )
+    assert json.loads(starting_offsets_json(commits, "sensor-suhu-gudang")) == {
+        "sensor-suhu-gudang": {"0": 25, "3": 7}
+    }
+
+
+def test_all_monitors_run_together(spark, sf0001):
+    from sensorwatch.operators.alerts import sensor_alerts
+    from sensorwatch.streaming.monitors import run_all_monitors
+
+    got = {r["monitor"]: r["alerts"] for r in run_all_monitors(spark, sf0001).collect()}
+    assert got["combined_monitor"] == monitor.combined_monitor(spark, sf0001).count()
+    for sensor, name in ((TEMPERATURE, "temperature_monitor"), (HUMIDITY, "humidity_monitor")):
+        assert got[name] == sensor_alerts(monitor.readings(spark, sf0001, sensor), sensor).count()

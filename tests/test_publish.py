@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorwatch.config import HUMIDITY, TEMPERATURE
@@ -70,3 +72,18 @@ def test_all_monitors_run_together(spark, sf0001):
     assert got["combined_monitor"] == monitor.combined_monitor(spark, sf0001).count()
     for sensor, name in ((TEMPERATURE, "temperature_monitor"), (HUMIDITY, "humidity_monitor")):
         assert got[name] == sensor_alerts(monitor.readings(spark, sf0001, sensor), sensor).count()
+
+
+ids = st.none() | st.text(min_size=0, max_size=12)
+values = st.none() | st.integers(min_value=-(2**31), max_value=2**31 - 1)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(ids, values), min_size=1, max_size=15))
+def test_decoding_undoes_publishing(spark, rows):
+    ts = dt.datetime(2025, 3, 1)
+    readings = spark.createDataFrame(
+        [(k, v, ts) for k, v in rows], "warehouse_id string, humidity int, ts timestamp"
+    )
+    back = decode_readings(publish.to_messages(readings, HUMIDITY), HUMIDITY).select("warehouse_id", "humidity")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)

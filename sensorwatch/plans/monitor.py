@@ -179,8 +179,8 @@ def decoded_readings_sql(table: str, sensor: Sensor) -> str:
         WHEN 'NULL' THEN NULL
         ELSE json_extract(o, '{key}')::VARCHAR END AS warehouse_id,
       CASE WHEN json_type(o, '{val}') IN ('BIGINT', 'UBIGINT')
-            AND json_extract(o, '{val}')::HUGEINT BETWEEN -2147483648 AND 2147483647
-           THEN json_extract(o, '{val}')::INTEGER END AS {sensor.column},
+            AND TRY_CAST(json_extract(o, '{val}') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+           THEN TRY_CAST(json_extract(o, '{val}') AS INTEGER) END AS {sensor.column},
       ts, topic, "partition", "offset"
     FROM (
       SELECT CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS o,

@@ -153,7 +153,7 @@ def _reasons_sql(table: str, sensor: Sensor) -> str:
          WHEN o IS NULL THEN 'unparsable'
          WHEN json_type(o, '{key}') NOT IN ('VARCHAR', 'NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
            OR (json_type(o, '{val}') <> 'NULL' AND NOT (json_type(o, '{val}') IN ('BIGINT', 'UBIGINT')
-               AND json_extract(o, '{val}')::HUGEINT BETWEEN -2147483648 AND 2147483647))
+               AND TRY_CAST(json_extract(o, '{val}') AS HUGEINT) BETWEEN -2147483648 AND 2147483647))
          THEN 'bad_type' END AS reason,
     s AS raw
   FROM (

@@ -84,3 +84,65 @@ def test_processing_time_is_one_value_per_batch(spark, messages):
     assert len(stamps) == 1
     (stamp,) = stamps
     assert before - dt.timedelta(seconds=1) <= stamp <= after + dt.timedelta(seconds=1)
+
+
+def test_generated_payloads_agree_with_reference_sql(spark, tmp_path):
+    """Spark's decoding and validation against DuckDB's reference SQL on
+    generated payloads: random fields, value types, truncation and padding."""
+    import json
+    import random
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from helpers import assert_same_bag, duckdb_rows
+    from sensorwatch.plans import monitor, quality
+
+    rng = random.Random(11)
+    value_kinds = [
+        lambda: rng.randint(-1000, 1000),
+        lambda: rng.choice([2**31 - 1, -(2**31), 2**31, 3_000_000_000, -(2**40)]),
+        lambda: round(rng.uniform(-100, 100), 2),
+        lambda: str(rng.randint(0, 99)),
+        lambda: rng.choice(["WH-1", " wh-2", "WH‑3​", "", 'a"b', "back\\slash"]),
+        lambda: rng.choice([True, False]),
+        lambda: None,
+        lambda: {"a": 1},
+        lambda: [1, 2],
+    ]
+    payloads = []
+    for _ in range(400):
+        obj = {k: rng.choice(value_kinds)() for k in rng.sample(["gudang_id", "suhu", "SUHU", "note"], rng.randint(0, 4))}
+        text = json.dumps(obj, ensure_ascii=rng.random() < 0.5)
+        roll = rng.random()
+        if roll < 0.1:
+            text = text[: rng.randint(0, len(text))]
+        elif roll < 0.15:
+            text = " " + text + "\n"
+        elif roll < 0.2:
+            text = json.dumps([obj])
+        payloads.append(text.encode("utf-8"))
+    table = pa.table(
+        {
+            "key": pa.array([None] * len(payloads), pa.binary()),
+            "value": pa.array(payloads, pa.binary()),
+            "topic": ["sensor-suhu-gudang"] * len(payloads),
+            "partition": pa.array([0] * len(payloads), pa.int32()),
+            "offset": pa.array(range(len(payloads)), pa.int64()),
+            "timestamp": pa.array([0] * len(payloads), pa.timestamp("us", tz="UTC")),
+            "timestampType": pa.array([0] * len(payloads), pa.int32()),
+        }
+    )
+    folder = tmp_path / "data"
+    folder.mkdir()
+    pq.write_table(table, str(folder / "temp_messages.parquet"))
+    pq.write_table(table.slice(0, 0), str(folder / "humidity_messages.parquet"))
+    data = str(folder)
+    assert_same_bag(
+        monitor.decode_temperature(spark, data).collect(), duckdb_rows(data, monitor.DECODE_TEMPERATURE_SQL), "decode"
+    )
+    assert_same_bag(
+        quality.quarantine_bad_messages(spark, data).collect(),
+        duckdb_rows(data, quality.QUARANTINE_BAD_MESSAGES_SQL),
+        "quarantine",
+    )

@@ -348,3 +348,12 @@ def test_monitor_records_commits_per_batch(spark, tmp_path):
     assert latest == ends
     assert len({r["commit_id"] for r in commits}) == len(commits)
     assert len({r["batch_id"] for r in commits}) == 3  # one commit set per micro-batch with data
+
+
+def test_stream_replay_of_odd_tables_equals_reference(spark, odd_dir):
+    from helpers import assert_same_bag, duckdb_rows
+
+    from sensorwatch.plans.monitor import COMBINED_ALERTS_SQL
+
+    rows = monitors.combined_monitor_stream(spark, odd_dir).collect()
+    assert_same_bag(rows, duckdb_rows(odd_dir, COMBINED_ALERTS_SQL), "odd replay")

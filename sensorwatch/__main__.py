@@ -54,6 +54,9 @@ JOBS = {
     "alerts_per_hour_stream": streams.alerts_per_hour_stream,
     "latest_conditions_stream": streams.latest_conditions_stream,
     "top_unsafe_warehouses_per_month": summaries.top_unsafe_warehouses_per_month,
+    "high_temperature": monitor.high_temperature,
+    "high_humidity": monitor.high_humidity,
+    "pair_readings_stream": streams.reading_pairs_stream,
 }
 
 

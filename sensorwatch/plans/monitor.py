@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch.config import DEFAULT, HUMIDITY, TEMPERATURE, MonitorConfig, Sensor
 from sensorwatch.functions.alerts import utc_day
-from sensorwatch.operators.alerts import classify, report_lines, to_alerts
+from sensorwatch.operators.alerts import classify, high_readings, report_lines, to_alerts
 from sensorwatch.operators.lateness import arrival_times
 from sensorwatch.operators.pairing import pair_readings, unpaired_readings
 from sensorwatch.sources.messages import (
@@ -45,6 +45,16 @@ def decode_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir, HUMIDITY)
 
 
+def high_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature readings strictly above the limit (80), as decoded."""
+    return high_readings(readings(spark, data_dir, TEMPERATURE), TEMPERATURE)
+
+
+def high_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Humidity readings strictly above the limit (70), as decoded."""
+    return high_readings(readings(spark, data_dir, HUMIDITY), HUMIDITY)
+
+
 def write_readings(readings_df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Keep typed readings as history: Parquet, partitioned by UTC day so that
     time-bounded reads prune whole folders."""
@@ -285,3 +295,6 @@ pairs AS (
    AND h.ts BETWEEN t.ts - INTERVAL 10 SECOND AND t.ts + INTERVAL 10 SECOND
 ),{STATUS_ALERT_CTES_SQL}
 SELECT warehouse_id, temperature, humidity, status, header, message FROM alerts"""
+
+HIGH_TEMPERATURE_SQL = f"SELECT warehouse_id, temperature, ts FROM ({DECODED_TEMPERATURE_SQL}) WHERE temperature > 80"
+HIGH_HUMIDITY_SQL = f"SELECT warehouse_id, humidity, ts FROM ({DECODED_HUMIDITY_SQL}) WHERE humidity > 70"

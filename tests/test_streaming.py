@@ -357,3 +357,13 @@ def test_stream_replay_of_odd_tables_equals_reference(spark, odd_dir):
 
     rows = monitors.combined_monitor_stream(spark, odd_dir).collect()
     assert_same_bag(rows, duckdb_rows(odd_dir, COMBINED_ALERTS_SQL), "odd replay")
+
+
+def test_streaming_interval_join_replay_equals_batch(spark, sf0001):
+    from helpers import assert_same_bag, duckdb_rows
+
+    from sensorwatch.plans.monitor import READING_PAIRS_SQL
+
+    rows = monitors.reading_pairs_stream(spark, sf0001).collect()
+    assert rows
+    assert_same_bag(rows, duckdb_rows(sf0001, READING_PAIRS_SQL), "stream pairs")

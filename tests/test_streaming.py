@@ -367,3 +367,41 @@ def test_streaming_interval_join_replay_equals_batch(spark, sf0001):
     rows = monitors.reading_pairs_stream(spark, sf0001).collect()
     assert rows
     assert_same_bag(rows, duckdb_rows(sf0001, READING_PAIRS_SQL), "stream pairs")
+
+
+def test_conditions_upsert_in_arrival_order_equals_batch(spark, sf001, tmp_path):
+    """The real tables replayed in four micro-batches in arrival order, late
+    readings included: the upsert table ends equal to the batch answer."""
+    import pyarrow.compute as pc
+
+    from sensorwatch.plans.conditions import latest_conditions
+
+    for name, folder in (("temp_messages", "t"), ("humidity_messages", "h")):
+        table = pq.read_table(os.path.join(sf001, f"{name}.parquet")).sort_by(
+            [("partition", "ascending"), ("offset", "ascending")]
+        )
+        out = tmp_path / folder
+        out.mkdir()
+        pieces = [[] for _ in range(4)]
+        for p in pc.unique(table["partition"]).to_pylist():
+            sub = table.filter(pc.equal(table["partition"], p))
+            n = sub.num_rows
+            for i in range(4):
+                pieces[i].append(sub.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4))
+        for i in range(4):
+            path = str(out / f"part-{i:04d}.parquet")
+            pq.write_table(pa.concat_tables(pieces[i]), path)
+            os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    result, chk = str(tmp_path / "conditions"), str(tmp_path / "chk")
+    query = monitors.start_latest_conditions(
+        read_message_folder_stream(spark, str(tmp_path / "t"), 1),
+        read_message_folder_stream(spark, str(tmp_path / "h"), 1),
+        chk,
+        result,
+        available_now=True,
+    )
+    await_all([query], 300)
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 4
+    got = Counter(tuple(r) for r in monitors.read_current_conditions(spark, result).collect())
+    want = Counter(tuple(r) for r in latest_conditions(spark, sf001).collect())
+    assert got == want and want

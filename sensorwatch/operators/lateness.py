@@ -1,4 +1,8 @@
-"""Arrival-order lateness within topic partitions.
+"""Running maxima in order, and arrival-order lateness built on them.
+
+:func:`prefix_max` gives each row the largest value among the rows before
+it in its group, without holding a whole group in one task; lateness,
+arrival times, sensor silences and alert streaks are built on it.
 
 A partition delivers messages in offset order. A message is late when its
 timestamp is more than a delay below the largest timestamp its partition
@@ -18,7 +22,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 PARTITION_KEY = ("topic", "partition")
 DEFAULT_BLOCK = 1 << 16
 

@@ -30,6 +30,12 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--starting-offsets", default="latest", help="latest, earliest or Kafka's JSON form")
     parser.add_argument("--min-partitions", type=int, help="split Kafka partitions into at least this many tasks")
     parser.add_argument("--console", action="store_true", help="print single-sensor alerts instead of storing them")
+    parser.add_argument(
+        "--watermark-policy",
+        choices=("min", "max"),
+        default="min",
+        help="max keeps join state bounded when one topic goes silent, dropping more late readings",
+    )
     parser.add_argument("--master", help="Spark master; default: from spark-submit")
     return parser.parse_args(argv)
 
@@ -50,6 +56,7 @@ def main(argv: list[str] | None = None) -> None:
         alerts_path=os.path.join(work, "combined", "alerts"),
         report_path=os.path.join(work, "combined", "report"),
         commits_path=os.path.join(work, "combined", "commits"),
+        watermark_policy=args.watermark_policy,
     )
     for sensor in (DEFAULT.temperature, DEFAULT.humidity):
         start_sensor_monitor(

@@ -405,3 +405,33 @@ def test_conditions_upsert_in_arrival_order_equals_batch(spark, sf001, tmp_path)
     got = Counter(tuple(r) for r in monitors.read_current_conditions(spark, result).collect())
     want = Counter(tuple(r) for r in latest_conditions(spark, sf001).collect())
     assert got == want and want
+
+
+def test_max_watermark_policy_follows_the_faster_topic(spark, tmp_path):
+    """The humidity topic lags behind: the default min policy waits for it and
+    still pairs c, the max policy follows temperature and drops c as late."""
+    tdir, hdir = str(tmp_path / "t"), str(tmp_path / "h")
+    write_batch(tdir, TEMPERATURE, [("a", 85, 100)], 0)
+    write_batch(hdir, HUMIDITY, [("a", 75, 100)], 0)
+    write_batch(tdir, TEMPERATURE, [("b", 85, 500)], 1)  # temperature runs ahead
+    write_batch(hdir, HUMIDITY, [("c", 75, 200)], 1)
+    write_batch(tdir, TEMPERATURE, [("x", 85, 501)], 2)  # humidity is silent from here
+    write_batch(tdir, TEMPERATURE, [("c", 85, 200)], 3)
+    results = {}
+    for policy in ("min", "max"):
+        work = str(tmp_path / policy)
+        q = monitors.start_combined_monitor(
+            read_message_folder_stream(spark, tdir, 1),
+            read_message_folder_stream(spark, hdir, 1),
+            checkpoint=os.path.join(work, "chk"),
+            alerts_path=os.path.join(work, "alerts"),
+            available_now=True,
+            state_partitions=2,
+            watermark_policy=policy,
+        )
+        await_all([q], 300)
+        results[policy] = {k for (k, _, _) in alerts_of(spark, os.path.join(work, "alerts"))}
+    # Late rows are judged a batch behind: c@200 arrives in batch 3, judged
+    # against min(500, 200) - 15 = 185 (kept) or max(500, 200) - 15 = 485
+    # (dropped).
+    assert results == {"min": {"a", "c"}, "max": {"a"}}

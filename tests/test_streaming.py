@@ -435,3 +435,26 @@ def test_max_watermark_policy_follows_the_faster_topic(spark, tmp_path):
     # against min(500, 200) - 15 = 185 (kept) or max(500, 200) - 15 = 485
     # (dropped).
     assert results == {"min": {"a", "c"}, "max": {"a"}}
+
+
+def test_processing_time_stamps_one_time_per_micro_batch(spark, tmp_path):
+    tdir = str(tmp_path / "t")
+    for i in range(3):
+        write_batch(tdir, TEMPERATURE, [("a", 80 + i, 0), ("b", 70, 5)], i)
+    readings = monitors.reading_stream(read_message_folder_stream(spark, tdir, 1), TEMPERATURE, None, time=None)
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    start = dt.datetime.now()
+    q = (
+        readings.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", chk)
+        .trigger(availableNow=True)
+        .start()
+    )
+    await_all([q], 300)
+    end = dt.datetime.now()
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 6
+    stamps = Counter(r["ts"] for r in rows)
+    assert len(stamps) == 3 and set(stamps.values()) == {2}  # one time per micro-batch
+    assert all(start - dt.timedelta(seconds=1) <= ts <= end + dt.timedelta(seconds=1) for ts in stamps)

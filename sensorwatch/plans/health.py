@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.config import CRITICAL, HUMIDITY, TEMPERATURE
-from sensorwatch.operators.lateness import prefix_max
+from sensorwatch.operators.lateness import DEFAULT_MAX_BLOCK_ROWS, prefix_max
 from sensorwatch.plans.monitor import (
     DECODED_HUMIDITY_SQL,
     DECODED_TEMPERATURE_SQL,
@@ -26,16 +26,20 @@ def sensor_silences(
     data_dir: str,
     min_gap: timedelta = DEFAULT_MIN_GAP,
     block: timedelta = DEFAULT_BLOCK,
+    max_block_rows: int = DEFAULT_MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Stretches longer than ``min_gap`` in which a warehouse's sensor sent
     nothing: ``metric, warehouse_id, silent_from, silent_until,
-    gap_seconds``, one row per reading that ended such a stretch.
+    gap_seconds``, one row per reading time that ended such a stretch.
 
     Readings count by their own time (arrival order does not matter), every
     row counts, unreadable measurements included, since a message that
-    arrives shows the sensor is alive. The previous reading's time comes
-    from a blocked running maximum over time blocks of ``block``, so a busy
-    warehouse is never one task.
+    arrives shows the sensor is alive. Readings of one sensor at the same
+    time can end a stretch only once, so they are collapsed to one row first
+    (on the map side, before any shuffle), however many copies arrive. The
+    previous reading's time comes from a blocked running maximum over time
+    blocks of ``block``, with blocks over ``max_block_rows`` rows sliced
+    further, so neither a busy warehouse nor a burst is ever one task.
     """
     parts = []
     for sensor in (TEMPERATURE, HUMIDITY):
@@ -44,10 +48,12 @@ def sensor_silences(
             .where(F.col("warehouse_id").isNotNull() & F.col("ts").isNotNull())
             .select(F.lit(sensor.column).alias("metric"), "warehouse_id", "ts")
         )
-    both = parts[0].unionByName(parts[1])
+    times = parts[0].unionByName(parts[1]).distinct()
     block_micros = block // timedelta(microseconds=1)
     time_block = F.expr(f"unix_micros(ts) div {block_micros}")
-    with_prev = prefix_max(both, ["metric", "warehouse_id"], "ts", time_block, "ts", "silent_from")
+    with_prev = prefix_max(
+        times, ["metric", "warehouse_id"], "ts", time_block, "ts", "silent_from", max_block_rows
+    )
     gap_micros = F.unix_micros("ts") - F.unix_micros("silent_from")
     return with_prev.where(gap_micros > F.lit(min_gap // timedelta(microseconds=1))).select(
         "metric",
@@ -83,6 +89,7 @@ def alert_streaks(
     data_dir: str,
     max_gap: timedelta = DEFAULT_STREAK_GAP,
     block: timedelta = DEFAULT_BLOCK,
+    max_block_rows: int = DEFAULT_MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Runs of alerts per warehouse: consecutive alerts (by the temperature
     reading's time) at most ``max_gap`` apart form one streak, so staff see
@@ -92,7 +99,8 @@ def alert_streaks(
     Gaps and islands without a window over a whole warehouse: the previous
     alert time comes from a blocked running maximum; an alert more than
     ``max_gap`` after it opens a streak; each alert's streak is the latest
-    opening at or before it, a second blocked running maximum.
+    opening at or before it, a second blocked running maximum. Time blocks
+    over ``max_block_rows`` alert times are sliced further.
     """
     alerts = combined_alerts(spark, data_dir, keep=("temperature_ts",))
     # One row per warehouse and alert time: several alerts of one time belong
@@ -102,11 +110,13 @@ def alert_streaks(
         F.count(F.when(F.col("status") == CRITICAL.status, 1)).alias("_critical"),
     )
     time_block = F.expr(f"unix_micros(ts) div {block // timedelta(microseconds=1)}")
-    with_prev = prefix_max(times, ["warehouse_id"], "ts", time_block, "ts", "_prev")
+    with_prev = prefix_max(times, ["warehouse_id"], "ts", time_block, "ts", "_prev", max_block_rows)
     gap = F.unix_micros("ts") - F.unix_micros("_prev")
     opens = F.col("_prev").isNull() | (gap > F.lit(max_gap // timedelta(microseconds=1)))
     marked = with_prev.withColumn("_open", F.when(opens, F.col("ts")))
-    with_start = prefix_max(marked, ["warehouse_id"], "ts", time_block, "_open", "_open_before")
+    with_start = prefix_max(
+        marked, ["warehouse_id"], "ts", time_block, "_open", "_open_before", max_block_rows
+    )
     start = F.coalesce(F.col("_open"), F.col("_open_before"))
     return (
         with_start.withColumn("streak_start", start)

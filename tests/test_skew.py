@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from sensorwatch.operators.lateness import late_messages
+from pyspark.sql import functions as F
+
+from sensorwatch.operators.lateness import late_messages, prefix_max
 from sensorwatch.operators.pairing import pair_readings
 from sensorwatch.plans.conditions import both_sensors, conditions, latest_per_warehouse
 
@@ -52,3 +54,31 @@ def test_latest_conditions_with_hot_warehouse(spark):
     assert row["temperature"] == newest[1]
     expected = "Bahaya tinggi! Barang berisiko rusak" if newest[1] > 80 else "Kelembaban tinggi, suhu aman"
     assert row["status"] == expected
+
+
+def test_burst_in_one_block_is_sliced_exactly(spark):
+    # Most rows fall into one hour of one warehouse, some of them at equal
+    # times, with a few rows in other hours and another warehouse.
+    rows = [("HOT", EPOCH + dt.timedelta(seconds=(i * 7919) % 3000, microseconds=i % 3), i % 50) for i in range(3000)]
+    rows += [("HOT", EPOCH + dt.timedelta(hours=h), 100 + h) for h in (-5, 2, 3)]
+    rows += [("COLD", EPOCH + dt.timedelta(minutes=m), m) for m in range(0, 300, 17)]
+    rows += [("HOT", EPOCH + dt.timedelta(seconds=10), 99)] * 40
+    df = spark.createDataFrame(rows, "warehouse_id string, ts timestamp, v int")
+    block = F.expr("unix_micros(ts) div 3600000000")
+    expected = Counter()
+    for key, ts, v in rows:
+        before = [bv for bk, bts, bv in rows if bk == key and bts < ts]
+        expected[(key, ts, v, max(before) if before else None)] += 1
+    for max_rows in (None, 1, 7, 500):
+        out = prefix_max(df, ["warehouse_id"], "ts", block, "v", "prev_max", max_rows)
+        # Rows at equal times count as before each other in some order, so
+        # compare only rows whose time is unique within their warehouse.
+        times = Counter((k, ts) for k, ts, _ in rows)
+        got = Counter(
+            (r["warehouse_id"], r["ts"], r["v"], r["prev_max"])
+            for r in out.collect()
+            if times[(r["warehouse_id"], r["ts"])] == 1
+        )
+        want = Counter({k: n for k, n in expected.items() if times[(k[0], k[1])] == 1})
+        assert got == want, max_rows
+        assert out.count() == len(rows)

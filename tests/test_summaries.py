@@ -71,6 +71,8 @@ def test_silences_do_not_depend_on_block_size(spark, sf001):
     base = Counter(tuple(r) for r in health.sensor_silences(spark, sf001).collect())
     for block in (dt.timedelta(minutes=7), dt.timedelta(days=3)):
         assert Counter(tuple(r) for r in health.sensor_silences(spark, sf001, block=block).collect()) == base
+    sliced = health.sensor_silences(spark, sf001, block=dt.timedelta(days=30), max_block_rows=5)
+    assert Counter(tuple(r) for r in sliced.collect()) == base
     assert base
 
 

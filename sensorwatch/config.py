@@ -93,7 +93,9 @@ class MonitorConfig:
 
     ``tolerance``: two readings pair when their times differ by at most
     this, both ends inclusive. ``watermark``: how late a reading may arrive
-    in a stream and still be joined.
+    in a stream and still be joined. ``salts``: how many tasks (and state
+    keys) share one warehouse's time bucket in the join; raise it for
+    streams in which a few warehouses send most readings.
     """
 
     temperature: Sensor = TEMPERATURE
@@ -102,6 +104,7 @@ class MonitorConfig:
     safe_status: str = SAFE_STATUS
     tolerance: timedelta = timedelta(seconds=10)
     watermark: timedelta = timedelta(seconds=15)
+    salts: int = 1
 
 
 DEFAULT = MonitorConfig()

@@ -15,6 +15,13 @@ humidity reading's, so no pair repeats and none is missed. The exact band
 is still checked after the equi-join. The same plan runs on streams, where
 the band on the two event-time columns also lets Spark evict join state
 once the watermark passes.
+
+A batch join leaves a hot warehouse-bucket to adaptive execution, which
+splits skewed join partitions. A stream has no such help, and a micro-batch
+of a few seconds puts all of a busy warehouse's readings into one bucket.
+``salts`` splits each bucket further: every humidity reading takes one salt
+from a hash of its own values, and every temperature reading is copied to
+all salts, so a pair still meets exactly once.
 """
 
 from __future__ import annotations
@@ -28,6 +35,7 @@ from sensorwatch.config import HUMIDITY, TEMPERATURE, Sensor
 
 _KEY_L, _KEY_R = "_key_l", "_key_r"
 _BUCKET_L, _BUCKET_R = "_bucket_l", "_bucket_r"
+_SALT_L, _SALT_R = "_salt_l", "_salt_r"
 _MICROS_L = "_micros_l"
 
 
@@ -70,6 +78,20 @@ def _prepare(
     return single, spread
 
 
+def _salt(single: DataFrame, spread: DataFrame, salts: int):
+    """Add the salt columns: one salt per ``single`` row, a hash of all its
+    columns (so a replayed micro-batch salts alike), and every salt for
+    each ``spread`` row."""
+    if salts < 1:
+        raise ValueError(f"salts must be at least 1: {salts}")
+    if salts == 1:
+        return single, spread, F.lit(True)
+    hashed = F.xxhash64(*[F.col(c) for c in single.columns])
+    single = single.withColumn(_SALT_R, F.pmod(hashed, F.lit(salts)))
+    spread = spread.withColumn(_SALT_L, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return single, spread, F.col(_SALT_L) == F.col(_SALT_R)
+
+
 def _band(single_ts: str, spread_ts: str, tolerance: timedelta):
     # Written as two comparisons on the event-time columns (not abs()), so
     # that a streaming join can derive state-eviction bounds from them.
@@ -85,6 +107,7 @@ def pair_readings(
     right: Sensor = HUMIDITY,
     keep_left: tuple[str, ...] = (),
     keep_right: tuple[str, ...] = (),
+    salts: int = 1,
 ) -> DataFrame:
     """Every pair of a ``left`` and a ``right`` reading of the same warehouse
     within ``tolerance``.
@@ -94,7 +117,9 @@ def pair_readings(
     (they must not clash). Output: ``warehouse_id, <left>, <left>_ts,
     <right>, <right>_ts`` and the kept columns. Null keys never pair; null
     measurements do. Works on batch and streaming DataFrames; for streams,
-    set a watermark on each ``ts`` first.
+    set a watermark on each ``ts`` first. ``salts`` above 1 spreads each
+    warehouse-bucket over that many tasks (and as many state keys), at the
+    price of that many copies of each ``left`` reading.
     """
     lcol, rcol = left.column, right.column
     lts, rts = f"{lcol}_ts", f"{rcol}_ts"
@@ -105,9 +130,11 @@ def pair_readings(
         F.col("warehouse_id").alias(_KEY_R), F.col(rcol), F.col("ts").alias(rts), *keep_right
     )
     rhs, lhs = _prepare(rhs, lhs, tolerance, rts, lts)
+    rhs, lhs, same_salt = _salt(rhs, lhs, salts)
     cond = (
         (F.col(_KEY_L) == F.col(_KEY_R))
         & (F.col(_BUCKET_L) == F.col(_BUCKET_R))
+        & same_salt
         & _band(rts, lts, tolerance)
     )
     joined = lhs.join(rhs, cond, "inner")

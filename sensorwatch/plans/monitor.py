@@ -124,7 +124,10 @@ def combined_monitor_processing_time(
     for sensor in (config.temperature, config.humidity):
         msgs = arrival_times(read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column], spread=True))
         sides.append(decode_readings(msgs, sensor, time="arrival_ts"))
-    return to_alerts(pair_readings(sides[0], sides[1], config.tolerance, config.temperature, config.humidity), config)
+    pairs = pair_readings(
+        sides[0], sides[1], config.tolerance, config.temperature, config.humidity, salts=config.salts
+    )
+    return to_alerts(pairs, config)
 
 
 def write_report(alerts: DataFrame, path: str, mode: str = "append") -> None:

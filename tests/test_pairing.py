@@ -38,8 +38,8 @@ def brute_force(t_rows, h_rows, tol):
     return out
 
 
-def joined(spark, t_rows, h_rows, tol):
-    df = pair_readings(temps(spark, t_rows), hums(spark, h_rows), tol)
+def joined(spark, t_rows, h_rows, tol, salts=1):
+    df = pair_readings(temps(spark, t_rows), hums(spark, h_rows), tol, salts=salts)
     assert df.columns == ["warehouse_id", "temperature", "temperature_ts", "humidity", "humidity_ts"]
     return Counter(tuple(r) for r in df.collect())
 
@@ -63,6 +63,15 @@ def test_fixed_cases(spark):
         assert got == brute_force(t_rows, h_rows, TEN)
 
 
+def test_salted_hot_bucket_pairs_exactly(spark):
+    # One warehouse-bucket holds most rows, with repeated readings on both sides.
+    t_rows = [("hot", 60 + i % 30, (i % 19) / 2) for i in range(120)] + [("hot", 85, 3)] * 10 + [("cold", 70, 4)]
+    h_rows = [("hot", 60 + i % 25, (i % 23) / 2) for i in range(90)] + [("hot", 75, 3)] * 6 + [("cold", 71, -6)]
+    want = brute_force(t_rows, h_rows, TEN)
+    for salts in (2, 5, 16):
+        assert joined(spark, t_rows, h_rows, TEN, salts=salts) == want
+
+
 def test_zero_tolerance_pairs_equal_times(spark):
     t_rows = [("a", 1, 5), ("a", 2, 5.000001)]
     h_rows = [("a", 3, 5), ("a", 4, 5)]
@@ -80,6 +89,8 @@ def test_matches_brute_force_and_laws(spark, t_rows, h_rows, tol_s):
     tol = dt.timedelta(seconds=tol_s)
     got = joined(spark, t_rows, h_rows, tol)
     assert got == brute_force(t_rows, h_rows, tol)
+    # Salting each warehouse-bucket changes where pairs meet, not which.
+    assert joined(spark, t_rows, h_rows, tol, salts=3) == got
     # Swapping the roles of the two tables gives the same pairs.
     swapped = pair_readings(
         hums(spark, h_rows).withColumnRenamed("humidity", "temperature"),

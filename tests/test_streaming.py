@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from sensorwatch.config import HUMIDITY, TEMPERATURE
+from sensorwatch.config import DEFAULT, HUMIDITY, TEMPERATURE, MonitorConfig
 from sensorwatch.operators.alerts import to_alerts
 from sensorwatch.operators.pairing import pair_readings
 from sensorwatch.plans.summaries import hourly_alert_counts
@@ -56,13 +56,14 @@ def alerts_of(spark, path):
     )
 
 
-def run_monitor(spark, tdir, hdir, work):
+def run_monitor(spark, tdir, hdir, work, config=DEFAULT):
     query = monitors.start_combined_monitor(
         read_message_folder_stream(spark, tdir, 1),
         read_message_folder_stream(spark, hdir, 1),
         checkpoint=os.path.join(work, "checkpoint"),
         alerts_path=os.path.join(work, "alerts"),
         report_path=os.path.join(work, "report"),
+        config=config,
         available_now=True,
         state_partitions=2,
     )
@@ -229,12 +230,14 @@ def test_stream_in_time_order_equals_batch(spark, sf0001, tmp_path):
             pq.write_table(part, path)
             os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
         assert pc.min(table["timestamp"]).is_valid
-    work = str(tmp_path / "work")
-    query = run_monitor(spark, str(tmp_path / "t"), str(tmp_path / "h"), work)
-    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 4
-    streamed = Counter(tuple(r) for r in monitors.read_batches(spark, os.path.join(work, "alerts"), monitors._ALERT_SCHEMA).collect())
     batch = Counter(tuple(r) for r in combined_monitor(spark, sf0001).collect())
-    assert streamed == batch and batch
+    # Salting the join's state keys must not change the alerts either.
+    for name, config in (("work", DEFAULT), ("salted", MonitorConfig(salts=3))):
+        work = str(tmp_path / name)
+        query = run_monitor(spark, str(tmp_path / "t"), str(tmp_path / "h"), work, config)
+        assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 4
+        alerts = monitors.read_batches(spark, os.path.join(work, "alerts"), monitors._ALERT_SCHEMA)
+        assert Counter(tuple(r) for r in alerts.collect()) == batch and batch
 
 
 def test_arrival_order_replay_only_loses_late_pairs(spark, sf001, tmp_path):

@@ -16,11 +16,11 @@ from __future__ import annotations
 import argparse
 import os
 
-from sensorwatch.config import DEFAULT
+from sensorwatch.config import DEFAULT, MonitorConfig
 from sensorwatch.session import build_session
 from sensorwatch.sources.messages import read_topic
 from sensorwatch.streaming.monitors import start_combined_monitor, start_sensor_monitor
-from sensorwatch.streaming.runner import await_any
+from sensorwatch.streaming.runner import ROCKSDB, await_any
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
@@ -36,6 +36,13 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
         default="min",
         help="max keeps join state bounded when one topic goes silent, dropping more late readings",
     )
+    parser.add_argument(
+        "--state-store",
+        choices=("default", "rocksdb"),
+        default="default",
+        help="rocksdb keeps large join state off the JVM heap; default: the cluster's provider",
+    )
+    parser.add_argument("--salts", type=int, default=1, help="split each warehouse's time bucket this many ways")
     parser.add_argument("--master", help="Spark master; default: from spark-submit")
     return parser.parse_args(argv)
 
@@ -56,7 +63,9 @@ def main(argv: list[str] | None = None) -> None:
         alerts_path=os.path.join(work, "combined", "alerts"),
         report_path=os.path.join(work, "combined", "report"),
         commits_path=os.path.join(work, "combined", "commits"),
+        config=MonitorConfig(salts=args.salts),
         watermark_policy=args.watermark_policy,
+        state_store=ROCKSDB if args.state_store == "rocksdb" else None,
     )
     for sensor in (DEFAULT.temperature, DEFAULT.humidity):
         start_sensor_monitor(

@@ -93,3 +93,6 @@ def test_live_runner_arguments():
     args = parse_args(["--bootstrap", "k:9092", "--work", "/w", "--min-partitions", "64"])
     assert args.bootstrap == "k:9092" and args.work == "/w" and args.min_partitions == 64
     assert args.starting_offsets == "latest" and not args.console
+    assert args.state_store == "default" and args.salts == 1
+    args = parse_args(["--bootstrap", "k", "--work", "/w", "--state-store", "rocksdb", "--salts", "8"])
+    assert args.state_store == "rocksdb" and args.salts == 8

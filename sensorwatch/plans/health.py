@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch.config import CRITICAL, HUMIDITY, TEMPERATURE
 from sensorwatch.operators.lateness import DEFAULT_MAX_BLOCK_ROWS, prefix_max
+from sensorwatch.operators.streaks import mark_streaks
 from sensorwatch.plans.monitor import (
     DECODED_HUMIDITY_SQL,
     DECODED_TEMPERATURE_SQL,
@@ -96,36 +97,24 @@ def alert_streaks(
     how long an unsafe state lasted. ``warehouse_id, streak_start,
     streak_end, alerts, critical``.
 
-    Gaps and islands without a window over a whole warehouse: the previous
-    alert time comes from a blocked running maximum; an alert more than
-    ``max_gap`` after it opens a streak; each alert's streak is the latest
-    opening at or before it, a second blocked running maximum. Time blocks
-    over ``max_block_rows`` alert times are sliced further.
+    Gaps and islands without a window over a whole warehouse
+    (:func:`sensorwatch.operators.streaks.mark_streaks`): alert times are cut
+    into blocks of ``block``, and blocks over ``max_block_rows`` alert times
+    are sliced further.
     """
     alerts = combined_alerts(spark, data_dir, keep=("temperature_ts",))
     # One row per warehouse and alert time: several alerts of one time belong
-    # to the same streak, and the running maxima below need distinct times.
+    # to the same streak, and this collapses them before the streak pass.
     times = alerts.groupBy("warehouse_id", F.col("temperature_ts").alias("ts")).agg(
         F.count(F.lit(1)).alias("_alerts"),
         F.count(F.when(F.col("status") == CRITICAL.status, 1)).alias("_critical"),
     )
     time_block = F.expr(f"unix_micros(ts) div {block // timedelta(microseconds=1)}")
-    with_prev = prefix_max(times, ["warehouse_id"], "ts", time_block, "ts", "_prev", max_block_rows)
-    gap = F.unix_micros("ts") - F.unix_micros("_prev")
-    opens = F.col("_prev").isNull() | (gap > F.lit(max_gap // timedelta(microseconds=1)))
-    marked = with_prev.withColumn("_open", F.when(opens, F.col("ts")))
-    with_start = prefix_max(
-        marked, ["warehouse_id"], "ts", time_block, "_open", "_open_before", max_block_rows
-    )
-    start = F.coalesce(F.col("_open"), F.col("_open_before"))
-    return (
-        with_start.withColumn("streak_start", start)
-        .groupBy("warehouse_id", "streak_start")
-        .agg(
-            F.max("ts").alias("streak_end"),
-            F.sum("_alerts").alias("alerts"),
-            F.sum("_critical").alias("critical"),
-        )
+    marked = mark_streaks(times, ["warehouse_id"], "ts", time_block, max_gap, max_block_rows)
+    return marked.groupBy("warehouse_id", "streak_start").agg(
+        F.max("ts").alias("streak_end"),
+        F.sum("_alerts").alias("alerts"),
+        F.sum("_critical").alias("critical"),
     )
 
 

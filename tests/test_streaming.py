@@ -461,3 +461,42 @@ def test_processing_time_stamps_one_time_per_micro_batch(spark, tmp_path):
     stamps = Counter(r["ts"] for r in rows)
     assert len(stamps) == 3 and set(stamps.values()) == {2}  # one time per micro-batch
     assert all(start - dt.timedelta(seconds=1) <= ts <= end + dt.timedelta(seconds=1) for ts in stamps)
+
+
+def test_backfill_in_pieces_keeps_arrival_order(spark, sf001, tmp_path):
+    """Both tables cut into five pieces by offset and run through the
+    conditions upsert one restart per piece: every run reads its piece only,
+    and the table ends equal to the batch answer."""
+    from sensorwatch.plans.conditions import latest_conditions
+    from sensorwatch.sources.messages import read_messages
+    from sensorwatch.streaming import backfill
+
+    temps = read_messages(spark, sf001, "temp_messages")
+    hums = read_messages(spark, sf001, "humidity_messages")
+    pieces = backfill.arrival_pieces(temps, 5)
+    # Pieces follow offsets in each partition and copies share a piece.
+    spans = pieces.groupBy("partition", "piece").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    by_partition = {}
+    for r in spans.collect():
+        by_partition.setdefault(r["partition"], []).append((r["piece"], r["lo"], r["hi"]))
+    for runs in by_partition.values():
+        runs.sort()
+        assert all(a[2] < b[1] for a, b in zip(runs, runs[1:]))
+    assert pieces.groupBy("partition", "offset").agg(F.countDistinct("piece").alias("n")).where("n > 1").count() == 0
+    assert pieces.count() == temps.count()
+
+    work, runs = str(tmp_path / "work"), []
+    chk, path = str(tmp_path / "chk"), str(tmp_path / "conditions")
+
+    def start(t, h):
+        q = monitors.start_latest_conditions(t, h, chk, path, available_now=True)
+        runs.append(q)
+        return q
+
+    backfill.backfill(spark, temps, hums, work, 5, start)
+    read = [sum(p["numInputRows"] for p in q.recentProgress) for q in runs]
+    assert len(read) == 5 and all(n > 0 for n in read)
+    assert sum(read) == temps.count() + hums.count()
+    got = Counter(tuple(r) for r in monitors.read_current_conditions(spark, path).collect())
+    want = Counter(tuple(r) for r in latest_conditions(spark, sf001).collect())
+    assert got == want and want

@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorwatch.session import new_work_dir
@@ -28,6 +29,7 @@ from sensorwatch.streaming.monitors import DEFAULT_TIMEOUT_S, read_current_condi
 from sensorwatch.streaming.runner import await_all
 
 PARTITION_KEY = ["topic", "partition"]
+STAGED_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("piece", T.IntegerType())])
 
 
 def arrival_pieces(messages: DataFrame, pieces: int) -> DataFrame:
@@ -44,12 +46,17 @@ def arrival_pieces(messages: DataFrame, pieces: int) -> DataFrame:
     return marked.withColumn("piece", piece.cast("int")).drop("_lo", "_hi")
 
 
-def write_piece(marked: DataFrame, piece: int, folder: str) -> None:
-    """Write one piece's messages to a new folder under ``folder``, each
-    topic partition in offset order."""
-    rows = marked.where(F.col("piece") == piece).drop("piece")
-    rows = rows.repartition(*PARTITION_KEY).sortWithinPartitions(*PARTITION_KEY, "offset")
-    rows.select(*[f.name for f in MESSAGE_SCHEMA.fields]).write.parquet(os.path.join(folder, f"piece-{piece:05d}"))
+def stage_pieces(marked: DataFrame, folder: str) -> None:
+    """Write every piece in one job, into one folder per piece, so each
+    piece can later be read without scanning the others."""
+    marked.select(*[f.name for f in MESSAGE_SCHEMA.fields], "piece").write.partitionBy("piece").parquet(folder)
+
+
+def release_piece(spark: SparkSession, staged: str, piece: int, folder: str) -> None:
+    """Copy one staged piece into a new folder under the stream's ``folder``;
+    the read prunes to that piece's folder."""
+    rows = spark.read.schema(STAGED_SCHEMA).parquet(staged).where(F.col("piece") == piece)
+    rows.drop("piece").write.parquet(os.path.join(folder, f"piece-{piece:05d}"))
 
 
 def backlog_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,12 +76,17 @@ def backfill(
     """Run ``start(temperature_stream, humidity_stream)`` once per piece of
     both backlogs, in arrival order. ``start`` must start an
     ``availableNow`` query with a fixed checkpoint, so each run resumes
-    where the previous one stopped and reads only the new piece."""
-    marked = [arrival_pieces(m, pieces) for m in (temperature_messages, humidity_messages)]
-    folders = [os.path.join(work, "backlog", name) for name in ("temperature", "humidity")]
+    where the previous one stopped and reads only the new piece. The
+    backlogs are read twice in all: once to stage the pieces, once as each
+    piece is released."""
+    names = ("temperature", "humidity")
+    staged = [os.path.join(work, "staged", name) for name in names]
+    folders = [os.path.join(work, "backlog", name) for name in names]
+    for messages, folder in zip((temperature_messages, humidity_messages), staged):
+        stage_pieces(arrival_pieces(messages, pieces), folder)
     for piece in range(pieces):
-        for rows, folder in zip(marked, folders):
-            write_piece(rows, piece, folder)
+        for source, folder in zip(staged, folders):
+            release_piece(spark, source, piece, folder)
         await_all([start(backlog_stream(spark, folders[0]), backlog_stream(spark, folders[1]))], timeout_s)
 
 

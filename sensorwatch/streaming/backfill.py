@@ -25,7 +25,15 @@ from sensorwatch.sources.messages import (
     TEMPERATURE_MESSAGES,
     read_messages,
 )
-from sensorwatch.streaming.monitors import DEFAULT_TIMEOUT_S, read_current_conditions, start_latest_conditions
+from sensorwatch.operators.alerts import ALERT_COLUMNS
+from sensorwatch.streaming.monitors import (
+    _ALERT_SCHEMA,
+    DEFAULT_TIMEOUT_S,
+    read_batches,
+    read_current_conditions,
+    start_combined_monitor,
+    start_latest_conditions,
+)
 from sensorwatch.streaming.runner import await_all
 
 PARTITION_KEY = ["topic", "partition"]
@@ -110,3 +118,27 @@ def latest_conditions_backfill(spark: SparkSession, data_dir: str, pieces: int =
         start,
     )
     return read_current_conditions(spark, path)
+
+
+def combined_monitor_backfill(spark: SparkSession, data_dir: str, pieces: int = 4) -> DataFrame:
+    """The combined monitor's alerts after replaying both message tables in
+    ``pieces`` runs, in arrival order. Each run resumes the join state and
+    the watermark of the one before, so a pair is reported exactly once,
+    and a reading that arrives later than the watermark allows can be
+    dropped, as in a monitor that was stopped and restarted; the batch
+    monitor (``combined_monitor``) reports every pair regardless."""
+    work = new_work_dir(spark, "combined_monitor_backfill")
+    checkpoint, alerts = os.path.join(work, "checkpoint"), os.path.join(work, "alerts")
+
+    def start(temps: DataFrame, hums: DataFrame) -> StreamingQuery:
+        return start_combined_monitor(temps, hums, checkpoint, alerts_path=alerts, available_now=True)
+
+    backfill(
+        spark,
+        read_messages(spark, data_dir, TEMPERATURE_MESSAGES),
+        read_messages(spark, data_dir, HUMIDITY_MESSAGES),
+        work,
+        pieces,
+        start,
+    )
+    return read_batches(spark, alerts, _ALERT_SCHEMA).select(*ALERT_COLUMNS)

@@ -500,3 +500,22 @@ def test_backfill_in_pieces_keeps_arrival_order(spark, sf001, tmp_path):
     got = Counter(tuple(r) for r in monitors.read_current_conditions(spark, path).collect())
     want = Counter(tuple(r) for r in latest_conditions(spark, sf001).collect())
     assert got == want and want
+
+
+def test_monitor_backfill_reports_a_subset_and_all_first_piece_pairs(spark, sf001):
+    """The combined monitor run as a backfill in four pieces never adds or
+    repeats an alert, and reports every alert whose two readings both
+    arrived in the first piece, before any watermark existed."""
+    from sensorwatch.plans.monitor import combined_alerts
+    from sensorwatch.streaming import backfill
+
+    got = Counter(tuple(r) for r in backfill.combined_monitor_backfill(spark, sf001).collect())
+    batch = Counter(tuple(r) for r in combined_alerts(spark, sf001).collect())
+    assert got and not (got - batch)
+
+    sides = []
+    for name, sensor in (("temp_messages", TEMPERATURE), ("humidity_messages", HUMIDITY)):
+        pieces = backfill.arrival_pieces(spark.read.parquet(os.path.join(sf001, f"{name}.parquet")), 4)
+        sides.append(decode_readings(pieces.where("piece = 0"), sensor))
+    early = Counter(tuple(r) for r in to_alerts(pair_readings(sides[0], sides[1])).collect())
+    assert early and not (early - got)

@@ -54,17 +54,28 @@ def arrival_pieces(messages: DataFrame, pieces: int) -> DataFrame:
     return marked.withColumn("piece", piece.cast("int")).drop("_lo", "_hi")
 
 
+def written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` finished (its ``_SUCCESS`` marker
+    exists), on whatever file system the folder is."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def stage_pieces(marked: DataFrame, folder: str) -> None:
     """Write every piece in one job, into one folder per piece, so each
-    piece can later be read without scanning the others."""
-    marked.select(*[f.name for f in MESSAGE_SCHEMA.fields], "piece").write.partitionBy("piece").parquet(folder)
+    piece can later be read without scanning the others. Replaces what an
+    unfinished earlier attempt left in ``folder``."""
+    rows = marked.select(*[f.name for f in MESSAGE_SCHEMA.fields], "piece")
+    rows.write.mode("overwrite").partitionBy("piece").parquet(folder)
 
 
 def release_piece(spark: SparkSession, staged: str, piece: int, folder: str) -> None:
-    """Copy one staged piece into a new folder under the stream's ``folder``;
-    the read prunes to that piece's folder."""
+    """Copy one staged piece into its folder under the stream's ``folder``;
+    the read prunes to that piece's folder. Replaces an unfinished earlier
+    copy, which no run has read yet."""
     rows = spark.read.schema(STAGED_SCHEMA).parquet(staged).where(F.col("piece") == piece)
-    rows.drop("piece").write.parquet(os.path.join(folder, f"piece-{piece:05d}"))
+    rows.drop("piece").write.mode("overwrite").parquet(os.path.join(folder, f"piece-{piece:05d}"))
 
 
 def backlog_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,15 +97,31 @@ def backfill(
     ``availableNow`` query with a fixed checkpoint, so each run resumes
     where the previous one stopped and reads only the new piece. The
     backlogs are read twice in all: once to stage the pieces, once as each
-    piece is released."""
+    piece is released.
+
+    Called again with the same ``work`` after a failure, it goes on where
+    it stopped: finished stagings and released pieces are kept (a piece is
+    released only once, so the stream never sees its rows twice), and each
+    run resumes from the query's checkpoint. The backlogs and ``pieces``
+    must be the same as before."""
     names = ("temperature", "humidity")
     staged = [os.path.join(work, "staged", name) for name in names]
     folders = [os.path.join(work, "backlog", name) for name in names]
     for messages, folder in zip((temperature_messages, humidity_messages), staged):
-        stage_pieces(arrival_pieces(messages, pieces), folder)
+        if not written(spark, folder):
+            stage_pieces(arrival_pieces(messages, pieces), folder)
+    released = [
+        all(written(spark, os.path.join(folder, f"piece-{piece:05d}")) for folder in folders)
+        for piece in range(pieces)
+    ]
     for piece in range(pieces):
+        if released[piece] and piece + 1 < pieces and released[piece + 1]:
+            # Released by an earlier call; the run of a later released piece
+            # reads whatever of it the query has not processed.
+            continue
         for source, folder in zip(staged, folders):
-            release_piece(spark, source, piece, folder)
+            if not written(spark, os.path.join(folder, f"piece-{piece:05d}")):
+                release_piece(spark, source, piece, folder)
         await_all([start(backlog_stream(spark, folders[0]), backlog_stream(spark, folders[1]))], timeout_s)
 
 

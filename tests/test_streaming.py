@@ -519,3 +519,40 @@ def test_monitor_backfill_reports_a_subset_and_all_first_piece_pairs(spark, sf00
         sides.append(decode_readings(pieces.where("piece = 0"), sensor))
     early = Counter(tuple(r) for r in to_alerts(pair_readings(sides[0], sides[1])).collect())
     assert early and not (early - got)
+
+
+def test_backfill_resumes_after_a_failed_run(spark, sf001, tmp_path):
+    """A backfill whose third run fails is called again with the same work
+    folder: it keeps the pieces already released, and the upsert ends equal
+    to the batch answer, with every message read exactly once."""
+    import pytest
+
+    from sensorwatch.plans.conditions import latest_conditions
+    from sensorwatch.sources.messages import read_messages
+    from sensorwatch.streaming import backfill
+
+    temps = read_messages(spark, sf001, "temp_messages")
+    hums = read_messages(spark, sf001, "humidity_messages")
+    work, chk, path = str(tmp_path / "work"), str(tmp_path / "chk"), str(tmp_path / "conditions")
+    runs = []
+
+    def start(t, h):
+        if len(runs) == 2:
+            runs.append(None)
+            raise RuntimeError("the driver stops here")
+        q = monitors.start_latest_conditions(t, h, chk, path, available_now=True)
+        runs.append(q)
+        return q
+
+    with pytest.raises(RuntimeError):
+        backfill.backfill(spark, temps, hums, work, 4, start)
+    backfill.backfill(spark, temps, hums, work, 4, start)
+    queries = [q for q in runs if q is not None]
+    read = [sum(p["numInputRows"] for p in q.recentProgress) for q in queries]
+    # Two runs before the failure, then one for the piece released before it
+    # and one for the last piece.
+    assert len(queries) == 4 and all(n > 0 for n in read)
+    assert sum(read) == temps.count() + hums.count()
+    got = Counter(tuple(r) for r in monitors.read_current_conditions(spark, path).collect())
+    want = Counter(tuple(r) for r in latest_conditions(spark, sf001).collect())
+    assert got == want and want

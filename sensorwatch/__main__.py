@@ -14,6 +14,7 @@ import argparse
 
 from sensorwatch.plans import conditions, health, monitor, offsets, publish, quality, registry, summaries
 from sensorwatch.session import build_session
+from sensorwatch.streaming import backfill
 from sensorwatch.streaming import monitors as streams
 
 JOBS = {
@@ -57,6 +58,8 @@ JOBS = {
     "high_temperature": monitor.high_temperature,
     "high_humidity": monitor.high_humidity,
     "pair_readings_stream": streams.reading_pairs_stream,
+    "latest_conditions_backfill": backfill.latest_conditions_backfill,
+    "combined_monitor_backfill": backfill.combined_monitor_backfill,
 }
 
 

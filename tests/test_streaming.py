@@ -556,3 +556,20 @@ def test_backfill_resumes_after_a_failed_run(spark, sf001, tmp_path):
     got = Counter(tuple(r) for r in monitors.read_current_conditions(spark, path).collect())
     want = Counter(tuple(r) for r in latest_conditions(spark, sf001).collect())
     assert got == want and want
+
+
+def test_arrival_pieces_edge_cases(spark):
+    import pytest
+
+    from sensorwatch.streaming import backfill
+
+    rows = [("t", 0, 5), ("t", 0, 5), ("t", 0, 6), ("t", 0, 9), ("t", 1, 100), ("h", 0, 0), ("h", 0, 3)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    got = sorted(tuple(r) for r in backfill.arrival_pieces(df, 2).collect())
+    # Offsets 5..9 split at 7.5; a one-message partition is piece 0; copies share a piece.
+    assert got == sorted(
+        [("t", 0, 5, 0), ("t", 0, 5, 0), ("t", 0, 6, 0), ("t", 0, 9, 1), ("t", 1, 100, 0), ("h", 0, 0, 0), ("h", 0, 3, 1)]
+    )
+    assert {r["piece"] for r in backfill.arrival_pieces(df, 1).collect()} == {0}
+    with pytest.raises(ValueError):
+        backfill.arrival_pieces(df, 0)

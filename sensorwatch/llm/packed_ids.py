@@ -104,20 +104,26 @@ def write_packed(docs: DataFrame, tokenizer: str, path: str, end: int = END) ->
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, lengths = encoder(tokenizer).encode(batch.column(1))
-            ends = np.cumsum(lengths + 1)
-            everything = np.full(ends[-1], end, np.uint64)
-            inside = np.ones(ends[-1], bool)
-            inside[ends - 1] = False
-            everything[inside] = ids
-            starts = ends - lengths - 1
-            cuts = [*np.flatnonzero(np.diff(starts // BLOCK_IDS, prepend=-1)).tolist(), len(starts)]
-            rows = [
-                (part, first + int(starts[a]), batch.column(0)[a:b].to_pylist(), (lengths[a:b] + 1).tolist(), pack(everything[starts[a] : ends[b - 1]]).tobytes())
-                for a, b in zip(cuts, cuts[1:])
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
-            first += int(ends[-1])
+            for row, ids, lengths in encoder(tokenizer).encode(batch.column(1)):
+                ends = np.cumsum(lengths + 1)
+                everything = np.full(ends[-1], end, np.uint64)
+                inside = np.ones(ends[-1], bool)
+                inside[ends - 1] = False
+                everything[inside] = ids
+                starts = ends - lengths - 1
+                cuts = [*np.flatnonzero(np.diff(starts // BLOCK_IDS, prepend=-1)).tolist(), len(starts)]
+                rows = [
+                    (
+                        part,
+                        first + int(starts[a]),
+                        batch.column(0)[row + a : row + b].to_pylist(),
+                        (lengths[a:b] + 1).tolist(),
+                        pack(everything[starts[a] : ends[b - 1]]).tobytes(),
+                    )
+                    for a, b in zip(cuts, cuts[1:])
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
+                first += int(ends[-1])
 
     kinds = (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
     names = [field.split()[0] for field in _BLOCK.split(", ")]

@@ -8,7 +8,7 @@ together: one whose ids end one word for the tokenizer is told apart by that.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 700_000
 TOGETHER = 64
+STRETCH = 1 << 18  # words whose ids are laid out at once
 STOPS = (",", ".")
 
 
@@ -50,8 +51,9 @@ class WordEncoder(dict):
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one text after the other, and how many each has."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For some texts at a time: the number of the first, the ids of all,
+        one text after the other, and how many ids each has."""
         split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
@@ -61,14 +63,19 @@ class WordEncoder(dict):
             new = distinct
         self.learn(new)
         known = [self[word] for word in distinct]
-        sizes = np.array([len(raw) // 4 for raw in known], np.int64)
-        ids, starts = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids, firsts = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
         used = words.indices.to_numpy()
-        taken = sizes[used]
-        ends = np.cumsum(taken)
-        out = ids[np.repeat(starts[used] - (ends - taken), taken) + np.arange(taken.sum())]
-        offsets = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return out, np.diff(offsets)
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        del words, distinct, known
+        cuts = [*np.flatnonzero(np.diff(bounds[:-1] // STRETCH, prepend=-1)).tolist(), len(texts)]
+        for a, b in zip(cuts, cuts[1:]):
+            here = used[bounds[a] : bounds[b]]
+            taken = sizes[here]
+            ends = np.cumsum(taken)
+            places = np.repeat(firsts[here] - (ends - taken), taken)
+            places += np.arange(len(places))
+            yield a, ids[places], np.diff(np.concatenate([[0], ends])[bounds[a : b + 1] - bounds[a]])
 
     def learn(self, words: Iterable[str]) -> None:
         # A comma or full stop behind a letter is a word of its own for the tokenizer.

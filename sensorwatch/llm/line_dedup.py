@@ -51,6 +51,11 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*[key(number, 0, 0) for number in range(edits + 1)]), F.array(*probes)
 
 
+def same_length_probes(edits: int) -> int:
+    """How many of a line's probes are for lines of its own length."""
+    return sum(2 * min(number, edits - number) + 1 for number in range(edits + 1))
+
+
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """``doc_id, row, place, line`` for the lines long enough to be compared."""
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("place", "line"))
@@ -73,8 +78,11 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
         "distinct-lines",
     )
     indexed = distinct.select(F.col("key").alias("a"), F.explode("index").alias("segment"))
-    probing = distinct.select(F.col("key").alias("b"), F.explode("probes").alias("segment"))
-    met = saved(indexed.join(probing, "segment").where("a <> b").select("a", "b").distinct(), "line-candidates")
+    probing = distinct.select(F.col("key").alias("b"), F.posexplode("probes").alias("number", "segment"))
+    # Lines of one length would meet both ways; their probes come first, and one way is enough.
+    same_length = F.col("number") < same_length_probes(edits)
+    once = (F.col("a") < F.col("b")) | (~same_length & (F.col("a") != F.col("b")))
+    met = saved(indexed.join(probing, "segment").where(once).select("a", "b").distinct(), "line-candidates")
 
     keys = met.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = join_dimension(_lines(docs, min_chars), keys, "key", "inner").groupBy("key").agg(where.alias("first"), F.min("line").alias("line"))

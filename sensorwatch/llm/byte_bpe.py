@@ -13,9 +13,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterable
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -87,24 +88,31 @@ def stitches(pieces: DataFrame, chunk: int, overlap: int) -> DataFrame:
     return begun.withColumn("end", F.lead("begin").over(order))
 
 
+def _each(rows: pa.ListArray) -> Iterator[list[int]]:
+    """The rows of an array of ids, a list at a time; empty for null."""
+    values, offsets = rows.values.to_numpy(), rows.offsets.to_numpy()
+    return (values[a:b].tolist() for a, b in zip(offsets, offsets[1:]))
+
+
 def encode(ranks: bytes, text: Column) -> Column:
     """The token ids of a text column; a null text has none."""
 
     @F.arrow_udf(_IDS)
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = encoding(ranks)
-        return pa.array((encoder.encode_ordinary(text.as_py() or "") for text in texts), pa.list_(pa.int32()))
+        rows = [encoder.encode_to_numpy(text.as_py() or "").astype(np.int32) for text in texts]
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
 
     return encoded(text)
 
 
 def decode(ranks: bytes, ids: Column) -> Column:
-    """The bytes that ids stand for, one after the other; null for null."""
+    """The bytes that ids stand for, one after the other; none for null."""
 
     @F.arrow_udf(T.BinaryType())
     def decoded(rows: pa.Array) -> pa.Array:
-        encoder = encoding(ranks)
-        return pa.array((None if row is None else encoder.decode_bytes(row) for row in rows.to_pylist()), pa.binary())
+        return pa.array(map(encoding(ranks).decode_bytes, _each(rows)), pa.binary())
 
     return decoded(ids)
 
@@ -142,10 +150,10 @@ def encode_documents(docs: DataFrame, ranks: bytes, into: str = "ids", chunk: in
 
 @F.arrow_udf(T.StringType())
 def _ids_digest(rows: pa.Array) -> pa.Array:
-    return pa.array(map(_digest, rows.to_pylist()), pa.string())
+    return pa.array(map(_digest, _each(rows)), pa.string())
 
 
-def _digest(ids: Iterable[int]) -> str:
+def _digest(ids: list[int]) -> str:
     return hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
 
 

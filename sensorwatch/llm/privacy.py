@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from sensorwatch.llm.tables import documents, free_name, saved, text_key
+from sensorwatch.operators.joins import join_dimension
 
 KINDS = ("email", "ip", "card", "phone")
 REVEALING = "revealing"
@@ -167,7 +168,7 @@ def personal_spans(docs: DataFrame, into: str = "spans") -> DataFrame:
     row = free_name(docs, "row")
     keyed = docs.withColumn(row, F.xxhash64("doc_id", text_key()))
     terms = revealing_terms(keyed.select(F.col(row).alias("row"), "text")).withColumnRenamed("terms", f"{row}_terms")
-    marked = keyed.join(terms.withColumnRenamed("row", row), row, "left")
+    marked = join_dimension(keyed, saved(terms.withColumnRenamed("row", row), "revealing-by-document"), row, "left")
     return marked.withColumn(into, _found("text", f"{row}_terms")).drop(row, f"{row}_terms")
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorwatch.llm.tables import documents, free_name, saved, text_key
+from sensorwatch.sources.messages import computed_once
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 15
@@ -140,7 +141,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, into: str = "ids", chunk: in
     """
     is_long = F.coalesce(F.length("text") > chunk + overlap, F.lit(False))
     docs = docs.drop(into)
-    short = docs.where(~is_long).withColumn(into, encode(ranks, F.col("text")))
+    short = computed_once(docs.where(~is_long).withColumn(into, encode(ranks, F.col("text"))))
     row = free_name(docs, "row")
     keyed = docs.where(is_long).withColumn(row, text_key())
     texts = keyed.select(F.col(row).alias("row"), "text").dropDuplicates(["row"])

@@ -43,11 +43,25 @@ def parse_payload(sensor: Sensor, value: Column | str = "value") -> Column:
     kept; text that is not one JSON object gives null fields. No row is
     dropped.
     """
-    return F.from_json(payload_text(value), payload_schema(sensor))
+    parsed = _parse_whole(payload_text(value), sensor)
+    return F.when(parsed["end"] == 1, parsed["body"])
 
 
-def _checked_schema(sensor: Sensor) -> T.StructType:
-    return T.StructType(payload_schema(sensor).fields + [T.StructField(_CORRUPT, T.StringType())])
+def _parse_whole(text: Column, sensor: Sensor) -> Column:
+    """``body, end`` and the corrupt-record column of a body set in a frame.
+
+    The JSON parser stops after one object, whatever follows. With the body
+    framed by another object, ``end`` is 1 only if nothing else follows it.
+    """
+    schema = T.StructType(
+        [
+            T.StructField("body", payload_schema(sensor)),
+            T.StructField("end", T.IntegerType()),
+            T.StructField(_CORRUPT, T.StringType()),
+        ]
+    )
+    options = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit('{"body":'), text, F.lit(',"end":1}')), schema, options)
 
 
 def malformed_reason(sensor: Sensor, value: Column | str = "value") -> Column:
@@ -64,10 +78,10 @@ def malformed_reason(sensor: Sensor, value: Column | str = "value") -> Column:
     extra checks run only on the few rows that the first parse flags.
     """
     text = payload_text(value)
-    parsed = F.from_json(text, _checked_schema(sensor), {"columnNameOfCorruptRecord": _CORRUPT})
-    key = parsed.getField(sensor.key_field)
+    parsed = _parse_whole(text, sensor)
+    key = parsed["body"].getField(sensor.key_field)
     corrupt = parsed.getField(_CORRUPT).isNotNull()
-    not_an_object = F.json_object_keys(text).isNull()
+    whole = F.coalesce(parsed["end"] == 1, F.lit(False)) & parsed["body"].isNotNull()
     # A key that is an object, array or boolean parses to its JSON text; only
     # those texts need a look at the JSON type.
     suspicious_key = key.isin("true", "false") | key.startswith("{") | key.startswith("[")
@@ -79,7 +93,7 @@ def malformed_reason(sensor: Sensor, value: Column | str = "value") -> Column:
     )
     return (
         F.when(text.isNull() | (F.length(text) == 0), F.lit(None).cast("string"))
-        .when((corrupt | parsed.isNull()) & not_an_object, F.lit("unparsable"))
+        .when(~whole | (corrupt & F.json_object_keys(text).isNull()), F.lit("unparsable"))
         .when(corrupt, F.lit("bad_type"))
         .when(suspicious_key & ~F.coalesce(key_ok, F.lit(True)), F.lit("bad_type"))
     )

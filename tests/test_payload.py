@@ -33,6 +33,10 @@ CASES = [
     ('{"gudang_id":"true","suhu":85}', "true", 85, None),
     ('{"gudang_id":"G1","suhu":', None, None, "unparsable"),
     ('[{"gudang_id":"G1","suhu":85}]', None, None, "unparsable"),
+    ('{"gudang_id":"G1","suhu":85} xyz', None, None, "unparsable"),
+    ('{"gudang_id":"G1","suhu":85}{"gudang_id":"G2"}', None, None, "unparsable"),
+    ('{"gudang_id":"G1","suhu":85}}', None, None, "unparsable"),
+    ("{'gudang_id':'G1','suhu':85}", None, None, "unparsable"),
     ("oops", None, None, "unparsable"),
     ("null", None, None, "unparsable"),
     ("\x00\x00\x00", None, None, "unparsable"),

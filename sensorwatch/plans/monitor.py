@@ -31,7 +31,7 @@ def readings(
     spark: SparkSession, data_dir: str, sensor: Sensor, keep: tuple[str, ...] = (), time: str | None = "timestamp"
 ) -> DataFrame:
     """Typed readings of one sensor from its replay table."""
-    return decode_readings(read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column], spread=True), sensor, time, keep)
+    return decode_readings(read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column]), sensor, time, keep)
 
 
 def decode_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def combined_monitor_processing_time(
     """
     sides = []
     for sensor in (config.temperature, config.humidity):
-        msgs = arrival_times(read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column], spread=True))
+        msgs = arrival_times(read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column]))
         sides.append(decode_readings(msgs, sensor, time="arrival_ts"))
     pairs = pair_readings(
         sides[0], sides[1], config.tolerance, config.temperature, config.humidity, salts=config.salts

@@ -36,13 +36,13 @@ def resume_offsets(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("committed_offset"))
 
 
-def starting_offsets_json(commits: DataFrame, topic: str) -> str:
-    """Kafka's ``startingOffsets`` option for one topic: the resume offset of
-    each committed partition. Brings one row per partition to the driver,
-    which the option needs; partitions never committed are left to the
-    source's own default."""
+def starting_offsets_json(commits: DataFrame, topic: str, partitions: int) -> str:
+    """Kafka's ``startingOffsets`` option for a topic of ``partitions``
+    partitions: the resume offset of each, or -2, the earliest offset, for one
+    never committed. The option has to name them all."""
     rows = resume_offsets(commits.where(F.col("topic") == topic)).collect()
-    return json.dumps({topic: {str(r["partition"]): int(r["committed_offset"]) for r in rows}})
+    committed = {r["partition"]: int(r["committed_offset"]) for r in rows}
+    return json.dumps({topic: {str(n): committed.get(n, -2) for n in range(partitions)}})
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,8 @@ def resume_and_commit(
     ).collect()
     ends = spark.createDataFrame(ends_rows, "topic STRING, partition INT, end_offset BIGINT")
     bounds = ends.join(resume, PARTITION_KEY, "left")
-    next_id = (log.agg(F.max("commit_id")).first()[0] or -1) + 1
+    last_id = log.agg(F.max("commit_id")).first()[0]
+    next_id = 0 if last_id is None else last_id + 1
     owed_alerts(spark, data_dir, bounds, config).write.mode("overwrite").parquet(
         os.path.join(out_dir, "alerts", f"commit_id={next_id}")
     )

@@ -69,6 +69,15 @@ def spread_scan(df: DataFrame) -> DataFrame:
     return df if splits >= cores else df.repartition(cores)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, in whatever store it lies; raises an error if nothing is there."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(hadoop_path):
+        raise FileNotFoundError(path)
+    return store.getFileStatus(hadoop_path).isDirectory()
+
+
 def read_message_stream(
     spark: SparkSession,
     data_dir: str,
@@ -78,20 +87,22 @@ def read_message_stream(
 ) -> DataFrame:
     """A replay table of one topic as a stream.
 
-    A file stream reads a directory, so the table's file is picked out of
-    ``data_dir`` by name. New files that match are picked up as they land.
-    A replay of a few large files is read by a few tasks; ``partitions``
-    deals each micro-batch out to that many tasks before the payloads are
-    parsed. (A Kafka source does the same with its ``minPartitions`` option.)
+    The table is a folder of Parquet files, or one file, which is picked out
+    of ``data_dir`` by name since a file stream reads a directory. New files
+    that match are picked up as they land; a table that doesn't exist raises
+    an error. A replay of a few large files is read by a few tasks;
+    ``partitions`` deals each micro-batch out to that many tasks before the
+    payloads are parsed. (A Kafka source does the same with its
+    ``minPartitions`` option.)
     """
-    reader = (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        stream = reader.parquet(path)
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return stream.repartition(partitions) if partitions else stream
 
 
@@ -150,14 +161,12 @@ def decode_readings(
     else:
         ts = time
     parsed = messages.select(payload.alias("_payload"), ts.cast("timestamp").alias("ts"), *keep)
-    return computed_once(
-        parsed.select(
-            F.col("_payload").getField(sensor.key_field).alias("warehouse_id"),
-            F.col("_payload").getField(sensor.value_field).alias(sensor.column),
-            "ts",
-            *keep,
-        )
+    fields = F.struct(
+        F.col("_payload").getField(sensor.key_field).alias("warehouse_id"),
+        F.col("_payload").getField(sensor.value_field).alias(sensor.column),
     )
+    # Only parsed fields go through a generator (see computed_once), so a time filter reaches the scan.
+    return parsed.select(F.inline(F.array(fields)), "ts", *keep)
 
 
 def computed_once(df: DataFrame) -> DataFrame:

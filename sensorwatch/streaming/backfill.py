@@ -28,7 +28,6 @@ from sensorwatch.sources.messages import (
 from sensorwatch.operators.alerts import ALERT_COLUMNS
 from sensorwatch.streaming.monitors import (
     _ALERT_SCHEMA,
-    DEFAULT_TIMEOUT_S,
     read_batches,
     read_current_conditions,
     start_combined_monitor,
@@ -90,7 +89,7 @@ def backfill(
     work: str,
     pieces: int,
     start: Callable[[DataFrame, DataFrame], StreamingQuery],
-    timeout_s: float = DEFAULT_TIMEOUT_S,
+    timeout_s: float | None = None,
 ) -> None:
     """Run ``start(temperature_stream, humidity_stream)`` once per piece of
     both backlogs, in arrival order. ``start`` must start an

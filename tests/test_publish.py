@@ -59,8 +59,8 @@ def test_starting_offsets_from_commits(spark):
         + [(4, "sensor-kelembaban-gudang", 1, 99, dt.datetime(2025, 1, 3))],
         "commit_id long, topic string, partition int, next_offset long, committed_at timestamp",
     )
-    assert json.loads(starting_offsets_json(commits, "sensor-suhu-gudang")) == {
-        "sensor-suhu-gudang": {"0": 25, "3": 7}
+    assert json.loads(starting_offsets_json(commits, "sensor-suhu-gudang", 5)) == {
+        "sensor-suhu-gudang": {"0": 25, "1": -2, "2": -2, "3": 7, "4": -2}
     }
 
 

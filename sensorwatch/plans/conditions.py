@@ -61,7 +61,7 @@ def conditions(latest: DataFrame, config: MonitorConfig = DEFAULT) -> DataFrame:
 
 def latest_conditions(spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT) -> DataFrame:
     """The current-conditions table over the whole history."""
-    both = both_sensors(readings(spark, data_dir, TEMPERATURE), readings(spark, data_dir, HUMIDITY))
+    both = both_sensors(*(readings(spark, data_dir, sensor) for sensor in (config.temperature, config.humidity)))
     return conditions(latest_per_warehouse(both), config)
 
 

@@ -7,6 +7,7 @@ to the driver. Jobs that write also take an output folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,8 +76,14 @@ def stamp_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_pairs(spark: SparkSession, data_dir: str, tolerance: timedelta = DEFAULT.tolerance) -> DataFrame:
     """Every temperature/humidity pair of one warehouse within ``tolerance``:
     ``warehouse_id, temperature, temperature_ts, humidity, humidity_ts``."""
+    return configured_pairs(spark, data_dir, replace(DEFAULT, tolerance=tolerance))
+
+
+def configured_pairs(spark: SparkSession, data_dir: str, config: MonitorConfig) -> DataFrame:
+    """The pairs of a site with its own sensors, tolerance and salts."""
+    t, h = config.temperature, config.humidity
     return pair_readings(
-        readings(spark, data_dir, TEMPERATURE), readings(spark, data_dir, HUMIDITY), tolerance
+        readings(spark, data_dir, t), readings(spark, data_dir, h), config.tolerance, t, h, salts=config.salts
     )
 
 
@@ -84,7 +91,7 @@ def pair_statuses(
     spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT
 ) -> DataFrame:
     """Every pair with its status, safe pairs included."""
-    pairs = reading_pairs(spark, data_dir, config.tolerance)
+    pairs = configured_pairs(spark, data_dir, config)
     return classify(pairs, config).select("warehouse_id", "temperature", "humidity", "status")
 
 
@@ -97,7 +104,7 @@ def combined_alerts(
     """The combined monitor over stored messages: every unsafe pair with its
     status, header and four-line message. Repeated pairs stay repeated.
     ``keep`` carries pair columns such as ``temperature_ts``."""
-    pairs = reading_pairs(spark, data_dir, config.tolerance)
+    pairs = configured_pairs(spark, data_dir, config)
     return to_alerts(pairs, config, keep)
 
 

@@ -81,9 +81,11 @@ def owed_alerts(
     or after the ``committed_offset`` of its partition in ``bounds`` (one row
     per partition). Old readings still serve as partners."""
     keep = ("topic", "partition", "offset")
-    temps = _flag_new(readings(spark, data_dir, TEMPERATURE, keep), bounds, "_new_t")
-    hums = _flag_new(readings(spark, data_dir, HUMIDITY, keep), bounds, "_new_h")
-    pairs = pair_readings(temps, hums, config.tolerance, keep_left=("_new_t",), keep_right=("_new_h",))
+    temps = _flag_new(readings(spark, data_dir, config.temperature, keep), bounds, "_new_t")
+    hums = _flag_new(readings(spark, data_dir, config.humidity, keep), bounds, "_new_h")
+    pairs = pair_readings(
+        temps, hums, config.tolerance, config.temperature, config.humidity, ("_new_t",), ("_new_h",), config.salts
+    )
     return to_alerts(pairs.where(F.col("_new_t") | F.col("_new_h")), config)
 
 

@@ -13,7 +13,6 @@ from sensorwatch.sources.messages import (
     read_table,
     read_topic,
     table_path,
-    with_processing_time,
 )
 
 __all__ = [
@@ -29,5 +28,4 @@ __all__ = [
     "read_table",
     "read_topic",
     "table_path",
-    "with_processing_time",
 ]

@@ -180,12 +180,3 @@ def computed_once(df: DataFrame) -> DataFrame:
     computed once, where the projection runs.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
-def with_processing_time(readings: DataFrame, column: str = "ts") -> DataFrame:
-    """Stamp readings with the time the job processes them.
-
-    Spark fixes ``current_timestamp()`` once per query or micro-batch, so
-    every row of a batch carries the same time.
-    """
-    return readings.withColumn(column, F.current_timestamp())

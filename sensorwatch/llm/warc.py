@@ -32,7 +32,7 @@ def warc_record(url: Column, body: Column, identity: Column, date: str) -> Colum
 
 
 def write_warc(pages: DataFrame, path: str, files: int, date: str = "2025-01-01T00:00:00Z") -> None:
-    """Write ``page_id, url, html`` as ``files`` WARC files, in folders ``file=N``.
+    """Write ``page_id, url, html`` as ``files`` gzipped WARC files, in folders ``file=N``.
 
     A page's file follows from its id and url, and pages lie in order of these
     and their text, so equal tables give equal files. Other columns are left out.
@@ -41,13 +41,14 @@ def write_warc(pages: DataFrame, path: str, files: int, date: str = "2025-01-01T
     record = warc_record(F.col("url"), F.col("html"), F.col("page_id"), date)
     file = F.pmod(F.xxhash64("page_id", "url"), F.lit(files)).cast("int").alias("file")
     rows = pages.select(file, *order).repartition(files, "file").sortWithinPartitions("file", *order)
-    rows.select("file", record.alias("value")).write.partitionBy("file").option("lineSep", RECORD_END).text(path)
+    rows.select("file", record.alias("value")).write.partitionBy("file").option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 def record_hashes(spark: SparkSession, path: str) -> DataFrame:
     """``file, begin, digest``: the hash of each record of a folder of WARC files, by its offset.
 
-    Files are read in splits. A body that holds the version line is hashed in
+    Offsets are those of the uncompressed content. A gzipped file is read by
+    one task, a plain one in splits. A body that holds the version line is hashed in
     two pieces, which changes nothing for a comparison.
     """
     lines = spark.read.option("lineSep", VERSION).text(path)

@@ -136,11 +136,18 @@ def plan_parts(total: int, together: np.ndarray, max_bits: int) -> list[Part]:
     return min(plans, key=lambda plan: plan[0])[1] if plans else [Part(tuple(range(BITS)), 0)]
 
 
-def _flipped(value: Column, bits: tuple[int, ...], most: int) -> Column:
-    """An array of the value with up to ``most`` of the bits flipped."""
+def _flipped(value: Column, bits: tuple[int, ...], most: int) -> list[Column]:
+    """The value with up to ``most`` of the bits flipped."""
     masks = [sum(1 << bit for bit in chosen) for flips in range(most + 1) for chosen in combinations(bits, flips)]
-    signed = [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
-    return F.transform(F.array(*[F.lit(mask).cast("long") for mask in signed]), lambda mask: value.bitwiseXOR(mask))
+    return [value.bitwiseXOR(_signed(mask)) for mask in masks]
+
+
+def _signed(mask: int) -> Column:
+    return F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long")
+
+
+def _at(part: int, key: Column) -> Column:
+    return F.struct(F.lit(part).alias("part"), key.alias("key"))
 
 
 def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -148,7 +155,7 @@ def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     enough of them to connect all that are connected.
 
     ``prints`` has distinct fingerprints ``print`` with an ``id``. Fingerprints
-    that share a crowded key are not paired with each other. For two bits, they
+    that meet at a crowded key are not paired with each other. For two bits, they
     are linked through the values one bit away from them, which at most 65
     fingerprints share: two that share one differ in at most two bits, and two
     that differ in at most two bits share one.
@@ -158,21 +165,22 @@ def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     for number, (bits, threshold) in enumerate(parts):
         if threshold >= 0:
             mask = sum(1 << bit for bit in bits)
-            value = F.col("print").bitwiseAND(F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long"))
-            part = F.lit(number)
-            indexed.append(F.struct(part.alias("part"), value.alias("key")))
-            probes.append(F.transform(_flipped(value, bits, threshold), lambda key, part=part: F.struct(part.alias("part"), key.alias("key"))) if threshold else F.array(F.struct(part.alias("part"), value.alias("key"))))
+            value = F.col("print").bitwiseAND(_signed(mask))
+            indexed.append(_at(number, value))
+            probes.append(F.array(*[_at(number, key) for key in _flipped(value, bits, threshold)]))
     index = prints.select("id", "print", F.explode(F.array(*indexed)).alias("at")).select("id", "print", "at.*")
+    probe = prints.select(F.col("id").alias("b"), F.col("print").alias("other"), F.explode(F.concat(*probes)).alias("at")).select("b", "other", "at.*")
     if max_bits == 2:
         sizes = index.groupBy("part", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED)
-        crowded = saved(index.join(sizes.drop("n"), ["part", "key"], "left_semi").select("id", "print").distinct(), "crowded-prints")
-        index = index.join(sizes.drop("n"), ["part", "key"], "left_anti")
-    probe = prints.select(F.col("id").alias("b"), F.col("print").alias("other"), F.explode(F.concat(*probes)).alias("at"))
+        keys = saved(sizes.drop("n"), "crowded-keys")
+        # A fingerprint probes for its own key too, so these are all that could meet at a crowded key.
+        crowded = saved(probe.join(keys, ["part", "key"], "left_semi").select(F.col("b").alias("id"), F.col("other").alias("print")).distinct(), "crowded-prints")
+        index = index.join(keys, ["part", "key"], "left_anti")
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= max_bits
-    found = index.join(probe.select("b", "other", "at.*"), ["part", "key"]).where(near & (F.col("print") < F.col("other")))
+    found = index.join(probe, ["part", "key"]).where(near & (F.col("print") < F.col("other")))
     found = found.select(F.col("id").alias("a"), "b")
     if max_bits == 2:
-        around = crowded.select("id", F.explode(_flipped(F.col("print"), tuple(range(BITS)), 1)).alias("value"))
+        around = crowded.select("id", F.explode(F.array(*_flipped(F.col("print"), tuple(range(BITS)), 1))).alias("value"))
         hub = F.min("id").over(Window.partitionBy("value"))
         found = found.unionByName(around.select(hub.alias("a"), F.col("id").alias("b")).where("a <> b"))
     return found

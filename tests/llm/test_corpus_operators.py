@@ -95,6 +95,22 @@ def test_fingerprint_links_equal_brute_force(spark):
     assert pairs == near
 
 
+def test_crowded_keys_lose_no_link(spark, monkeypatch):
+    """Fingerprints that only probe for a crowded key are linked to those that hold it."""
+    monkeypatch.setattr(simhash, "CROWDED", 3)
+    monkeypatch.setattr(simhash, "plan_parts", lambda *_: [simhash.Part(tuple(range(32)), 1), simhash.Part(tuple(range(32, 64)), 0)])
+    chosen = random.Random(4)
+    expected, rows = {}, []
+    for group in range(12):
+        base = chosen.getrandbits(63)
+        # One bit apart above, and the last one another bit below as well.
+        for member, bits in enumerate([0, *(1 << bit for bit in range(40, 40 + group)), 1 | 1 << 62]):
+            rows.append((100 * group + member, base ^ bits))
+            expected[rows[-1][0]] = 100 * group
+    found = components(simhash.links(spark.createDataFrame(rows, "id long, print long"))).collect()
+    assert {node: first for node, first in expected.items() if node != first} == {r.node: r.component for r in found if r.node != r.component}
+
+
 def test_chunks_encode_like_whole_texts(spark):
     texts = ["It's  a\n\n\ntest   of  1234 things -- don't!  " * 9, "x" * 500, " " * 300, "é日本 " * 80, None, "", "short"]
     ranks = byte_bpe.read_ranks(spark, byte_bpe.ranks_path())

@@ -6,11 +6,17 @@ the same place. So each distinct line is indexed under its own segments and
 probes for those that lines of its length or a little shorter would have. Pairs
 that meet are verified by a banded edit distance.
 
+Many lines can share a segment, such as those of one template. For one edit,
+they don't all meet: such lines are cut into more segments, of which they must
+share all but one.
+
 Only hashes are shuffled for this; texts are read again for the few lines that meet.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +25,10 @@ from sensorwatch.operators.joins import join_dimension
 
 EDITS = 1
 MIN_CHARS = 20
+# Where more distinct lines than this share a key, they are cut into more
+# segments, this many at first and then.
+CROWDED = 64
+FINER = (16, 256)
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -51,6 +61,24 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*[key(number, 0, 0) for number in range(edits + 1)]), F.array(*probes)
 
 
+def finer_keys(line: Column, segments: int) -> tuple[Column, Column]:
+    """The same for one edit, each key made of all segments but one.
+
+    The first ``segments`` probes are for lines of the line's own length.
+    """
+    length = F.length(line).cast("long")
+
+    def keys(shorter: int) -> Column:
+        def key(number: Column) -> Column:
+            start, end = (F.floor((length - shorter) * n / segments).cast("int") for n in (number, number + 1))
+            rest = F.substring(line, end + shorter + 1, F.length(line))
+            return F.xxhash64(number, length - shorter, F.substring(line, F.lit(1), start), rest)
+
+        return F.transform(F.sequence(F.lit(0), F.lit(segments - 1)), key)
+
+    return keys(0), F.concat(keys(0), keys(1))
+
+
 def same_length_probes(edits: int) -> int:
     """How many of a line's probes are for lines of its own length."""
     return sum(2 * min(number, edits - number) + 1 for number in range(edits + 1))
@@ -62,6 +90,45 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return lines.where(F.length("line") >= min_chars).withColumn("key", F.xxhash64("line"))
 
 
+def _by_segment(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``a, segment`` of the index, and ``b, number, segment`` of the probes."""
+    indexed = lines.select(F.col("key").alias("a"), F.explode("index").alias("segment"))
+    return indexed, lines.select(F.col("key").alias("b"), F.posexplode("probes").alias("number", "segment"))
+
+
+def _meeting(indexed: DataFrame, probing: DataFrame, same_length: int) -> DataFrame:
+    # Lines of one length would meet both ways; their probes come first, and one way is enough.
+    once = (F.col("a") < F.col("b")) | ((F.col("number") >= same_length) & (F.col("a") != F.col("b")))
+    return indexed.join(probing, "segment").where(once).select("a", "b")
+
+
+def candidates(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """``a, b``: the hashes of lines that may be within ``edits`` edits, each pair once.
+
+    ``distinct`` has each line's hash ``key`` and its ``index`` and ``probes``.
+    """
+    indexed, probing = _by_segment(distinct)
+    same_length, met, texts = same_length_probes(edits), [], None
+    for segments in FINER if edits == 1 else ():
+        sizes = indexed.groupBy("segment").agg(F.count(F.lit(1)).alias("n"))
+        crowded = saved(sizes.where(F.col("n") > CROWDED).select("segment"), "crowded-segments")
+        if crowded.isEmpty():
+            break
+        met.append(_meeting(indexed.join(crowded, "segment", "left_anti"), probing, same_length))
+        # A line probes for its own segments too, so these are all that could meet at a crowded one.
+        keys = saved(probing.join(crowded, "segment", "left_semi").select(F.col("b").alias("key")).distinct(), "crowded-keys")
+        if texts is None:
+            texts = join_dimension(_lines(docs, min_chars), keys, "key", "inner").groupBy("key").agg(F.min("line").alias("line"))
+        else:
+            texts = texts.join(keys, "key", "left_semi")
+        index, probes = finer_keys(F.col("line"), segments)
+        texts = saved(texts.select("key", "line", index.alias("index"), probes.alias("probes")), "crowded-lines")
+        indexed, probing = _by_segment(texts)
+        same_length = segments
+    met.append(_meeting(indexed, probing, same_length))
+    return saved(reduce(DataFrame.unionByName, met).distinct(), "line-candidates")
+
+
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``key, first, near``: lines to be removed somewhere, by the hash of the line.
 
@@ -77,12 +144,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
         .agg(where.alias("first"), F.count(F.lit(1)).alias("n"), F.first("index").alias("index"), F.first("probes").alias("probes")),
         "distinct-lines",
     )
-    indexed = distinct.select(F.col("key").alias("a"), F.explode("index").alias("segment"))
-    probing = distinct.select(F.col("key").alias("b"), F.posexplode("probes").alias("number", "segment"))
-    # Lines of one length would meet both ways; their probes come first, and one way is enough.
-    same_length = F.col("number") < same_length_probes(edits)
-    once = (F.col("a") < F.col("b")) | (~same_length & (F.col("a") != F.col("b")))
-    met = saved(indexed.join(probing, "segment").where(once).select("a", "b").distinct(), "line-candidates")
+    met = candidates(docs, distinct, edits, min_chars)
 
     keys = met.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = join_dimension(_lines(docs, min_chars), keys, "key", "inner").groupBy("key").agg(where.alias("first"), F.min("line").alias("line"))

@@ -162,8 +162,9 @@ def test_packed_ids_round_trip(spark, tmp_path):
     assert [row.doc_id for row in rows] == sorted(texts)
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_lines_equal_brute_force(spark, edits):
+@pytest.mark.parametrize("edits, crowded", [(1, 64), (1, 1), (2, 64)])
+def test_lines_equal_brute_force(spark, monkeypatch, edits, crowded):
+    monkeypatch.setattr(line_dedup, "CROWDED", crowded)
     chosen = random.Random(edits)
     lines = [prose(n, 5) for n in range(12)]
 

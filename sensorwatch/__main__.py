@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from sensorwatch.plans import conditions, health, monitor, offsets, publish, quality, registry, summaries
+from sensorwatch.plans import conditions, health, monitor, offsets, publish, quality, registry, storage, summaries
 from sensorwatch.session import build_session
 from sensorwatch.streaming import backfill
 from sensorwatch.streaming import monitors as streams
@@ -62,10 +62,17 @@ JOBS = {
     "combined_monitor_backfill": backfill.combined_monitor_backfill,
 }
 
+# Jobs that write their own tables into the folder --out.
+WRITERS = {
+    "store_readings": storage.store_readings,
+    "store_published_readings": storage.store_published_readings,
+    "restart_monitor": storage.restart_monitor,
+}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sensorwatch", description="Run a warehouse-monitoring job.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted({**JOBS, **WRITERS}))
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--report", help="combined_monitor only: also write the text alert report here")
@@ -73,13 +80,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
+    if args.report and args.job != "combined_monitor":
+        parser.error("--report goes with combined_monitor only")
+    if args.job in WRITERS and not args.out:
+        parser.error(f"{args.job} needs --out")
+
     spark = build_session(args.master)
+    if args.job in WRITERS:
+        WRITERS[args.job](spark, args.data_dir, args.out)
+        return
     result = JOBS[args.job](spark, args.data_dir)
-    if args.report:
-        monitor.write_report(monitor.combined_monitor(spark, args.data_dir), args.report)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
-    else:
+        result = spark.read.parquet(args.out)
+    if args.report:
+        monitor.write_report(result, args.report)
+    if not args.out:
         result.show(args.show, truncate=False)
 
 

@@ -11,13 +11,13 @@ import json
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.config import DEFAULT, HUMIDITY, TEMPERATURE, MonitorConfig
 from sensorwatch.operators.alerts import to_alerts
 from sensorwatch.operators.joins import join_dimension
-from sensorwatch.operators.pairing import pair_readings
+from sensorwatch.operators.pairing import micros, pair_readings
 from sensorwatch.plans.monitor import STATUS_ALERT_CTES_SQL, decoded_readings_sql, readings
 from sensorwatch.sources.messages import (
     COMMITTED_OFFSETS,
@@ -74,15 +74,30 @@ def _flag_new(readings_df: DataFrame, bounds: DataFrame, flag: str) -> DataFrame
     return joined.withColumn(flag, is_new).drop("committed_offset", *PARTITION_KEY, "offset")
 
 
+def _near_new(spark: SparkSession, data_dir: str, bounds: DataFrame, tolerance: int) -> Column:
+    """Whether ``ts`` is at most ``tolerance`` microseconds outside the time
+    span of the new messages. Payloads are not read for this."""
+    parts = [
+        read_messages(spark, data_dir, name).select(*PARTITION_KEY, "offset", "timestamp")
+        for name in (TEMPERATURE_MESSAGES, HUMIDITY_MESSAGES)
+    ]
+    new = _flag_new(parts[0].unionByName(parts[1]), bounds, "_new").where("_new")
+    time = F.unix_micros("timestamp")
+    first, last = new.agg(F.min(time) - tolerance, F.max(time) + tolerance).first()
+    return F.col("ts").between(*[F.timestamp_micros(F.lit(end).cast("long")) for end in (first, last)])
+
+
 def owed_alerts(
     spark: SparkSession, data_dir: str, bounds: DataFrame, config: MonitorConfig = DEFAULT
 ) -> DataFrame:
     """Alerts of the pairs that hold at least one new reading, new meaning at
     or after the ``committed_offset`` of its partition in ``bounds`` (one row
-    per partition). Old readings still serve as partners."""
+    per partition). Old readings still serve as partners, if their time lies
+    near enough to that of new ones; the scan skips the rest of the history."""
     keep = ("topic", "partition", "offset")
-    temps = _flag_new(readings(spark, data_dir, config.temperature, keep), bounds, "_new_t")
-    hums = _flag_new(readings(spark, data_dir, config.humidity, keep), bounds, "_new_h")
+    near_new = _near_new(spark, data_dir, bounds, micros(config.tolerance))
+    temps = _flag_new(readings(spark, data_dir, config.temperature, keep).where(near_new), bounds, "_new_t")
+    hums = _flag_new(readings(spark, data_dir, config.humidity, keep).where(near_new), bounds, "_new_h")
     pairs = pair_readings(
         temps, hums, config.tolerance, config.temperature, config.humidity, ("_new_t",), ("_new_h",), config.salts
     )

@@ -83,16 +83,19 @@ def malformed_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for sensor in (TEMPERATURE, HUMIDITY):
         msgs = read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column])
-        parts.append(with_malformed_reason(msgs, sensor).select(*MESSAGE_KEY, "timestamp", "reason"))
+        reason = F.col("reason")
+        flags = [(reason == name).cast("int").alias(name) for name in ("unparsable", "bad_type")]
+        parts.append(with_malformed_reason(msgs, sensor).select(*MESSAGE_KEY, "timestamp", *flags))
     messages = parts[0].unionByName(parts[1])
-    # Replayed copies count once; the aggregate collapses them map-side.
-    distinct = messages.groupBy(*MESSAGE_KEY).agg(F.first("timestamp").alias("timestamp"), F.first("reason").alias("reason"))
-    reason = F.col("reason")
+    # Replayed copies count once; the aggregate collapses them map-side, by
+    # hash, as the flags are numbers.
+    distinct = messages.groupBy(*MESSAGE_KEY).agg(*[F.first(c).alias(c) for c in ("timestamp", "unparsable", "bad_type")])
+    unparsable, bad_type = (F.coalesce(F.sum(name), F.lit(0)) for name in ("unparsable", "bad_type"))
     return distinct.groupBy("topic", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(reason == "unparsable", 1)).alias("unparsable"),
-        F.count(F.when(reason == "bad_type", 1)).alias("bad_type"),
-        (F.count(reason) / F.count(F.lit(1))).alias("malformed_share"),
+        unparsable.alias("unparsable"),
+        bad_type.alias("bad_type"),
+        ((unparsable + bad_type) / F.count(F.lit(1))).alias("malformed_share"),
     )
 
 

@@ -1,14 +1,19 @@
 """Removing lines that repeat across a corpus, exactly or with a few edits.
 
-Two lines within ``edits`` edits of each other share a segment: cut one of them
-into ``edits + 1`` segments, and the other holds at least one unchanged, near
-the same place. So each distinct line is indexed under its own segments and
-probes for those that lines of its length or a little shorter would have. Pairs
-that meet are verified by a banded edit distance.
+How many edits two lines may differ by grows with the shorter one's length. Exact
+repeats are found by a hash of the line, near ones by segments, in bands of length.
 
-Many lines can share a segment, such as those of one template. For one edit,
-they don't all meet: such lines are cut into more segments, of which they must
-share all but one.
+With ``edits`` edits allowed, the start and the end of a line are cut into
+``edits + 1`` segments together. The edits are too few to reach all segments of
+both, so near lines share a segment, moved by no more than the number of segments
+between it and its end of the line. Each distinct line is indexed under its own
+segments and probes for moved ones. Pairs that meet are verified by a banded edit
+distance.
+
+Many lines can share a segment, such as those of one template or the variants of
+one sentence. They are compared with the commonest of them first, and those near
+it need no other partner. For one edit, the rest is cut into more segments, of
+which lines must share all but one.
 
 Only hashes are shuffled for this; texts are read again for the few lines that meet.
 """
@@ -23,49 +28,50 @@ from pyspark.sql import functions as F
 from sensorwatch.llm.tables import documents, free_name, saved, text_key
 from sensorwatch.operators.joins import join_dimension
 
-EDITS = 1
+# Edits allowed from a length on: about one in 20 characters, so that a line of 80
+# may have a word changed. Work grows with their square, so long lines get fewer for their length.
+EDITS = {20: 1, 40: 2, 80: 5, 320: 7, 1280: 9}
 MIN_CHARS = 20
-# Where more distinct lines than this share a key, they are cut into more
-# segments, this many at first and then.
+# Where more distinct lines than this share a key, they are compared with one of
+# them first. For one edit, the rest is cut into this many segments, at first and then.
 CROWDED = 64
 FINER = (16, 256)
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of a segment of a line of that length. The last ones take what is left over."""
-    parts = edits + 1
-    size = F.floor(length / parts)
-    left_over = length - size * parts
-    longer = F.greatest(left_over - (parts - number), F.lit(0))
-    return size * number + longer, size + (parts - number <= left_over).cast("int")
+def length_bands(edits: int | None, min_chars: int) -> list[tuple[int, int, int]]:
+    """Bands of length, each with its start, its end (excluded) and the edits allowed."""
+    starts = [min_chars, *(start for n in range(8) if (start := 20 << n) > min_chars)]
+    allowed = [max((e for length, e in EDITS.items() if length <= start), default=1) if edits is None else edits for start in starts]
+    return list(zip(starts, [*starts[1:], 2**31 - 1], allowed))
 
 
-def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """The keys a line is indexed under, and those it probes for.
+def _places(edits: int, moved: bool) -> Column:
+    """Where segments lie: ``side`` of the line, segments ``before`` them on that side, and ``shift``."""
+    found = []
+    for side, last in ((1, edits // 2), (-1, (edits - 1) // 2)):
+        for before in range(last + 1):
+            found += [(side, before, shift) for shift in (range(-before, before + 1) if moved else (0,))]
+    return F.array(*[F.struct(*[F.lit(x).alias(name) for x, name in zip(place, ("side", "before", "shift"))]) for place in found])
 
-    A probe looks for the segments of lines up to ``edits`` characters shorter,
-    shifted by as much as edits before and after the segment allow.
-    """
-    length = F.length(line)
 
-    def key(number: int, shorter: int, shift: int) -> Column:
-        start, size = _segment(length - shorter, number, edits)
-        return F.xxhash64(F.lit(number), length - shorter, F.substring(line, (start + shift + 1).cast("int"), size.cast("int")))
+def _by_segment(lines: DataFrame, bands: list[tuple[int, int, int]], moved: bool) -> DataFrame:
+    """``key, edits, segment``: the segments of each line, or those it probes for.
 
-    probes = []
-    for shorter in range(edits + 1):
-        for number in range(edits + 1):
-            least = max(-number, shorter - (edits - number))
-            most = min(number, shorter + (edits - number))
-            probes += [key(number, shorter, shift) for shift in range(least, most + 1)]
-    return F.array(*[key(number, 0, 0) for number in range(edits + 1)]), F.array(*probes)
+    A line also belongs to the band below if a line of that band can be near it.
+    """
+    length = F.length("line")
+    own = F.array(*[F.when((length >= start) & (length < end + edits), F.struct(F.lit(start).alias("start"), F.lit(edits).alias("edits"))) for start, end, edits in bands])
+    banded = lines.select("key", "line", F.explode(F.array_compact(own)).alias("band")).select("key", "line", "band.*")
+    places = reduce(lambda rest, edits: F.when(F.col("edits") == edits, _places(edits, moved)).otherwise(rest), {b[2] for b in bands}, F.array().cast("array<struct<side:int,before:int,shift:int>>"))
+    placed = banded.select("*", F.explode(places).alias("at")).select("key", "line", "start", "edits", "at.*")
+    size = F.floor(F.col("start") / (F.col("edits") + 1)).cast("int")
+    begin = F.when(F.col("side") > 0, F.col("before") * size).otherwise(length - (F.col("before") + 1) * size) + F.col("shift")
+    segment = F.xxhash64("start", "side", "before", F.substring("line", begin + 1, size))
+    return placed.select("key", "edits", segment.alias("segment"))
 
 
 def finer_keys(line: Column, segments: int) -> tuple[Column, Column]:
-    """The same for one edit, each key made of all segments but one.
-
-    The first ``segments`` probes are for lines of the line's own length.
-    """
+    """Keys a line is indexed under and those it probes for, for one edit: each is made of all segments but one."""
     length = F.length(line).cast("long")
 
     def keys(shorter: int) -> Column:
@@ -79,92 +85,102 @@ def finer_keys(line: Column, segments: int) -> tuple[Column, Column]:
     return keys(0), F.concat(keys(0), keys(1))
 
 
-def same_length_probes(edits: int) -> int:
-    """How many of a line's probes are for lines of its own length."""
-    return sum(2 * min(number, edits - number) + 1 for number in range(edits + 1))
-
-
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id, row, place, line`` for the lines long enough to be compared."""
+    """``doc_id, row, place, line, key`` for the lines long enough to be compared."""
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     return lines.where(F.length("line") >= min_chars).withColumn("key", F.xxhash64("line"))
 
 
-def _by_segment(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``a, segment`` of the index, and ``b, number, segment`` of the probes."""
-    indexed = lines.select(F.col("key").alias("a"), F.explode("index").alias("segment"))
-    return indexed, lines.select(F.col("key").alias("b"), F.posexplode("probes").alias("number", "segment"))
-
+def _distinct_texts(docs: DataFrame, distinct: DataFrame, min_chars: int) -> DataFrame:
+    """``key, line`` of each distinct line long enough for edits. Only lines with copies are shuffled."""
+    lines = _lines(docs, min_chars).where(F.length("line") >= min_chars).select("key", "line")
+    copied = distinct.where("n > 1").select("key")
+    copies = join_dimension(lines, copied, "key", "inner").groupBy("key").agg(F.min("line").alias("line"))
+    return join_dimension(lines, copied, "key", "left_anti").unionByName(copies)
 
-def _meeting(indexed: DataFrame, probing: DataFrame, same_length: int) -> DataFrame:
-    # Lines of one length would meet both ways; their probes come first, and one way is enough.
-    once = (F.col("a") < F.col("b")) | ((F.col("number") >= same_length) & (F.col("a") != F.col("b")))
-    return indexed.join(probing, "segment").where(once).select("a", "b")
 
+def _meeting(indexed: DataFrame, probing: DataFrame) -> DataFrame:
+    """``a, b``: the keys of lines that meet at a segment, the smaller one first."""
+    met = indexed.select(F.col("key").alias("a"), "segment").join(probing.select(F.col("key").alias("b"), "segment"), "segment").where("a != b")
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
-def candidates(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``a, b``: the hashes of lines that may be within ``edits`` edits, each pair once.
 
-    ``distinct`` has each line's hash ``key`` and its ``index`` and ``probes``.
-    """
-    indexed, probing = _by_segment(distinct)
-    same_length, met, texts = same_length_probes(edits), [], None
-    for segments in FINER if edits == 1 else ():
-        sizes = indexed.groupBy("segment").agg(F.count(F.lit(1)).alias("n"))
-        crowded = saved(sizes.where(F.col("n") > CROWDED).select("segment"), "crowded-segments")
-        if crowded.isEmpty():
-            break
-        met.append(_meeting(indexed.join(crowded, "segment", "left_anti"), probing, same_length))
-        # A line probes for its own segments too, so these are all that could meet at a crowded one.
-        keys = saved(probing.join(crowded, "segment", "left_semi").select(F.col("b").alias("key")).distinct(), "crowded-keys")
-        if texts is None:
-            texts = join_dimension(_lines(docs, min_chars), keys, "key", "inner").groupBy("key").agg(F.min("line").alias("line"))
-        else:
-            texts = texts.join(keys, "key", "left_semi")
+def _finer_meeting(lines: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """Pairs that may be within one edit, among lines that share crowded segments."""
+    met = []
+    for segments in FINER:
+        lines = join_dimension(lines, keys, "key", "inner")
         index, probes = finer_keys(F.col("line"), segments)
-        texts = saved(texts.select("key", "line", index.alias("index"), probes.alias("probes")), "crowded-lines")
-        indexed, probing = _by_segment(texts)
-        same_length = segments
-    met.append(_meeting(indexed, probing, same_length))
-    return saved(reduce(DataFrame.unionByName, met).distinct(), "line-candidates")
-
-
-def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+        lines = saved(lines.select("key", "line", index.alias("index"), probes.alias("probes")), "crowded-lines")
+        indexed, probing = (lines.select("key", F.explode(c).alias("segment")) for c in ("index", "probes"))
+        lines = lines.select("key", "line")
+        crowded = saved(indexed.groupBy("segment").count().where(F.col("count") > CROWDED).select("segment"), "crowded-segments")
+        if segments == FINER[-1] or crowded.isEmpty():
+            return [*met, _meeting(indexed, probing)]
+        met.append(_meeting(indexed.join(crowded, "segment", "left_anti"), probing))
+        keys = saved(probing.join(crowded, "segment", "left_semi").select("key").distinct(), "crowded-keys")
+    return met
+
+
+def _near(met: DataFrame, lines: DataFrame, distinct: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
+    """``key``: the later line of each pair that is near enough."""
+    met = saved(met.distinct(), "line-candidates")
+    keys = saved(met.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidate-keys")
+    texts = saved(join_dimension(lines, keys, "key", "inner").join(distinct.select("key", "first"), "key"), "candidate-lines")
+    a, b = (texts.select(F.col("key").alias(x), F.struct("first", "line").alias(f"line_{x}")) for x in "ab")
+    shorter = F.least(F.length("line_a.line"), F.length("line_b.line"))
+    allowed = reduce(lambda rest, band: F.when(shorter >= band[0], band[2]).otherwise(rest), bands, F.lit(0))
+    distance = F.levenshtein("line_a.line", "line_b.line", max(band[2] for band in bands))
+    later = F.when(F.col("line_a.first") < F.col("line_b.first"), F.col("b")).otherwise(F.col("a"))
+    return saved(met.join(a, "a").join(b, "b").where((distance >= 0) & (distance <= allowed)).select(later.alias("key")).distinct(), "near-lines")
+
+
+def near_lines(docs: DataFrame, distinct: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
+    """``key``: the lines that an earlier one nearly equals. ``distinct`` has ``key, first, n``."""
+    bands = length_bands(edits, min_chars)
+    lines = _distinct_texts(docs, distinct, min_chars)
+    indexed, probing = (_by_segment(lines, bands, moved) for moved in (False, True))
+    sizes = indexed.groupBy("segment", "edits").agg(F.count(F.lit(1)).alias("n"))
+    crowded = saved(sizes.where(F.col("n") > CROWDED).select("segment", "edits"), "crowded-segments")
+    if crowded.isEmpty():
+        return _near(_meeting(indexed, probing), lines, distinct, bands)
+
+    segments = crowded.select("segment")
+    members = join_dimension(indexed, segments, "segment", "inner").join(distinct, "key")
+    commonest = members.groupBy("segment").agg(F.min(F.struct(-F.col("n"), "first", "key")).alias("one")).select("segment", "one.key")
+    at_crowded = saved(join_dimension(probing, segments, "segment", "inner"), "crowded-probes")
+    settled = _near(_meeting(commonest, at_crowded), lines, distinct, bands)
+
+    # Settled lines need no earlier partner any more, but can be one.
+    probing = join_dimension(probing, settled, "key", "left_anti")
+    single = crowded.where("edits = 1").select("segment")
+    met = [_meeting(join_dimension(indexed, single, "segment", "left_anti"), probing)]
+    if not single.isEmpty():
+        met += _finer_meeting(lines, saved(at_crowded.where("edits = 1").select("key").distinct(), "crowded-keys"))
+    return settled.unionByName(_near(reduce(DataFrame.unionByName, met), lines, distinct, bands)).distinct()
+
+
+def repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = MIN_CHARS) -> DataFrame:
     """``key, first, near``: lines to be removed somewhere, by the hash of the line.
 
     ``first`` is the ``doc_id, place`` of the first line that equals it, and
-    ``near`` says that an even earlier line is within ``edits`` edits.
+    ``near`` says that an even earlier line is within the edits allowed.
     """
-    index, probes = segment_keys(F.col("line"), edits)
     where = F.min(F.struct("doc_id", "place"))
-    distinct = saved(
-        _lines(docs, min_chars)
-        .select("key", "doc_id", "place", index.alias("index"), probes.alias("probes"))
-        .groupBy("key")
-        .agg(where.alias("first"), F.count(F.lit(1)).alias("n"), F.first("index").alias("index"), F.first("probes").alias("probes")),
-        "distinct-lines",
-    )
-    met = candidates(docs, distinct, edits, min_chars)
-
-    keys = met.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = join_dimension(_lines(docs, min_chars), keys, "key", "inner").groupBy("key").agg(where.alias("first"), F.min("line").alias("line"))
-    texts = saved(texts, "candidate-lines")
-    a, b = (texts.select(F.col("key").alias(x), F.struct("first", "line").alias(f"line_{x}")) for x in "ab")
-    distance = F.levenshtein("line_a.line", "line_b.line", edits)
-    later = F.when(F.col("line_a.first") < F.col("line_b.first"), F.col("b")).otherwise(F.col("a"))
-    near = met.join(a, "a").join(b, "b").where(distance >= 0).select(later.alias("key")).distinct().withColumn("near", F.lit(True))
-    marked = distinct.select("key", "first", "n").join(near, "key", "left").withColumn("near", F.coalesce("near", F.lit(False)))
+    distinct = saved(_lines(docs, min_chars).groupBy("key").agg(where.alias("first"), F.count(F.lit(1)).alias("n")), "distinct-lines")
+    near = near_lines(docs, distinct, edits, min_chars).withColumn("near", F.lit(True))
+    marked = distinct.join(near, "key", "left").withColumn("near", F.coalesce("near", F.lit(False)))
     return marked.where("n > 1 or near").select("key", "first", "near")
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = MIN_CHARS) -> DataFrame:
     """Documents without the lines that an earlier line equals or nearly equals,
     and with ``n_lines`` and ``n_removed``.
 
     Earlier means a smaller ``doc_id`` (null first), then a place further up.
-    Lines under ``min_chars`` characters always stay. A null text stays null,
-    with no lines; rows that repeat both id and text are treated alike. Input
-    columns named like the two counts are replaced.
+    Nearly means within ``edits`` edits, or those ``EDITS`` allows for the shorter
+    line; lines under ``min_chars`` characters always stay. A null text stays null, with no lines; rows that repeat both id
+    and text are treated alike. Input columns named like the two counts are replaced.
     """
     own = [name for name in docs.columns if name.lower() not in ("n_lines", "n_removed")]
     row = free_name(docs, "row")

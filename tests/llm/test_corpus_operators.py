@@ -194,3 +194,16 @@ def test_lines_equal_brute_force(spark, monkeypatch, edits, crowded):
             if len(line) >= line_dedup.MIN_CHARS:
                 seen.append(line)
         assert found[number] == (None if text is None else "\n".join(kept))
+
+
+def test_edits_grow_with_the_length_of_a_line(spark, monkeypatch):
+    """A changed word makes no new line of a long one, wherever it stands and however many lines share the rest."""
+    long, short = prose(1, 40), prose(2, 4)
+    words = long.split()
+    changed = [" ".join([*words[:n], "quay", *words[n + 1 :]]) for n in range(40) if len(words[n]) < 6]
+    texts = [long, *changed, short, short[:9] + "quay" + short[13:], prose(3, 40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for crowded in (64, 2):
+        monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+        removed = {r.doc_id for r in line_dedup.without_repeated_lines(table).where("n_removed = 1").collect()}
+        assert removed == set(range(1, len(changed) + 1))

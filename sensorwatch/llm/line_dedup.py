@@ -85,15 +85,15 @@ def finer_keys(line: Column, segments: int) -> tuple[Column, Column]:
     return keys(0), F.concat(keys(0), keys(1))
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id, row, place, line, key`` for the lines long enough to be compared."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, row, place, line, key`` for the lines that are not blank."""
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.where(F.length("line") >= min_chars).withColumn("key", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("key", F.xxhash64("line"))
 
 
 def _distinct_texts(docs: DataFrame, distinct: DataFrame, min_chars: int) -> DataFrame:
     """``key, line`` of each distinct line long enough for edits. Only lines with copies are shuffled."""
-    lines = _lines(docs, min_chars).where(F.length("line") >= min_chars).select("key", "line")
+    lines = _lines(docs).where(F.length("line") >= min_chars).select("key", "line")
     copied = distinct.where("n > 1").select("key")
     copies = join_dimension(lines, copied, "key", "inner").groupBy("key").agg(F.min("line").alias("line"))
     return join_dimension(lines, copied, "key", "left_anti").unionByName(copies)
@@ -167,7 +167,7 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = M
     ``near`` says that an even earlier line is within the edits allowed.
     """
     where = F.min(F.struct("doc_id", "place"))
-    distinct = saved(_lines(docs, min_chars).groupBy("key").agg(where.alias("first"), F.count(F.lit(1)).alias("n")), "distinct-lines")
+    distinct = saved(_lines(docs).groupBy("key").agg(where.alias("first"), F.count(F.lit(1)).alias("n")), "distinct-lines")
     near = near_lines(docs, distinct, edits, min_chars).withColumn("near", F.lit(True))
     marked = distinct.join(near, "key", "left").withColumn("near", F.coalesce("near", F.lit(False)))
     return marked.where("n > 1 or near").select("key", "first", "near")
@@ -179,7 +179,8 @@ def without_repeated_lines(docs: DataFrame, edits: int | None = None, min_chars:
 
     Earlier means a smaller ``doc_id`` (null first), then a place further up.
     Nearly means within ``edits`` edits, or those ``EDITS`` allows for the shorter
-    line; lines under ``min_chars`` characters always stay. A null text stays null, with no lines; rows that repeat both id
+    line; lines under ``min_chars`` characters must be equal, and blank ones
+    always stay. A null text stays null, with no lines; rows that repeat both id
     and text are treated alike. Input columns named like the two counts are replaced.
     """
     own = [name for name in docs.columns if name.lower() not in ("n_lines", "n_removed")]
@@ -187,7 +188,7 @@ def without_repeated_lines(docs: DataFrame, edits: int | None = None, min_chars:
     keyed = docs.select(*own, F.xxhash64("doc_id", text_key()).alias(row))
     narrow = keyed.select("doc_id", "text", F.col(row).alias("row"))
     repeated = saved(repeated_lines(narrow, edits, min_chars), "repeated-lines")
-    found = join_dimension(_lines(narrow, min_chars).select("row", "doc_id", "place", "key"), repeated, "key", "inner")
+    found = join_dimension(_lines(narrow).select("row", "doc_id", "place", "key"), repeated, "key", "inner")
     extra = found.where(F.col("near") | (F.struct("doc_id", "place") != F.col("first")))
     removed = free_name(docs, "removed")
     places = saved(extra.groupBy("row").agg(F.collect_set("place").alias("places")), "removed-lines")

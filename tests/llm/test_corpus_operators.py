@@ -189,10 +189,11 @@ def test_lines_equal_brute_force(spark, monkeypatch, edits, crowded):
     for number, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < line_dedup.MIN_CHARS or all(distance(line, other) > edits for other in seen):
+            allowed = edits if len(line) >= line_dedup.MIN_CHARS else 0
+            others = [other for other in seen if len(other) >= line_dedup.MIN_CHARS or other == line]
+            if not line or all(distance(line, other) > allowed for other in others):
                 kept.append(line)
-            if len(line) >= line_dedup.MIN_CHARS:
-                seen.append(line)
+            seen.append(line)
         assert found[number] == (None if text is None else "\n".join(kept))
 
 
@@ -207,3 +208,8 @@ def test_edits_grow_with_the_length_of_a_line(spark, monkeypatch):
         monkeypatch.setattr(line_dedup, "CROWDED", crowded)
         removed = {r.doc_id for r in line_dedup.without_repeated_lines(table).where("n_removed = 1").collect()}
         assert removed == set(range(1, len(changed) + 1))
+
+
+def test_short_lines_that_repeat_are_removed(spark):
+    table = spark.createDataFrame([(1, "Share this\n\nnew"), (2, "Share this\n\n \t\nold"), (3, "Share thin")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()} == {1: "Share this\n\nnew", 2: "\n \t\nold", 3: "Share thin"}

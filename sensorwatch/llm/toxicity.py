@@ -4,7 +4,8 @@ Small transducers read the words of a clause as symbols. One marks hostile
 words that follow a negation, one those that follow a verb of reporting, one
 those aimed at somebody. They are composed into a single machine, and what it
 puts out for a clause is weighed, so ``you are an idiot`` counts for more than
-``nobody called her an idiot``.
+``nobody called her an idiot``. Whom a threat is aimed at mostly follows it, as in
+``I will kill you``, so another transducer reads clauses with threats backwards first.
 
 Which words are hostile is learned from labelled documents, as whole words and
 as stems, beside a short list of threats.
@@ -54,16 +55,16 @@ def alphabet() -> list[str]:
     return ["word", "negation", "report", "target"] + [f"{kind}/{mark}" for kind in KINDS for mark in marks]
 
 
-def marker(trigger: str, mark: str, reach: int) -> Transducer:
-    """Puts ``mark`` on hostile words up to ``reach`` words after a trigger."""
+def marker(trigger: str, mark: str, reach: int, kinds: Iterable[str] = tuple(KINDS)) -> Transducer:
+    """Puts ``mark`` on hostile words of these kinds up to ``reach`` words after a trigger."""
     arcs = {}
     for state, symbol in product(range(reach + 1), alphabet()):
         if symbol == trigger:
             arcs[state, symbol] = reach, symbol
             continue
         marked = symbol
-        if state and "/" in symbol:
-            kind, marks = symbol.split("/")
+        kind, _, marks = symbol.partition("/")
+        if state and kind in kinds:
             marked = f"{kind}/{''.join(sorted({*marks, mark}))}"
         arcs[state, symbol] = max(state - 1, 0), marked
     return Transducer(arcs)
@@ -87,6 +88,16 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 
 GRAMMAR = reduce(compose, (marker("negation", "n", 4), marker("report", "r", 6), marker("target", "a", 5)))
+BACKWARDS = marker("target", "a", 5, ["threat"])
+
+
+def rewritten(machine: Transducer, symbols: Iterable[str]) -> list[str]:
+    """What a machine puts out for a clause."""
+    state, out = 0, []
+    for symbol in symbols:
+        state, put = machine.arcs[state, symbol]
+        out.append(put)
+    return out
 
 
 def weight(symbol: str) -> float:
@@ -108,6 +119,12 @@ _FUNCTION_WORDS = {
 _WEIGHTS = {symbol: weight(symbol) for symbol in alphabet()}
 
 
+def _symbol(word: str, hostile: bool) -> str:
+    if hostile:
+        return "threat/" if word in THREATS else "insult/"
+    return _FUNCTION_WORDS.get(word, "word")
+
+
 def scorer(lexicon: dict[str, float]) -> Callable[[str], float]:
     """A function that scores a text from 0 to 1.
 
@@ -133,13 +150,10 @@ def scorer(lexicon: dict[str, float]) -> Callable[[str], float]:
             tokens = WORDS.findall(clause)
             if hostile.keys().isdisjoint(tokens):
                 continue
-            state = 0
-            for token in tokens:
-                if token in hostile:
-                    symbol = "threat/" if token in THREATS else "insult/"
-                else:
-                    symbol = _FUNCTION_WORDS.get(token, "word")
-                state, out = GRAMMAR.arcs[state, symbol]
+            symbols = [_symbol(token, token in hostile) for token in tokens]
+            if "threat/" in symbols:
+                symbols = rewritten(BACKWARDS, reversed(symbols))[::-1]
+            for token, out in zip(tokens, rewritten(GRAMMAR, symbols)):
                 clean *= 1.0 - _WEIGHTS[out] * hostile.get(token, 0.0)
         return 1.0 - clean
 

@@ -52,6 +52,12 @@ def test_toxicity_grammar(spark):
     assert "idiot" in toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
 
 
+def test_threats_are_aimed_at_those_named_after_them():
+    score = toxicity.scorer({})
+    assert score("I will kill you") >= 0.3 and score("we shall hurt every one of them") >= 0.3
+    assert score("I kill time") < 0.3 and score("I will never kill you") < 0.3 and score("I kill time. You wait") < 0.3
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = {n: rng.integers(-3, 4, 6).astype(float).tolist() for n in range(300)}

@@ -110,6 +110,16 @@ def _found(texts: pa.Array, terms: pa.Array) -> pa.Array:
     return pa.array(rows, to_arrow_type(_SPANS))
 
 
+def words_beside(text: str, start: int, end: int) -> set[str]:
+    """The words within reach of a value, without those that the reach cuts."""
+    first, last = max(0, start - REACH), min(len(text), end + REACH)
+    while 0 < first < start and text[first - 1].isalpha() and text[first].isalpha():
+        first += 1
+    while end < last < len(text) and text[last - 1].isalpha() and text[last].isalpha():
+        last -= 1
+    return {*_PYTHON_TERM.findall(text[first:start].lower()), *_PYTHON_TERM.findall(text[end:last].lower())}
+
+
 @F.arrow_udf(_MENTIONS)
 def _contexts(texts: pa.Array) -> pa.Array:
     """The words around each personal value, and a key of the passage it stands in."""
@@ -118,10 +128,10 @@ def _contexts(texts: pa.Array) -> pa.Array:
         text = text.as_py() or ""
         mentions = []
         for kind, start, end in personal_data(text):
-            before = _PYTHON_TERM.findall(text[max(0, start - REACH) : start].lower())[1:]
-            after = _PYTHON_TERM.findall(text[end : end + REACH].lower())[:-1]
+            before = _PYTHON_TERM.findall(text[max(0, start - REACH) : start].lower())
+            after = _PYTHON_TERM.findall(text[end : end + REACH].lower())
             value = int.from_bytes(hashlib.blake2b(text[start:end].encode(), digest_size=8).digest(), "big", signed=True)
-            mentions.append({"value": value, "terms": sorted({*before, *after}), "context": " ".join(before[-2:] + after[:2])})
+            mentions.append({"value": value, "terms": sorted(words_beside(text, start, end)), "context": " ".join(before[-2:] + after[:2])})
         rows.append(mentions)
     return pa.array(rows, to_arrow_type(_MENTIONS))
 

@@ -81,6 +81,13 @@ def test_personal_data_and_revealing_words(spark):
     assert "<NAME> <EMAIL>" in texts[3] and texts[10] == rows[8][1] and texts[5000] is None and texts[5001] == ""
 
 
+def test_only_words_cut_by_the_reach_are_left_out():
+    # Names and addresses are made up for the test.
+    assert privacy.words_beside("Kowalska: k@x.org", 10, 17) == {"kowalska"}
+    text = "a" * 30 + " " + "b" * 40 + " k@x.org " + "c" * 70
+    assert privacy.words_beside(text, 72, 79) == {"b" * 40}
+
+
 def test_near_duplicate_groups(spark, docs):
     groups = {r.doc_id: r.component for r in simhash.near_duplicates(docs).collect()}
     assert groups[8] == 1 and groups[9] == groups[10] == groups[11] == 9 and groups[0] == 0

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from sensorwatch.llm.simhash import near_duplicates
 from sensorwatch.llm.tables import documents, free_name, saved, text_key
 from sensorwatch.operators.joins import join_dimension
 
@@ -92,7 +93,6 @@ _MENTIONS = T.ArrayType(
         [
             T.StructField("value", T.LongType()),
             T.StructField("terms", T.ArrayType(T.StringType())),
-            T.StructField("context", T.StringType()),
         ]
     )
 )
@@ -122,37 +122,31 @@ def words_beside(text: str, start: int, end: int) -> set[str]:
 
 @F.arrow_udf(_MENTIONS)
 def _contexts(texts: pa.Array) -> pa.Array:
-    """The words around each personal value, and a key of the passage it stands in."""
+    """The words around each personal value."""
     rows = []
     for text in texts:
         text = text.as_py() or ""
         mentions = []
         for kind, start, end in personal_data(text):
-            before = _PYTHON_TERM.findall(text[max(0, start - REACH) : start].lower())
-            after = _PYTHON_TERM.findall(text[end : end + REACH].lower())
             value = int.from_bytes(hashlib.blake2b(text[start:end].encode(), digest_size=8).digest(), "big", signed=True)
-            mentions.append({"value": value, "terms": sorted(words_beside(text, start, end)), "context": " ".join(before[-2:] + after[:2])})
+            mentions.append({"value": value, "terms": sorted(words_beside(text, start, end))})
         rows.append(mentions)
     return pa.array(rows, to_arrow_type(_MENTIONS))
 
 
-def revealing_terms(docs: DataFrame, min_contexts: int = 5, min_share: float = 0.5, min_bits: float = 8.0) -> DataFrame:
+def revealing_terms(docs: DataFrame, min_documents: int = 5, min_share: float = 0.5, min_bits: float = 8.0) -> DataFrame:
     """``row, terms``: per document (by row key) the words in it that reveal a value.
 
-    A word is revealing if it stands beside one value in ``min_contexts``
-    different passages, in ``min_share`` of all documents that hold the word,
-    and makes the value ``min_bits`` bits likelier than it is at large. Copies
-    of a passage count as one.
+    A word is revealing if it stands beside one value in ``min_documents``
+    different documents, in ``min_share`` of all documents that hold the word,
+    and makes the value ``min_bits`` bits likelier than it is at large. Near
+    duplicates count as one document; a signature under different texts doesn't.
     """
     mentions = saved(
         docs.select("row", F.explode(_contexts("text")).alias("m")).select("row", "m.*"), "personal-mentions"
     )
-    beside = mentions.select("row", "value", "context", F.explode("terms").alias("term"))
-    pairs = (
-        beside.groupBy("term", "value", "context").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("term", "value").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("together"))
-        .where(F.col("contexts") >= min_contexts)
-    )
+    beside = mentions.select("row", "value", F.explode("terms").alias("term"))
+    pairs = beside.groupBy("term", "value").agg(F.count_distinct("row").alias("together")).where(F.col("together") >= min_documents)
     # Only words that pass so far are looked for in the corpus.
     candidates = saved(pairs, "revealing-candidates")
     words = docs.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
@@ -165,6 +159,13 @@ def revealing_terms(docs: DataFrame, min_contexts: int = 5, min_share: float = 0
         .join(value_rows, "value")
         .where((share >= min_share) & (F.log2(share * total / F.col("value_rows")) >= min_bits))
     )
+    revealing = saved(revealing.select("term", "value"), "revealing-words")
+    if not revealing.isEmpty():
+        standing = saved(join_dimension(beside, revealing, ["term", "value"], "inner").distinct(), "revealing-mentions")
+        holders = join_dimension(docs, standing.select("row").distinct(), "row", "inner")
+        groups = near_duplicates(holders.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component").distinct()
+        different = standing.join(groups, "row").groupBy("term", "value").agg(F.count_distinct("component").alias("documents"))
+        revealing = different.where(F.col("documents") >= min_documents)
     found = holding.join(revealing.select("term").distinct(), "term", "left_semi")
     return found.groupBy("row").agg(F.collect_set("term").alias("terms"))
 

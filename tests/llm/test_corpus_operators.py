@@ -81,6 +81,15 @@ def test_personal_data_and_revealing_words(spark):
     assert "<NAME> <EMAIL>" in texts[3] and texts[10] == rows[8][1] and texts[5000] is None and texts[5001] == ""
 
 
+def test_a_signature_reveals_its_address_but_copies_of_one_text_do_not(spark):
+    # Names and addresses are made up for the test.
+    rows = [(n, f"{prose(n, 40)} Regards, Marta Kowalska m.k@x.org") for n in range(8)]
+    rows += [(n, f"{prose(99, 40)} Regards, Jorge Quintana j.q@x.org") for n in range(10, 18)]
+    rows += [(n, prose(n, 30)) for n in range(20, 4000)]
+    texts = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[3].endswith("<NAME> <NAME> <EMAIL>") and texts[12].endswith("Jorge Quintana <EMAIL>")
+
+
 def test_only_words_cut_by_the_reach_are_left_out():
     # Names and addresses are made up for the test.
     assert privacy.words_beside("Kowalska: k@x.org", 10, 17) == {"kowalska"}

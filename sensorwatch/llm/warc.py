@@ -63,22 +63,30 @@ def record_hashes(spark: SparkSession, path: str) -> DataFrame:
     return hashed.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begin"), "digest")
 
 
+def grown(tree: list[DataFrame], height: int) -> list[DataFrame]:
+    """The same tree with levels of wider ranges on top, until it has ``height`` levels."""
+    levels = [*tree]
+    while len(levels) < height:
+        bits = RANGE_BITS + FAN_BITS * (len(levels) - 1)
+        begin = F.shiftleft(F.shiftright("begin", bits), bits).alias("begin")
+        children = F.array_sort(F.collect_list(F.concat_ws(":", F.lpad("begin", 20, "0"), "digest")))
+        level = levels[-1].withColumn("range", begin).groupBy("file", "range").agg(F.sha2(F.array_join(children, ","), 256).alias("digest"))
+        levels.append(saved(level.withColumnRenamed("range", "begin"), "range-hashes"))
+    return levels
+
+
 def hash_tree(records: DataFrame) -> list[DataFrame]:
     """The levels of a tree over ``file, begin, digest``, records first.
 
     A node above the records has the offset its range begins at, and the hash
     of its children's offsets and hashes in order. The last level has one node per file.
     """
-    levels = [saved(records, "record-hashes")]
-    longest = levels[0].agg(F.max("begin")).first()[0] or 0
-    bits = RANGE_BITS
-    while len(levels) == 1 or longest >> (bits - FAN_BITS):
-        begin = F.shiftleft(F.shiftright("begin", bits), bits).alias("begin")
-        children = F.array_sort(F.collect_list(F.concat_ws(":", F.lpad("begin", 20, "0"), "digest")))
-        level = levels[-1].withColumn("range", begin).groupBy("file", "range").agg(F.sha2(F.array_join(children, ","), 256).alias("digest"))
-        levels.append(saved(level.withColumnRenamed("range", "begin"), "range-hashes"))
-        bits += FAN_BITS
-    return levels
+    records = saved(records, "record-hashes")
+    longest = records.agg(F.max("begin")).first()[0] or 0
+    height = 2
+    while longest >> (RANGE_BITS + FAN_BITS * (height - 2)):
+        height += 1
+    return grown([records], height)
 
 
 def damaged_records(original: list[DataFrame], replica: list[DataFrame]) -> DataFrame:
@@ -86,11 +94,13 @@ def damaged_records(original: list[DataFrame], replica: list[DataFrame]) -> Data
 
     ``expected`` is null for a record that only the replica has at that offset,
     and ``found`` for one that it lacks. Equal trees, and two empty ones, give no rows.
+    The lower tree is grown to the height of the other, so that both tops have all files.
     """
     top = max(len(original), len(replica))
+    original, replica = grown(original, top), grown(replica, top)
     suspects = None
     for depth in range(top - 1, -1, -1):
-        a, b = (tree[depth] if depth < len(tree) else tree[-1].limit(0) for tree in (original, replica))
+        a, b = original[depth], replica[depth]
         if suspects is not None:
             bits = RANGE_BITS + FAN_BITS * depth
             parent = F.shiftleft(F.shiftright("begin", bits), bits)

@@ -167,6 +167,14 @@ def test_archive_audit_finds_damage(spark, tmp_path):
     assert len(warc.audit(spark, paths[0], paths[2]).collect()) == 1
 
 
+def test_audit_reports_a_lost_file_beside_one_that_grew(spark):
+    schema = "file int, begin long, digest string"
+    original = spark.createDataFrame([(0, 0, "a"), (1, 0, "b")], schema)
+    replica = spark.createDataFrame([(0, 0, "a"), (0, 70_000, "c")], schema)
+    found = warc.damaged_records(warc.hash_tree(original), warc.hash_tree(replica)).collect()
+    assert {tuple(row) for row in found} == {(1, 0, "b", None), (0, 70_000, None, "c")}
+
+
 def test_packed_ids_round_trip(spark, tmp_path):
     rng = np.random.default_rng(1)
     for bits in (1, 8, 16, 40, 63):

@@ -16,7 +16,7 @@ import re
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -147,18 +147,21 @@ def revealing_terms(docs: DataFrame, min_documents: int = 5, min_share: float =
     )
     beside = mentions.select("row", "value", F.explode("terms").alias("term"))
     pairs = beside.groupBy("term", "value").agg(F.count_distinct("row").alias("together")).where(F.col("together") >= min_documents)
-    # Only words that pass so far are looked for in the corpus.
-    candidates = saved(pairs, "revealing-candidates")
-    words = docs.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    holding = saved(words.join(candidates.select("term").distinct(), "term", "left_semi"), "revealing-occurrences")
     value_rows = mentions.groupBy("value").agg(F.count_distinct("row").alias("value_rows"))
     total = docs.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    share = F.least(F.col("together") / F.col("term_rows"), F.lit(1.0))
-    revealing = (
-        candidates.join(holding.groupBy("term").agg(F.count(F.lit(1)).alias("term_rows")), "term")
-        .join(value_rows, "value")
-        .where((share >= min_share) & (F.log2(share * total / F.col("value_rows")) >= min_bits))
-    )
+
+    def passes(share: Column) -> Column:
+        return (share >= min_share) & (F.log2(share * total / F.col("value_rows")) >= min_bits)
+
+    # A word is in at least the documents in which it stands beside any value. Only
+    # words that can still pass with so few are looked for in the corpus.
+    beside_rows = beside.groupBy("term").agg(F.count_distinct("row").alias("beside_rows"))
+    possible = pairs.join(beside_rows, "term").join(value_rows, "value").where(passes(F.col("together") / F.col("beside_rows")))
+    candidates = saved(possible.drop("beside_rows"), "revealing-candidates")
+    words = docs.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
+    holding = saved(words.join(candidates.select("term").distinct(), "term", "left_semi"), "revealing-occurrences")
+    term_rows = holding.groupBy("term").agg(F.count(F.lit(1)).alias("term_rows"))
+    revealing = candidates.join(term_rows, "term").where(passes(F.least(F.col("together") / F.col("term_rows"), F.lit(1.0))))
     revealing = saved(revealing.select("term", "value"), "revealing-words")
     if not revealing.isEmpty():
         standing = saved(join_dimension(beside, revealing, ["term", "value"], "inner").distinct(), "revealing-mentions")

@@ -7,8 +7,8 @@ order of finish time, all sources reach their targets together, so the mix is
 the front of that one queue, cut at the total budget.
 
 Shuffled orders are cut into ranges of the hash they follow, and finish times
-into bins. Sums over whole ranges and bins place the cut, and only the rows of
-one range or bin are ever put in order together.
+into bins. Sums over whole ranges and bins place the cut. Only the documents taken
+are sorted by finish time, so that the sources alternate all through the mix.
 """
 
 from __future__ import annotations
@@ -27,6 +27,12 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _queue_place() -> tuple[Column, Column]:
+    """A document's queue, and its place in the shuffled order."""
+    queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("queue")
+    return queue, F.xxhash64("doc_id", F.lit("mix")).alias("place")
+
+
 def repeating_weights(weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> Column:
     """Weights dealt in turn to sources in code point order, null last. Source names are few."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -94,8 +100,12 @@ def mix(docs: DataFrame, weight: Column | None = None, budget_share: float = 1.5
     empty texts have size 0 and are never taken. Input columns with the names
     of the four new ones are replaced. Texts are never shuffled.
     """
-    queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("queue")
-    place = F.xxhash64("doc_id", F.lit("mix")).alias("place")
+    return _mix(docs, weight, budget_share)[0]
+
+
+def _mix(docs: DataFrame, weight: Column | None, budget_share: float) -> tuple[DataFrame, DataFrame]:
+    """What :func:`mix` returns, and the queued documents with the words ``sent`` up to their end."""
+    queue, place = _queue_place()
     rows = saved(docs.select("doc_id", "source", queue, word_count().alias("size"), place), "document-sizes")
     targets = source_targets(rows, weight if weight is not None else repeating_weights(), budget_share)
     targets = saved(targets.select(queue, "source_size", "target"), "source-targets")
@@ -121,17 +131,23 @@ def mix(docs: DataFrame, weight: Column | None = None, budget_share: float = 1.5
     joined = found.withColumn("_queue", F.col("_mix.queue"))
     joined = join_dimension(joined, saved(fronts, "queue-fronts"), "_queue", "left")
     times = sum((F.when(at <= F.col(f"_front.last_{n}"), 1).otherwise(0) for n in range(REPEATS)), F.lit(0))
-    return joined.select(
+    taken = joined.select(
         *own, "size", F.col("_front.source_size").alias("source_size"), F.col("_front.target").alias("target"),
         F.when(F.col("size") > 0, F.col("size") * times).otherwise(0).cast("long").alias("taken"),
     )
+    return taken, queued
 
 
 def mixed(docs: DataFrame, weight: Column | None = None, budget_share: float = 1.5) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with its own columns."""
-    taken = mix(docs.select(F.struct(*docs.columns).alias("own"), "doc_id", "source", "text"), weight, budget_share)
-    times = F.when(F.col("taken") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
-    return taken.select("own", F.explode(F.array_repeat(F.lit(0), times))).select("own.*")
+    """The mix itself, in order of finish time: each document as often as it is taken, with its own columns."""
+    taken, queued = _mix(docs.select(F.struct(*docs.columns).alias("own"), "doc_id", "source", "text"), weight, budget_share)
+    times = (F.col("taken") / F.col("size")).cast("int").alias("times")
+    taken = taken.where("taken > 0").select("own", "size", "source_size", "target", times, *_queue_place())
+    sent = saved(queued.groupBy("queue", "place", "size").agg(F.max("sent").alias("sent")), "sent-words")
+    placed = join_dimension(taken, sent, ["queue", "place", "size"], "inner")
+    copies = placed.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("times"))).alias("copy", "_"))
+    finish = (F.col("sent") + F.col("copy") * F.col("source_size")) / F.col("target")
+    return copies.orderBy(finish, "queue", "place", "size").select("own.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,6 +156,16 @@ def test_mix_reaches_targets(spark, docs):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_sources_alternate_all_through_the_mix(spark):
+    rows = [(n, prose(n, 5 + n % 40), None, "abc"[n // 400], None, None) for n in range(1200)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    sources = [row.source for row in mixing.mixed(table).collect()]
+    taken = mixing.mix(table).agg(F.sum(F.expr("if(size > 0, taken / size, 0)"))).first()[0]
+    assert len(sources) == taken
+    half = sources[: len(sources) // 2]
+    assert all(abs(2 * half.count(s) - sources.count(s)) < 0.2 * sources.count(s) for s in "abc")
+
+
 def test_archive_audit_finds_damage(spark, tmp_path):
     pages = [(n, f"http://site/{n}", prose(n, 400)) for n in range(60)] + [(60, None, None)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")

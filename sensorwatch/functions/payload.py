@@ -6,6 +6,8 @@ stay inside whole-stage code generation and run where the data is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,7 @@ from pyspark.sql import types as T
 from sensorwatch.config import Sensor
 
 _CORRUPT = "_corrupt_record"
+_MARK = "_mark"
 
 # Spark's variant type names for JSON numbers; a key given as any of these is
 # accepted, like a string.
@@ -43,25 +46,36 @@ def parse_payload(sensor: Sensor, value: Column | str = "value") -> Column:
     kept; text that is not one JSON object gives null fields. No row is
     dropped.
     """
-    parsed = _parse_whole(payload_text(value), sensor)
-    return F.when(parsed["end"] == 1, parsed["body"])
+    return _parse_whole(payload_text(value), sensor)["body"]
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _parse_whole(text: Column, sensor: Sensor) -> Column:
-    """``body, end`` and the corrupt-record column of a body set in a frame.
+    """``body``: the fields of a body that is one complete JSON object, else null;
+    ``corrupt``: whether the parser complained.
 
-    The JSON parser stops after one object, whatever follows. With the body
-    framed by another object, ``end`` is 1 only if nothing else follows it.
+    The JSON parser stops after one value, whatever follows. So the body is set
+    between two marks in an array, and counts only if it comes out as the one element
+    between them. The marks hold a hash of the body, which a body can't contain, so
+    none can close the array early and open another.
     """
-    schema = T.StructType(
-        [
-            T.StructField("body", payload_schema(sensor)),
-            T.StructField("end", T.IntegerType()),
-            T.StructField(_CORRUPT, T.StringType()),
-        ]
-    )
+    fields = T.StructType([*payload_schema(sensor), T.StructField(_MARK, T.StringType())])
+    schema = T.StructType([T.StructField("framed", T.ArrayType(fields)), T.StructField(_CORRUPT, T.StringType())])
     options = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit('{"body":'), text, F.lit(',"end":1}')), schema, options)
+    digest = F.xxhash64(text).cast("string")
+    mark = F.concat(F.lit(f'{{"{_MARK}":"'), digest, F.lit('"}'))
+    parsed = F.from_json(F.concat(F.lit('{"framed":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}")), schema, options)
+
+    def checked(parsed: Column) -> Column:
+        framed = parsed["framed"]
+        whole = (F.size(framed) == 3) & (F.get(framed, F.lit(0))[_MARK] == digest) & (F.get(framed, F.lit(2))[_MARK] == digest)
+        return F.struct(F.when(whole, F.get(framed, F.lit(1))).alias("body"), parsed[_CORRUPT].isNotNull().alias("corrupt"))
+
+    return _bound(parsed, checked)
 
 
 def malformed_reason(sensor: Sensor, value: Column | str = "value") -> Column:
@@ -78,22 +92,18 @@ def malformed_reason(sensor: Sensor, value: Column | str = "value") -> Column:
     extra checks run only on the few rows that the first parse flags.
     """
     text = payload_text(value)
-    parsed = _parse_whole(text, sensor)
-    key = parsed["body"].getField(sensor.key_field)
-    corrupt = parsed.getField(_CORRUPT).isNotNull()
-    whole = F.coalesce(parsed["end"] == 1, F.lit(False)) & parsed["body"].isNotNull()
-    # A key that is an object, array or boolean parses to its JSON text; only
-    # those texts need a look at the JSON type.
-    suspicious_key = key.isin("true", "false") | key.startswith("{") | key.startswith("[")
-    key_type = F.schema_of_variant(
-        F.try_variant_get(F.try_parse_json(text), f"$.{sensor.key_field}", "variant")
-    )
-    key_ok = (key_type == "STRING") | F.greatest(
-        *[key_type.startswith(t) for t in _NUMBER_TYPES]
-    )
-    return (
-        F.when(text.isNull() | (F.length(text) == 0), F.lit(None).cast("string"))
-        .when(~whole | (corrupt & F.json_object_keys(text).isNull()), F.lit("unparsable"))
-        .when(corrupt, F.lit("bad_type"))
-        .when(suspicious_key & ~F.coalesce(key_ok, F.lit(True)), F.lit("bad_type"))
-    )
+
+    def reason(parsed: Column) -> Column:
+        key = parsed["body"].getField(sensor.key_field)
+        # A key that is an object, array or boolean parses to its JSON text; only
+        # those texts need a look at the JSON type.
+        suspicious_key = key.isin("true", "false") | key.startswith("{") | key.startswith("[")
+        key_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{sensor.key_field}", "variant"))
+        key_ok = (key_type == "STRING") | F.greatest(*[key_type.startswith(t) for t in _NUMBER_TYPES])
+        return (
+            F.when(parsed["body"].isNull(), F.lit("unparsable"))
+            .when(parsed["corrupt"], F.lit("bad_type"))
+            .when(suspicious_key & ~F.coalesce(key_ok, F.lit(True)), F.lit("bad_type"))
+        )
+
+    return F.when(F.length(text) > 0, _bound(_parse_whole(text, sensor), reason))

@@ -36,6 +36,11 @@ CASES = [
     ('{"gudang_id":"G1","suhu":85} xyz', None, None, "unparsable"),
     ('{"gudang_id":"G1","suhu":85}{"gudang_id":"G2"}', None, None, "unparsable"),
     ('{"gudang_id":"G1","suhu":85}}', None, None, "unparsable"),
+    ('{"gudang_id":"G1","suhu":85},"x":1', None, None, "unparsable"),
+    ('null,"body":{"gudang_id":"G1","suhu":85}', None, None, "unparsable"),
+    ('{"gudang_id":"G1","suhu":85},{"gudang_id":"G2","suhu":86}', None, None, "unparsable"),
+    ('{"gudang_id":"G1","suhu":85}],"framed":[{"_mark":"1"},{"gudang_id":"G2","suhu":85}', None, None, "unparsable"),
+    ('{"gudang_id":"G1","suhu":85,"_mark":[1]}', "G1", 85, None),
     ("{'gudang_id':'G1','suhu':85}", None, None, "unparsable"),
     ("oops", None, None, "unparsable"),
     ("null", None, None, "unparsable"),

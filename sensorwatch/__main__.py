@@ -12,7 +12,22 @@ from __future__ import annotations
 
 import argparse
 
-from sensorwatch.plans import conditions, health, monitor, offsets, publish, quality, registry, storage, summaries
+from sensorwatch.plans import (
+    conditions,
+    exposure,
+    health,
+    ingest,
+    live_reads,
+    monitor,
+    notifications,
+    offsets,
+    publish,
+    quality,
+    registry,
+    storage,
+    summaries,
+    usual,
+)
 from sensorwatch.session import build_session
 from sensorwatch.streaming import backfill
 from sensorwatch.streaming import monitors as streams
@@ -24,7 +39,7 @@ JOBS = {
     "classify_status": monitor.pair_statuses,
     "combined_monitor": monitor.combined_monitor,
     "combined_monitor_stream": streams.combined_monitor_stream,
-    "combined_monitor_processing_time": monitor.combined_monitor_processing_time,
+    "combined_monitor_processing_time": live_reads.combined_monitor_processing_time,
     "alert_report": monitor.alert_report,
     "pairs_with_missing_measurement": monitor.pairs_with_missing_measurement,
     "unpaired_readings": monitor.unpaired,
@@ -46,7 +61,7 @@ JOBS = {
     "replay_dedup": quality.replay_dedup,
     "quarantine_bad_messages": quality.quarantine_bad_messages,
     "late_readings": quality.late_readings,
-    "watermark_drops": quality.watermark_drops,
+    "watermark_drops": live_reads.watermark_drops,
     "latest_conditions": conditions.latest_conditions,
     "publish_readings": publish.published_readings,
     "sensor_silences": health.sensor_silences,
@@ -60,10 +75,17 @@ JOBS = {
     "pair_readings_stream": streams.reading_pairs_stream,
     "latest_conditions_backfill": backfill.latest_conditions_backfill,
     "combined_monitor_backfill": backfill.combined_monitor_backfill,
+    "unsafe_hours": exposure.unsafe_hours,
+    "alert_notifications": notifications.alert_notifications,
+    "suspect_readings": usual.suspect_readings,
+    "repair_warehouse_ids": registry.repair_warehouse_ids,
+    "temperature_forecast": usual.temperature_forecast,
+    "monitor_accuracy": live_reads.monitor_accuracy,
 }
 
 # Jobs that write their own tables into the folder --out.
 WRITERS = {
+    "load_topics": ingest.load_topics,
     "store_readings": storage.store_readings,
     "store_published_readings": storage.store_published_readings,
     "restart_monitor": storage.restart_monitor,

@@ -78,6 +78,29 @@ def _parse_whole(text: Column, sensor: Sensor) -> Column:
     return _bound(parsed, checked)
 
 
+def checked_payload(sensor: Sensor, value: Column | str = "value") -> Column:
+    """``reason, key, value``: what :func:`malformed_reason` and :func:`parse_payload` find, in one parse."""
+    text = payload_text(value)
+
+    def checked(parsed: Column) -> Column:
+        body = parsed["body"]
+        key = body.getField(sensor.key_field)
+        # A key that is an object, array or boolean parses to its JSON text; only
+        # those texts need a look at the JSON type.
+        suspicious_key = key.isin("true", "false") | key.startswith("{") | key.startswith("[")
+        key_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{sensor.key_field}", "variant"))
+        key_ok = (key_type == "STRING") | F.greatest(*[key_type.startswith(t) for t in _NUMBER_TYPES])
+        reason = (
+            F.when(~F.coalesce(F.length(text) > 0, F.lit(False)), F.lit(None).cast("string"))
+            .when(body.isNull(), F.lit("unparsable"))
+            .when(parsed["corrupt"], F.lit("bad_type"))
+            .when(suspicious_key & ~F.coalesce(key_ok, F.lit(True)), F.lit("bad_type"))
+        )
+        return F.struct(reason.alias("reason"), key.alias("key"), body.getField(sensor.value_field).alias("value"))
+
+    return _bound(_parse_whole(text, sensor), checked)
+
+
 def malformed_reason(sensor: Sensor, value: Column | str = "value") -> Column:
     """Why a message body is malformed, or null when it is fine.
 
@@ -91,19 +114,4 @@ def malformed_reason(sensor: Sensor, value: Column | str = "value") -> Column:
     sentinel values are not malformed. The common case costs one parse; the
     extra checks run only on the few rows that the first parse flags.
     """
-    text = payload_text(value)
-
-    def reason(parsed: Column) -> Column:
-        key = parsed["body"].getField(sensor.key_field)
-        # A key that is an object, array or boolean parses to its JSON text; only
-        # those texts need a look at the JSON type.
-        suspicious_key = key.isin("true", "false") | key.startswith("{") | key.startswith("[")
-        key_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{sensor.key_field}", "variant"))
-        key_ok = (key_type == "STRING") | F.greatest(*[key_type.startswith(t) for t in _NUMBER_TYPES])
-        return (
-            F.when(parsed["body"].isNull(), F.lit("unparsable"))
-            .when(parsed["corrupt"], F.lit("bad_type"))
-            .when(suspicious_key & ~F.coalesce(key_ok, F.lit(True)), F.lit("bad_type"))
-        )
-
-    return F.when(F.length(text) > 0, _bound(_parse_whole(text, sensor), reason))
+    return checked_payload(sensor, value)["reason"]

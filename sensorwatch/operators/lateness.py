@@ -1,8 +1,8 @@
 """Running maxima in order, and arrival-order lateness built on them.
 
 :func:`prefix_max` gives each row the largest value among the rows before
-it in its group, without holding a whole group in one task; lateness,
-arrival times, sensor silences and alert streaks are built on it.
+it in its group, without holding a whole group in one task; lateness, sensor
+silences and alert streaks are built on it.
 
 A partition delivers messages in offset order. A message is late when its
 timestamp is more than a delay below the largest timestamp its partition
@@ -152,15 +152,3 @@ def late_messages(
     return marked.where(lag_micros > F.lit(delay_micros)).select(
         *PARTITION_KEY, "offset", "timestamp", (lag_micros / F.lit(1_000_000.0)).alias("lag_seconds")
     )
-
-
-def arrival_times(messages: DataFrame, block: int = DEFAULT_BLOCK, column: str = "arrival_ts") -> DataFrame:
-    """Add ``column``: when a replayed message reached the consumer, taken as
-    the largest timestamp its partition had delivered up to and including it.
-    A message sent on time arrives at its own timestamp; a late one arrives
-    with the messages around it. Copies share their message's arrival time."""
-    distinct = distinct_messages(messages.select(*PARTITION_KEY, "offset", "timestamp"))
-    arrival = earlier_max_timestamp(distinct, block).select(
-        *PARTITION_KEY, "offset", F.greatest("timestamp", "earlier_max").alias(column)
-    )
-    return messages.join(arrival, [*PARTITION_KEY, "offset"], "inner")

@@ -47,7 +47,7 @@ def micros(delta: timedelta) -> int:
     return value
 
 
-def _floor_div(expr: str, width: int) -> str:
+def floor_div(expr: str, width: int) -> str:
     # Exact floor division of a BIGINT, correct for negative values too.
     return f"(({expr}) - pmod({expr}, {width})) div {width}"
 
@@ -67,9 +67,9 @@ def _prepare(
         spread = spread.withColumn(_BUCKET_L, F.unix_micros(spread_ts))
         return single, spread
     width = 2 * d
-    single = single.withColumn(_BUCKET_R, F.expr(_floor_div(f"unix_micros({single_ts})", width)))
-    lo = _floor_div(f"{_MICROS_L} - {d}", width)
-    hi = _floor_div(f"{_MICROS_L} + {d}", width)
+    single = single.withColumn(_BUCKET_R, F.expr(floor_div(f"unix_micros({single_ts})", width)))
+    lo = floor_div(f"{_MICROS_L} - {d}", width)
+    hi = floor_div(f"{_MICROS_L} + {d}", width)
     spread = (
         spread.withColumn(_MICROS_L, F.unix_micros(spread_ts))
         .withColumn(_BUCKET_L, F.explode(F.expr(f"sequence({lo}, {hi})")))

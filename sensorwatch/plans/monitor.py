@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sensorwatch.config import DEFAULT, HUMIDITY, TEMPERATURE, MonitorConfig, Sensor
 from sensorwatch.functions.alerts import utc_day
 from sensorwatch.operators.alerts import classify, high_readings, report_lines, to_alerts
-from sensorwatch.operators.lateness import arrival_times
 from sensorwatch.operators.pairing import pair_readings, unpaired_readings
 from sensorwatch.sources.messages import (
     HUMIDITY_MESSAGES,
@@ -113,30 +112,6 @@ def combined_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined_alerts(spark, data_dir)
 
 
-def combined_monitor_processing_time(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT
-) -> DataFrame:
-    """The processing-time monitor, replayed: readings are stamped with the
-    time they reached the consumer instead of their own timestamp, then
-    paired within the tolerance and reported when unsafe.
-
-    A live monitor stamps readings with the clock
-    (:func:`sensorwatch.streaming.monitors.start_combined_monitor` with
-    ``time=None``). Stored messages carry no arrival clock, so a replay takes
-    the arrival time of a message as the largest timestamp its partition had
-    delivered by then: a late message is stamped with the time it turned up,
-    which is what processing-time stamping does to it.
-    """
-    sides = []
-    for sensor in (config.temperature, config.humidity):
-        msgs = arrival_times(read_messages(spark, data_dir, MESSAGE_TABLES[sensor.column]))
-        sides.append(decode_readings(msgs, sensor, time="arrival_ts"))
-    pairs = pair_readings(
-        sides[0], sides[1], config.tolerance, config.temperature, config.humidity, salts=config.salts
-    )
-    return to_alerts(pairs, config)
-
-
 def write_report(alerts: DataFrame, path: str, mode: str = "append") -> None:
     """Write alerts as a UTF-8 text report, one block per alert followed by an
     empty line. Executors write their own files; an empty input adds no file
@@ -281,30 +256,5 @@ SELECT '[Peringatan Kelembaban Tinggi]' AS alert_type, warehouse_id, 'Kelembaban
 FROM ({DECODED_HUMIDITY_SQL}) WHERE humidity > 70"""
 
 
-def _arrival_decoded_sql(table: str, sensor: Sensor) -> str:
-    # Readings stamped with the largest timestamp their partition had
-    # delivered up to and including them (copies share it).
-    return f"""
-    SELECT d.warehouse_id, d.{sensor.column}, a.arrival_ts AS ts
-    FROM ({decoded_readings_sql(table, sensor)}) d
-    JOIN (
-      SELECT topic, "partition", "offset",
-             max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
-                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS arrival_ts
-      FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM {table})
-    ) a USING (topic, "partition", "offset")"""
-
-
-COMBINED_MONITOR_PROCESSING_TIME_SQL = f"""
-WITH temperature AS ({_arrival_decoded_sql(TEMPERATURE_MESSAGES, TEMPERATURE)}),
-humidity AS ({_arrival_decoded_sql(HUMIDITY_MESSAGES, HUMIDITY)}),
-pairs AS (
-  SELECT t.warehouse_id, t.temperature, t.ts AS temperature_ts, h.humidity, h.ts AS humidity_ts
-  FROM temperature t JOIN humidity h
-    ON t.warehouse_id = h.warehouse_id
-   AND h.ts BETWEEN t.ts - INTERVAL 10 SECOND AND t.ts + INTERVAL 10 SECOND
-),{STATUS_ALERT_CTES_SQL}
-SELECT warehouse_id, temperature, humidity, status, header, message FROM alerts"""
-
 HIGH_TEMPERATURE_SQL = f"SELECT warehouse_id, temperature, ts FROM ({DECODED_TEMPERATURE_SQL}) WHERE temperature > 80"
 HIGH_HUMIDITY_SQL = f"SELECT warehouse_id, humidity, ts FROM ({DECODED_HUMIDITY_SQL}) WHERE humidity > 70"

@@ -8,7 +8,9 @@ register only ever see as many rows as there are distinct ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.config import DEFAULT, HUMIDITY, TEMPERATURE, MonitorConfig
@@ -38,6 +40,28 @@ def _ids_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plain_id(warehouse_id: Column) -> Column:
+    """An id without white space and invisible format characters, with every dash
+    as ``-`` and A to Z in lower case. Misspelt ids are told by it."""
+    visible = F.regexp_replace(warehouse_id, r"[\p{IsWhite_Space}\p{Cf}]", "")
+    return F.translate(F.regexp_replace(visible, r"\p{Pd}", "-"), ascii_uppercase, ascii_lowercase)
+
+
+def repair_warehouse_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids in the messages that aren't registered, with the registered id that each
+    stands for and its readings: ``warehouse_id, registered_id, readings``.
+
+    ``registered_id`` is null if no registered id is alike, or more than one: a
+    reading is better left out than assigned to the wrong warehouse.
+    """
+    registered = read_table(spark, data_dir, WAREHOUSES).select("warehouse_id").where("warehouse_id IS NOT NULL").distinct()
+    seen = _ids_by_topic(spark, data_dir).groupBy("warehouse_id").agg(F.sum("messages").alias("readings"))
+    unknown = seen.join(registered, "warehouse_id", "left_anti").withColumn("plain", plain_id(F.col("warehouse_id")))
+    alike = registered.groupBy(plain_id(F.col("warehouse_id")).alias("plain")).agg(F.count(F.lit(1)).alias("n"), F.min("warehouse_id").alias("registered_id"))
+    found = unknown.join(alike.where("n = 1"), "plain", "left")
+    return found.select("warehouse_id", "registered_id", "readings")
+
+
 def silent_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered warehouses that sent no reading on one or both topics, with
     the reading count of each topic."""

@@ -69,13 +69,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
     return df if splits >= cores else df.repartition(cores)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a folder, in whatever store it lies; raises an error if nothing is there."""
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file`` or null if nothing is there, in whatever store the path lies."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not store.exists(hadoop_path):
-        raise FileNotFoundError(path)
-    return store.getFileStatus(hadoop_path).isDirectory()
+        return None
+    return "folder" if store.getFileStatus(hadoop_path).isDirectory() else "file"
 
 
 def read_message_stream(
@@ -99,7 +99,10 @@ def read_message_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
-    if _is_folder(spark, path):
+    kind = path_kind(spark, path)
+    if kind is None:
+        raise FileNotFoundError(path)
+    if kind == "folder":
         stream = reader.parquet(path)
     else:
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -8,7 +8,9 @@ monitor keeps its checkpoint and appends its alerts (the combined monitor
 also its text report and, per micro-batch, a commit per topic partition),
 so a restart with the same ``--work`` continues where
 it stopped, neither losing nor repeating alerts. ``--console`` prints the
-single-sensor alerts instead of storing them.
+single-sensor alerts instead of storing them, and the combined monitor's beside
+storing them. ``--processing-time`` pairs readings by the time they are read, for
+devices whose messages carry no useful time.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--work", required=True, help="shared folder for checkpoints and outputs")
     parser.add_argument("--starting-offsets", default="latest", help="latest, earliest or Kafka's JSON form")
     parser.add_argument("--min-partitions", type=int, help="split Kafka partitions into at least this many tasks")
-    parser.add_argument("--console", action="store_true", help="print single-sensor alerts instead of storing them")
+    parser.add_argument("--console", action="store_true", help="print alerts; single-sensor ones are then not stored")
+    parser.add_argument("--processing-time", action="store_true", help="stamp readings with the time they are read")
     parser.add_argument(
         "--watermark-policy",
         choices=("min", "max"),
@@ -65,6 +68,8 @@ def main(argv: list[str] | None = None) -> None:
         commits_path=os.path.join(work, "combined", "commits"),
         config=MonitorConfig(salts=args.salts),
         watermark_policy=args.watermark_policy,
+        time=None if args.processing_time else "timestamp",
+        printed=args.console,
         state_store=ROCKSDB if args.state_store == "rocksdb" else None,
     )
     for sensor in (DEFAULT.temperature, DEFAULT.humidity):

@@ -8,7 +8,7 @@ import os
 from collections import Counter
 from decimal import Decimal
 
-TABLES = ("temp_messages", "humidity_messages", "warehouses", "committed_offsets")
+TABLES = ("temp_messages", "humidity_messages", "warehouses", "committed_offsets", "message_reads")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

@@ -15,7 +15,9 @@ one sentence. They are compared with the commonest of them first, and those near
 it need no other partner. For one edit, the rest is cut into more segments, of
 which lines must share all but one.
 
-Only hashes are shuffled for this; texts are read again for the few lines that meet.
+Lines that meet at a segment are paired only if their lengths and the counts of a few
+letters are close enough: an edit changes the length by one at most, and the counts by
+two. So hardly any unrelated lines are verified, and only hashes and counts are shuffled.
 """
 
 from __future__ import annotations
@@ -38,9 +40,13 @@ CROWDED = 64
 FINER = (16, 256)
 
 
+# Counted in each line, a byte each. Of other scripts, lines pass on their lengths alone.
+LETTERS = "etaoinsr"
+
+
 def length_bands(edits: int | None, min_chars: int) -> list[tuple[int, int, int]]:
     """Bands of length, each with its start, its end (excluded) and the edits allowed."""
-    starts = [min_chars, *(start for n in range(8) if (start := 20 << n) > min_chars)]
+    starts = [min_chars, *(start for n in range(16) if (start := int(20 * 2 ** (n / 2))) > min_chars)]
     allowed = [max((e for length, e in EDITS.items() if length <= start), default=1) if edits is None else edits for start in starts]
     return list(zip(starts, [*starts[1:], 2**31 - 1], allowed))
 
@@ -54,20 +60,39 @@ def _places(edits: int, moved: bool) -> Column:
     return F.array(*[F.struct(*[F.lit(x).alias(name) for x, name in zip(place, ("side", "before", "shift"))]) for place in found])
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of ``LETTERS`` stands in a line, modulo 256, packed into a long."""
+    counts = [F.shiftleft((F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))).cast("long").bitwiseAND(255), 8 * n) for n, letter in enumerate(LETTERS)]
+    return reduce(Column.bitwiseOR, counts)
+
+
+def _letters_apart(a: str, b: str) -> Column:
+    """By how much the letter counts of two lines differ in all, at least."""
+    apart = [F.abs(F.shiftright(a, 8 * n).bitwiseAND(255) - F.shiftright(b, 8 * n).bitwiseAND(255)) for n in range(len(LETTERS))]
+    return reduce(Column.__add__, [F.least(n, 256 - n) for n in apart])
+
+
+ABOUT = ("key", "length", "letters")
+
+
 def _by_segment(lines: DataFrame, bands: list[tuple[int, int, int]], moved: bool) -> DataFrame:
-    """``key, edits, segment``: the segments of each line, or those it probes for.
+    """``key, length, letters, edits, segment``: the segments of each line, or those it probes for.
 
     A line also belongs to the band below if a line of that band can be near it.
     """
-    length = F.length("line")
+    length = F.col("length")
     own = F.array(*[F.when((length >= start) & (length < end + edits), F.struct(F.lit(start).alias("start"), F.lit(edits).alias("edits"))) for start, end, edits in bands])
-    banded = lines.select("key", "line", F.explode(F.array_compact(own)).alias("band")).select("key", "line", "band.*")
-    places = reduce(lambda rest, edits: F.when(F.col("edits") == edits, _places(edits, moved)).otherwise(rest), {b[2] for b in bands}, F.array().cast("array<struct<side:int,before:int,shift:int>>"))
-    placed = banded.select("*", F.explode(places).alias("at")).select("key", "line", "start", "edits", "at.*")
+    banded = lines.select(*ABOUT, "line", F.explode(F.array_compact(own)).alias("band")).select(*ABOUT, "line", "band.*")
     size = F.floor(F.col("start") / (F.col("edits") + 1)).cast("int")
-    begin = F.when(F.col("side") > 0, F.col("before") * size).otherwise(length - (F.col("before") + 1) * size) + F.col("shift")
-    segment = F.xxhash64("start", "side", "before", F.substring("line", begin + 1, size))
-    return placed.select("key", "edits", segment.alias("segment"))
+    # Only the ends of a line are cut, so they are taken off it once.
+    reach = size * (F.floor(F.col("edits") / 2).cast("int") + 1) + F.col("edits")
+    ends = banded.select(*ABOUT, "start", "edits", size.alias("size"), F.substring("line", F.lit(1), reach).alias("head"), F.right("line", reach).alias("tail"))
+    places = reduce(lambda rest, edits: F.when(F.col("edits") == edits, _places(edits, moved)).otherwise(rest), {b[2] for b in bands}, F.array().cast("array<struct<side:int,before:int,shift:int>>"))
+    placed = ends.select("*", F.explode(places).alias("at")).select("*", "at.*")
+    at_head = F.substring("head", F.col("before") * F.col("size") + F.col("shift") + 1, F.col("size"))
+    at_tail = F.substring("tail", F.length("tail") - (F.col("before") + 1) * F.col("size") + F.col("shift") + 1, F.col("size"))
+    segment = F.xxhash64("start", "side", "before", F.when(F.col("side") > 0, at_head).otherwise(at_tail))
+    return placed.select(*ABOUT, "edits", segment.alias("segment"))
 
 
 def finer_keys(line: Column, segments: int) -> tuple[Column, Column]:
@@ -100,9 +125,11 @@ def _distinct_texts(docs: DataFrame, distinct: DataFrame, min_chars: int) -> Dat
 
 
 def _meeting(indexed: DataFrame, probing: DataFrame) -> DataFrame:
-    """``a, b``: the keys of lines that meet at a segment, the smaller one first."""
-    met = indexed.select(F.col("key").alias("a"), "segment").join(probing.select(F.col("key").alias("b"), "segment"), "segment").where("a != b")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    """``a, b``: the keys of lines that meet at a segment and may be near, the smaller one first."""
+    a, b = (lines.select(*[F.col(c).alias(f"{c}_{side}") for c in ABOUT], *kept) for lines, side, kept in ((indexed, "a", ("segment", "edits")), (probing, "b", ("segment",))))
+    near = (F.abs(F.col("length_a") - F.col("length_b")) <= F.col("edits")) & (_letters_apart("letters_a", "letters_b") <= 2 * F.col("edits"))
+    met = a.join(b, (a["segment"] == b["segment"]) & (F.col("key_a") != F.col("key_b")) & near)
+    return met.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
 
 
 def _finer_meeting(lines: DataFrame, keys: DataFrame) -> list[DataFrame]:
@@ -111,9 +138,9 @@ def _finer_meeting(lines: DataFrame, keys: DataFrame) -> list[DataFrame]:
     for segments in FINER:
         lines = join_dimension(lines, keys, "key", "inner")
         index, probes = finer_keys(F.col("line"), segments)
-        lines = saved(lines.select("key", "line", index.alias("index"), probes.alias("probes")), "crowded-lines")
-        indexed, probing = (lines.select("key", F.explode(c).alias("segment")) for c in ("index", "probes"))
-        lines = lines.select("key", "line")
+        lines = saved(lines.select(*ABOUT, "line", F.lit(1).alias("edits"), index.alias("index"), probes.alias("probes")), "crowded-lines")
+        indexed, probing = (lines.select(*ABOUT, "edits", F.explode(c).alias("segment")) for c in ("index", "probes"))
+        lines = lines.select(*ABOUT, "line")
         crowded = saved(indexed.groupBy("segment").count().where(F.col("count") > CROWDED).select("segment"), "crowded-segments")
         if segments == FINER[-1] or crowded.isEmpty():
             return [*met, _meeting(indexed, probing)]
@@ -138,7 +165,8 @@ def _near(met: DataFrame, lines: DataFrame, distinct: DataFrame, bands: list[tup
 def near_lines(docs: DataFrame, distinct: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
     """``key``: the lines that an earlier one nearly equals. ``distinct`` has ``key, first, n``."""
     bands = length_bands(edits, min_chars)
-    lines = _distinct_texts(docs, distinct, min_chars)
+    texts = _distinct_texts(docs, distinct, min_chars)
+    lines = saved(texts.select("key", "line", F.length("line").alias("length"), letter_counts(F.col("line")).alias("letters")), "distinct-texts")
     indexed, probing = (_by_segment(lines, bands, moved) for moved in (False, True))
     sizes = indexed.groupBy("segment", "edits").agg(F.count(F.lit(1)).alias("n"))
     crowded = saved(sizes.where(F.col("n") > CROWDED).select("segment", "edits"), "crowded-segments")
@@ -147,7 +175,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame, edits: int | None, min_char
 
     segments = crowded.select("segment")
     members = join_dimension(indexed, segments, "segment", "inner").join(distinct, "key")
-    commonest = members.groupBy("segment").agg(F.min(F.struct(-F.col("n"), "first", "key")).alias("one")).select("segment", "one.key")
+    commonest = members.groupBy("segment").agg(F.min(F.struct(-F.col("n"), "first", *ABOUT, "edits")).alias("one")).select("segment", "one.*")
     at_crowded = saved(join_dimension(probing, segments, "segment", "inner"), "crowded-probes")
     settled = _near(_meeting(commonest, at_crowded), lines, distinct, bands)
 

@@ -5,17 +5,16 @@ repeats are found by a hash of the line, near ones by segments, in bands of leng
 
 With ``edits`` edits allowed, the start and the end of a line are cut into
 ``edits + 1`` segments together. The edits are too few to reach all segments of
-both, so near lines share a segment, moved by no more than the number of segments
-between it and its end of the line. Each distinct line is indexed under its own
-segments and probes for moved ones. Pairs that meet are verified by a banded edit
-distance.
+both lines, so near lines share a segment, moved by no more than the number of segments
+between it and its end of the line. Each line takes a few pieces out of each segment,
+so placed that for every such move, a piece of one line is a piece of the other.
 
-Many lines can share a segment, such as those of one template or the variants of
+Many lines can share a piece, such as those of one template or the variants of
 one sentence. They are compared with the commonest of them first, and those near
 it need no other partner. For one edit, the rest is cut into more segments, of
 which lines must share all but one.
 
-Lines that meet at a segment are paired only if their lengths and the counts of a few
+Lines that share a piece are paired only if their lengths and the counts of a few
 letters are close enough: an edit changes the length by one at most, and the counts by
 two. So hardly any unrelated lines are verified, and only hashes and counts are shuffled.
 """
@@ -23,8 +22,9 @@ two. So hardly any unrelated lines are verified, and only hashes and counts are
 from __future__ import annotations
 
 from functools import reduce
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.llm.tables import documents, free_name, saved, text_key
@@ -51,13 +51,17 @@ def length_bands(edits: int | None, min_chars: int) -> list[tuple[int, int, int]
     return list(zip(starts, [*starts[1:], 2**31 - 1], allowed))
 
 
-def _places(edits: int, moved: bool) -> Column:
-    """Where segments lie: ``side`` of the line, segments ``before`` them on that side, and ``shift``."""
-    found = []
-    for side, last in ((1, edits // 2), (-1, (edits - 1) // 2)):
-        for before in range(last + 1):
-            found += [(side, before, shift) for shift in (range(-before, before + 1) if moved else (0,))]
-    return F.array(*[F.struct(*[F.lit(x).alias(name) for x, name in zip(place, ("side", "before", "shift"))]) for place in found])
+def offsets(moves: int) -> list[int]:
+    """Places of which some two lie ``n`` apart, for each ``n`` up to ``moves``."""
+    step = isqrt(moves) + 1
+    return [*range(step), *range(2 * step - 1, moves + step, step)]
+
+
+def _places(edits: int) -> Column:
+    """Where a line's pieces lie: ``side`` of the line, segments ``before`` theirs on that side, ``offset`` and the room it needs."""
+    sides = ((1, edits // 2), (-1, (edits - 1) // 2))
+    found = [(side, before, offset, offsets(before)[-1]) for side, last in sides for before in range(last + 1) for offset in offsets(before)]
+    return F.array(*[F.struct(*[F.lit(x).alias(name) for x, name in zip(place, ("side", "before", "offset", "room"))]) for place in found])
 
 
 def letter_counts(line: Column) -> Column:
@@ -75,8 +79,8 @@ def _letters_apart(a: str, b: str) -> Column:
 ABOUT = ("key", "length", "letters")
 
 
-def _by_segment(lines: DataFrame, bands: list[tuple[int, int, int]], moved: bool) -> DataFrame:
-    """``key, length, letters, edits, segment``: the segments of each line, or those it probes for.
+def pieces(lines: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
+    """``key, length, letters, segment``: a hash of each piece of each line and its segment's place.
 
     A line also belongs to the band below if a line of that band can be near it.
     """
@@ -85,14 +89,14 @@ def _by_segment(lines: DataFrame, bands: list[tuple[int, int, int]], moved: bool
     banded = lines.select(*ABOUT, "line", F.explode(F.array_compact(own)).alias("band")).select(*ABOUT, "line", "band.*")
     size = F.floor(F.col("start") / (F.col("edits") + 1)).cast("int")
     # Only the ends of a line are cut, so they are taken off it once.
-    reach = size * (F.floor(F.col("edits") / 2).cast("int") + 1) + F.col("edits")
+    reach = size * (F.floor(F.col("edits") / 2).cast("int") + 1)
     ends = banded.select(*ABOUT, "start", "edits", size.alias("size"), F.substring("line", F.lit(1), reach).alias("head"), F.right("line", reach).alias("tail"))
-    places = reduce(lambda rest, edits: F.when(F.col("edits") == edits, _places(edits, moved)).otherwise(rest), {b[2] for b in bands}, F.array().cast("array<struct<side:int,before:int,shift:int>>"))
-    placed = ends.select("*", F.explode(places).alias("at")).select("*", "at.*")
-    at_head = F.substring("head", F.col("before") * F.col("size") + F.col("shift") + 1, F.col("size"))
-    at_tail = F.substring("tail", F.length("tail") - (F.col("before") + 1) * F.col("size") + F.col("shift") + 1, F.col("size"))
-    segment = F.xxhash64("start", "side", "before", F.when(F.col("side") > 0, at_head).otherwise(at_tail))
-    return placed.select(*ABOUT, "edits", segment.alias("segment"))
+    places = reduce(lambda rest, edits: F.when(F.col("edits") == edits, _places(edits)).otherwise(rest), {b[2] for b in bands}, F.array().cast("array<struct<side:int,before:int,offset:int,room:int>>"))
+    placed = ends.select("*", F.explode(places).alias("at")).select("*", "at.*", (F.col("at.before") * F.col("size") + F.col("at.offset")).alias("skipped"))
+    width = F.col("size") - F.col("room")
+    at_tail = F.substring("tail", F.length("tail") - F.col("skipped") - width + 1, width)
+    piece = F.when(F.col("side") > 0, F.substring("head", F.col("skipped") + 1, width)).otherwise(at_tail)
+    return placed.select(*ABOUT, F.xxhash64("start", "side", "before", piece).alias("segment"))
 
 
 def finer_keys(line: Column, segments: int) -> tuple[Column, Column]:
@@ -124,27 +128,33 @@ def _distinct_texts(docs: DataFrame, distinct: DataFrame, min_chars: int) -> Dat
     return join_dimension(lines, copied, "key", "left_anti").unionByName(copies)
 
 
-def _meeting(indexed: DataFrame, probing: DataFrame) -> DataFrame:
-    """``a, b``: the keys of lines that meet at a segment and may be near, the smaller one first."""
-    a, b = (lines.select(*[F.col(c).alias(f"{c}_{side}") for c in ABOUT], *kept) for lines, side, kept in ((indexed, "a", ("segment", "edits")), (probing, "b", ("segment",))))
-    near = (F.abs(F.col("length_a") - F.col("length_b")) <= F.col("edits")) & (_letters_apart("letters_a", "letters_b") <= 2 * F.col("edits"))
-    met = a.join(b, (a["segment"] == b["segment"]) & (F.col("key_a") != F.col("key_b")) & near)
+def _allowed(shorter: Column, bands: list[tuple[int, int, int]]) -> Column:
+    """The edits allowed for a pair, by the length of the shorter line."""
+    return reduce(lambda rest, band: F.when(shorter >= band[0], band[2]).otherwise(rest), bands, F.lit(0))
+
+
+def _meeting(indexed: DataFrame, probing: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
+    """``a, b``: the keys of lines that share a segment and may be near, the smaller one first."""
+    a, b = (lines.select(*[F.col(c).alias(f"{c}_{side}") for c in ABOUT], F.col("segment").alias(f"segment_{side}")) for lines, side in ((indexed, "a"), (probing, "b")))
+    allowed = _allowed(F.least("length_a", "length_b"), bands)
+    near = (F.abs(F.col("length_a") - F.col("length_b")) <= allowed) & (_letters_apart("letters_a", "letters_b") <= 2 * allowed)
+    met = a.join(b, (F.col("segment_a") == F.col("segment_b")) & (F.col("key_a") != F.col("key_b")) & near)
     return met.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
 
 
-def _finer_meeting(lines: DataFrame, keys: DataFrame) -> list[DataFrame]:
+def _finer_meeting(lines: DataFrame, keys: DataFrame, bands: list[tuple[int, int, int]]) -> list[DataFrame]:
     """Pairs that may be within one edit, among lines that share crowded segments."""
     met = []
     for segments in FINER:
         lines = join_dimension(lines, keys, "key", "inner")
         index, probes = finer_keys(F.col("line"), segments)
-        lines = saved(lines.select(*ABOUT, "line", F.lit(1).alias("edits"), index.alias("index"), probes.alias("probes")), "crowded-lines")
-        indexed, probing = (lines.select(*ABOUT, "edits", F.explode(c).alias("segment")) for c in ("index", "probes"))
+        lines = saved(lines.select(*ABOUT, "line", index.alias("index"), probes.alias("probes")), "crowded-lines")
+        indexed, probing = (lines.select(*ABOUT, F.explode(c).alias("segment")) for c in ("index", "probes"))
         lines = lines.select(*ABOUT, "line")
         crowded = saved(indexed.groupBy("segment").count().where(F.col("count") > CROWDED).select("segment"), "crowded-segments")
         if segments == FINER[-1] or crowded.isEmpty():
-            return [*met, _meeting(indexed, probing)]
-        met.append(_meeting(indexed.join(crowded, "segment", "left_anti"), probing))
+            return [*met, _meeting(indexed, probing, bands)]
+        met.append(_meeting(indexed.join(crowded, "segment", "left_anti"), probing, bands))
         keys = saved(probing.join(crowded, "segment", "left_semi").select("key").distinct(), "crowded-keys")
     return met
 
@@ -155,8 +165,7 @@ def _near(met: DataFrame, lines: DataFrame, distinct: DataFrame, bands: list[tup
     keys = saved(met.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidate-keys")
     texts = saved(join_dimension(lines, keys, "key", "inner").join(distinct.select("key", "first"), "key"), "candidate-lines")
     a, b = (texts.select(F.col("key").alias(x), F.struct("first", "line").alias(f"line_{x}")) for x in "ab")
-    shorter = F.least(F.length("line_a.line"), F.length("line_b.line"))
-    allowed = reduce(lambda rest, band: F.when(shorter >= band[0], band[2]).otherwise(rest), bands, F.lit(0))
+    allowed = _allowed(F.least(F.length("line_a.line"), F.length("line_b.line")), bands)
     distance = F.levenshtein("line_a.line", "line_b.line", max(band[2] for band in bands))
     later = F.when(F.col("line_a.first") < F.col("line_b.first"), F.col("b")).otherwise(F.col("a"))
     return saved(met.join(a, "a").join(b, "b").where((distance >= 0) & (distance <= allowed)).select(later.alias("key")).distinct(), "near-lines")
@@ -167,24 +176,24 @@ def near_lines(docs: DataFrame, distinct: DataFrame, edits: int | None, min_char
     bands = length_bands(edits, min_chars)
     texts = _distinct_texts(docs, distinct, min_chars)
     lines = saved(texts.select("key", "line", F.length("line").alias("length"), letter_counts(F.col("line")).alias("letters")), "distinct-texts")
-    indexed, probing = (_by_segment(lines, bands, moved) for moved in (False, True))
-    sizes = indexed.groupBy("segment", "edits").agg(F.count(F.lit(1)).alias("n"))
-    crowded = saved(sizes.where(F.col("n") > CROWDED).select("segment", "edits"), "crowded-segments")
+    # Most pieces stand in one line alone and go at once.
+    shared = pieces(lines, bands).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("segment")))
+    shared = saved(shared.where("n > 1"), "shared-segments")
+    crowded, rest = shared.where(F.col("n") > CROWDED).drop("n"), shared.where(F.col("n") <= CROWDED).drop("n")
     if crowded.isEmpty():
-        return _near(_meeting(indexed, probing), lines, distinct, bands)
+        return _near(_meeting(rest, rest, bands), lines, distinct, bands)
 
-    segments = crowded.select("segment")
-    members = join_dimension(indexed, segments, "segment", "inner").join(distinct, "key")
-    commonest = members.groupBy("segment").agg(F.min(F.struct(-F.col("n"), "first", *ABOUT, "edits")).alias("one")).select("segment", "one.*")
-    at_crowded = saved(join_dimension(probing, segments, "segment", "inner"), "crowded-probes")
-    settled = _near(_meeting(commonest, at_crowded), lines, distinct, bands)
+    members = crowded.join(distinct, "key")
+    commonest = members.groupBy("segment").agg(F.min(F.struct(-F.col("n"), "first", *ABOUT)).alias("one")).select("segment", "one.*")
+    settled = _near(_meeting(commonest, crowded, bands), lines, distinct, bands)
 
     # Settled lines need no earlier partner any more, but can be one.
-    probing = join_dimension(probing, settled, "key", "left_anti")
-    single = crowded.where("edits = 1").select("segment")
-    met = [_meeting(join_dimension(indexed, single, "segment", "left_anti"), probing)]
-    if not single.isEmpty():
-        met += _finer_meeting(lines, saved(at_crowded.where("edits = 1").select("key").distinct(), "crowded-keys"))
+    one_edit = _allowed(F.col("length"), bands) == 1
+    left = join_dimension(crowded, settled, "key", "left_anti")
+    met = [_meeting(rest, join_dimension(rest, settled, "key", "left_anti"), bands), _meeting(crowded, left.where(~one_edit), bands)]
+    finer = saved(crowded.where(one_edit).select("key").distinct(), "crowded-keys")
+    if not finer.isEmpty():
+        met += _finer_meeting(lines, finer, bands)
     return settled.unionByName(_near(reduce(DataFrame.unionByName, met), lines, distinct, bands)).distinct()
 
 

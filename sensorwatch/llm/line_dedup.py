@@ -40,8 +40,9 @@ CROWDED = 64
 FINER = (16, 256)
 
 
-# Counted in each line, a byte each. Of other scripts, lines pass on their lengths alone.
-LETTERS = "etaoinsr"
+# Counted in each line, a byte each, eight to a column. All pieces carry the first; the
+# others are compared where many lines meet, and before a pair is verified.
+LETTERS = {"letters": "etaoinsr", "letters_2": "dhlucmpf", "letters_3": "gwybvk ."}
 
 
 def length_bands(edits: int | None, min_chars: int) -> list[tuple[int, int, int]]:
@@ -64,15 +65,15 @@ def _places(edits: int) -> Column:
     return F.array(*[F.struct(*[F.lit(x).alias(name) for x, name in zip(place, ("side", "before", "offset", "room"))]) for place in found])
 
 
-def letter_counts(line: Column) -> Column:
-    """How often each of ``LETTERS`` stands in a line, modulo 256, packed into a long."""
-    counts = [F.shiftleft((F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))).cast("long").bitwiseAND(255), 8 * n) for n, letter in enumerate(LETTERS)]
+def letter_counts(line: Column, letters: str) -> Column:
+    """How often each of eight letters stands in a line, modulo 256, packed into a long."""
+    counts = [F.shiftleft((F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))).cast("long").bitwiseAND(255), 8 * n) for n, letter in enumerate(letters)]
     return reduce(Column.bitwiseOR, counts)
 
 
-def _letters_apart(a: str, b: str) -> Column:
+def _letters_apart(pairs: list[tuple[str, str]]) -> Column:
     """By how much the letter counts of two lines differ in all, at least."""
-    apart = [F.abs(F.shiftright(a, 8 * n).bitwiseAND(255) - F.shiftright(b, 8 * n).bitwiseAND(255)) for n in range(len(LETTERS))]
+    apart = [F.abs(F.shiftright(a, 8 * n).bitwiseAND(255) - F.shiftright(b, 8 * n).bitwiseAND(255)) for a, b in pairs for n in range(8)]
     return reduce(Column.__add__, [F.least(n, 256 - n) for n in apart])
 
 
@@ -128,16 +129,23 @@ def _distinct_texts(docs: DataFrame, distinct: DataFrame, min_chars: int) -> Dat
     return join_dimension(lines, copied, "key", "left_anti").unionByName(copies)
 
 
-def _allowed(shorter: Column, bands: list[tuple[int, int, int]]) -> Column:
-    """The edits allowed for a pair, by the length of the shorter line."""
-    return reduce(lambda rest, band: F.when(shorter >= band[0], band[2]).otherwise(rest), bands, F.lit(0))
+def _allowed(length: Column, bands: list[tuple[int, int, int]]) -> Column:
+    """The edits allowed for a line. A pair may have those of its shorter line, the fewer."""
+    return reduce(lambda rest, band: F.when(length >= band[0], band[2]).otherwise(rest), bands, F.lit(0))
 
 
 def _meeting(indexed: DataFrame, probing: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
     """``a, b``: the keys of lines that share a segment and may be near, the smaller one first."""
-    a, b = (lines.select(*[F.col(c).alias(f"{c}_{side}") for c in ABOUT], F.col("segment").alias(f"segment_{side}")) for lines, side in ((indexed, "a"), (probing, "b")))
-    allowed = _allowed(F.least("length_a", "length_b"), bands)
-    near = (F.abs(F.col("length_a") - F.col("length_b")) <= allowed) & (_letters_apart("letters_a", "letters_b") <= 2 * allowed)
+    a, b = (
+        lines.select(*[F.col(c).alias(f"{c}_{side}") for c in lines.columns], _allowed(F.col("length"), bands).alias(f"allowed_{side}"))
+        for lines, side in ((indexed, "a"), (probing, "b"))
+    )
+    letters = [(f"{c}_a", f"{c}_b") for c in LETTERS if c in indexed.columns and c in probing.columns]
+    allowed = F.least("allowed_a", "allowed_b")
+    # The first letters tell most pairs apart, so the others are rarely compared.
+    near = (F.abs(F.col("length_a") - F.col("length_b")) <= allowed) & (_letters_apart(letters[:1]) <= 2 * allowed)
+    if len(letters) > 1:
+        near = near & (_letters_apart(letters) <= 2 * allowed)
     met = a.join(b, (F.col("segment_a") == F.col("segment_b")) & (F.col("key_a") != F.col("key_b")) & near)
     return met.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
 
@@ -164,27 +172,31 @@ def _near(met: DataFrame, lines: DataFrame, distinct: DataFrame, bands: list[tup
     met = saved(met.distinct(), "line-candidates")
     keys = saved(met.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidate-keys")
     texts = saved(join_dimension(lines, keys, "key", "inner").join(distinct.select("key", "first"), "key"), "candidate-lines")
-    a, b = (texts.select(F.col("key").alias(x), F.struct("first", "line").alias(f"line_{x}")) for x in "ab")
-    allowed = _allowed(F.least(F.length("line_a.line"), F.length("line_b.line")), bands)
-    distance = F.levenshtein("line_a.line", "line_b.line", max(band[2] for band in bands))
+    a, b = (texts.select(F.col("key").alias(x), F.struct("first", "line", "length", *LETTERS).alias(f"line_{x}")) for x in "ab")
+    allowed = _allowed(F.least("line_a.length", "line_b.length"), bands)
+    alike = _letters_apart([(f"line_a.{c}", f"line_b.{c}") for c in LETTERS]) <= 2 * allowed
+    distance = F.call_function("levenshtein", F.col("line_a.line"), F.col("line_b.line"), allowed)
     later = F.when(F.col("line_a.first") < F.col("line_b.first"), F.col("b")).otherwise(F.col("a"))
-    return saved(met.join(a, "a").join(b, "b").where((distance >= 0) & (distance <= allowed)).select(later.alias("key")).distinct(), "near-lines")
+    return saved(met.join(a, "a").join(b, "b").where(alike & (distance >= 0)).select(later.alias("key")).distinct(), "near-lines")
 
 
 def near_lines(docs: DataFrame, distinct: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
     """``key``: the lines that an earlier one nearly equals. ``distinct`` has ``key, first, n``."""
     bands = length_bands(edits, min_chars)
     texts = _distinct_texts(docs, distinct, min_chars)
-    lines = saved(texts.select("key", "line", F.length("line").alias("length"), letter_counts(F.col("line")).alias("letters")), "distinct-texts")
+    counts = [letter_counts(F.col("line"), letters).alias(name) for name, letters in LETTERS.items()]
+    lines = saved(texts.select("key", "line", F.length("line").alias("length"), *counts), "distinct-texts")
     # Most pieces stand in one line alone and go at once.
     shared = pieces(lines, bands).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("segment")))
     shared = saved(shared.where("n > 1"), "shared-segments")
-    crowded, rest = shared.where(F.col("n") > CROWDED).drop("n"), shared.where(F.col("n") <= CROWDED).drop("n")
+    crowded, rest = shared.where(F.col("n") > CROWDED).select("key", "segment"), shared.where(F.col("n") <= CROWDED).drop("n")
     if crowded.isEmpty():
         return _near(_meeting(rest, rest, bands), lines, distinct, bands)
 
+    crowded = saved(lines.drop("line").join(crowded, "key"), "crowded-segments")
     members = crowded.join(distinct, "key")
-    commonest = members.groupBy("segment").agg(F.min(F.struct(-F.col("n"), "first", *ABOUT)).alias("one")).select("segment", "one.*")
+    about = [c for c in crowded.columns if c != "segment"]
+    commonest = members.groupBy("segment").agg(F.min(F.struct(-F.col("n"), "first", *about)).alias("one")).select("segment", *[f"one.{c}" for c in about])
     settled = _near(_meeting(commonest, crowded, bands), lines, distinct, bands)
 
     # Settled lines need no earlier partner any more, but can be one.
@@ -233,7 +245,8 @@ def without_repeated_lines(docs: DataFrame, edits: int | None = None, min_chars:
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
     text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda at: lines[at]), "\n"))
-    counts = [F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)), F.coalesce(F.size(removed), F.lit(0))]
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    counts = [F.coalesce(breaks + 1, F.lit(0)), F.coalesce(F.size(removed), F.lit(0))]
     return marked.select(*[text.alias(c) if c == "text" else c for c in own], *[n.cast("long").alias(c) for n, c in zip(counts, ("n_lines", "n_removed"))])
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorwatch.llm.tables import WORD, documents, saved
+from sensorwatch.llm.tables import WORD, documents, free_name, saved
 from sensorwatch.operators.joins import join_dimension
 
 RANGES = 1024
@@ -125,14 +125,14 @@ def _mix(docs: DataFrame, weight: Column | None, budget_share: float) -> tuple[D
     fronts = targets.join(queued.groupBy("queue").agg(*reached), "queue", "left")
 
     own = [name for name in docs.columns if name.lower() not in ("size", "source_size", "target", "taken")]
-    found = docs.select(*own, word_count().alias("size"), F.struct(queue, place).alias("_mix"))
-    at = F.struct(F.col("_mix.place"), F.col("doc_id"), F.col("size"))
-    fronts = fronts.select(F.col("queue").alias("_queue"), F.struct("*").alias("_front"))
-    joined = found.withColumn("_queue", F.col("_mix.queue"))
-    joined = join_dimension(joined, saved(fronts, "queue-fronts"), "_queue", "left")
-    times = sum((F.when(at <= F.col(f"_front.last_{n}"), 1).otherwise(0) for n in range(REPEATS)), F.lit(0))
+    mine, key, front = (free_name(docs, name) for name in ("mix", "queue", "front"))
+    found = docs.select(*own, word_count().alias("size"), F.struct(queue, place).alias(mine))
+    at = F.struct(F.col(f"{mine}.place"), F.col("doc_id"), F.col("size"))
+    fronts = fronts.select(F.col("queue").alias(key), F.struct("*").alias(front))
+    joined = join_dimension(found.withColumn(key, F.col(f"{mine}.queue")), saved(fronts, "queue-fronts"), key, "left")
+    times = sum((F.when(at <= F.col(f"{front}.last_{n}"), 1).otherwise(0) for n in range(REPEATS)), F.lit(0))
     taken = joined.select(
-        *own, "size", F.col("_front.source_size").alias("source_size"), F.col("_front.target").alias("target"),
+        *own, "size", F.col(f"{front}.source_size").alias("source_size"), F.col(f"{front}.target").alias("target"),
         F.when(F.col("size") > 0, F.col("size") * times).otherwise(0).cast("long").alias("taken"),
     )
     return taken, queued

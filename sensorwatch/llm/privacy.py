@@ -179,11 +179,11 @@ def personal_spans(docs: DataFrame, into: str = "spans") -> DataFrame:
     Positions are in code points, the end excluded. Null texts count as empty;
     repeated rows get equal spans. An input column named ``into`` is replaced.
     """
-    row = free_name(docs, "row")
+    row, words = free_name(docs, "row"), free_name(docs, "revealing")
     keyed = docs.withColumn(row, F.xxhash64("doc_id", text_key()))
-    terms = revealing_terms(keyed.select(F.col(row).alias("row"), "text")).withColumnRenamed("terms", f"{row}_terms")
-    marked = join_dimension(keyed, saved(terms.withColumnRenamed("row", row), "revealing-by-document"), row, "left")
-    return marked.withColumn(into, _found("text", f"{row}_terms")).drop(row, f"{row}_terms")
+    terms = revealing_terms(keyed.select(F.col(row).alias("row"), "text")).select(F.col("row").alias(row), F.col("terms").alias(words))
+    marked = join_dimension(keyed, saved(terms, "revealing-by-document"), row, "left")
+    return marked.withColumn(into, _found("text", words)).drop(row, words)
 
 
 @F.arrow_udf(T.StringType())

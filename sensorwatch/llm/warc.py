@@ -44,6 +44,13 @@ def write_warc(pages: DataFrame, path: str, files: int, date: str = "2025-01-01T
     rows.select("file", record.alias("value")).write.partitionBy("file").option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
+def read_pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """``value, file``: the content of a folder of WARC files, cut at a separator. An
+    archive of no pages has no files, so no rows."""
+    pieces = spark.read.option("lineSep", separator).text(path)
+    return pieces if "file" in pieces.columns else pieces.withColumn("file", F.lit(None).cast("int"))
+
+
 def record_hashes(spark: SparkSession, path: str) -> DataFrame:
     """``file, begin, digest``: the hash of each record of a folder of WARC files, by its offset.
 
@@ -51,7 +58,7 @@ def record_hashes(spark: SparkSession, path: str) -> DataFrame:
     one task, a plain one in splits. A body that holds the version line is hashed in
     two pieces, which changes nothing for a comparison.
     """
-    lines = spark.read.option("lineSep", VERSION).text(path)
+    lines = read_pieces(spark, path, VERSION)
     hashed = lines.select(
         "file",
         F.col("_metadata.file_block_start").alias("split"),

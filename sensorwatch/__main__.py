@@ -24,6 +24,8 @@ from sensorwatch.plans import (
     publish,
     quality,
     registry,
+    relocation,
+    reports,
     storage,
     summaries,
     usual,
@@ -76,6 +78,8 @@ JOBS = {
     "latest_conditions_backfill": backfill.latest_conditions_backfill,
     "combined_monitor_backfill": backfill.combined_monitor_backfill,
     "unsafe_hours": exposure.unsafe_hours,
+    "relocation_targets": relocation.relocation_targets,
+    "device_reports": reports.device_reports,
     "alert_notifications": notifications.alert_notifications,
     "suspect_readings": usual.suspect_readings,
     "repair_warehouse_ids": registry.repair_warehouse_ids,

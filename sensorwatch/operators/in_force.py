@@ -64,3 +64,23 @@ def conditions_in_force(
         F.when(F.col("h_end") > F.col("t_end"), F.col("h.value")).alias("humidity"),
     )
     return ends.select("warehouse_id", F.inline(F.array(together, alone))).where("until_micros > from_micros")
+
+
+def unbroken(stretches: DataFrame, block: timedelta = BLOCK) -> DataFrame:
+    """``warehouse_id, from_micros, until_micros``: stretches that touch, joined into one.
+
+    The stretches of a warehouse must not overlap, nor cross a multiple of ``block``. They
+    are joined inside each block first. Only those that reach its ends, two at most, can
+    go on in the next one, so few rows of a warehouse ever meet in one task.
+    """
+
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("from_micros")
+        opens = F.coalesce(F.lag("until_micros").over(order) < F.col("from_micros"), F.lit(True))
+        numbered = rows.withColumn("opens", opens.cast("int")).withColumn("number", F.sum("opens").over(order))
+        return numbered.groupBy(*keys, "number").agg(F.min("from_micros").alias("from_micros"), F.max("until_micros").alias("until_micros"))
+
+    width = micros(block)
+    inside = joined(stretches.withColumn("block", F.expr(floor_div("from_micros", width))), "warehouse_id", "block")
+    complete = F.expr(f"pmod(from_micros, {width}) <> 0 AND pmod(until_micros, {width}) <> 0")
+    return joined(inside.withColumn("alone", F.when(complete, F.col("from_micros"))), "warehouse_id", "alone").select("warehouse_id", "from_micros", "until_micros")

@@ -29,11 +29,12 @@ from sensorwatch.operators.alerts import ALERT_COLUMNS
 from sensorwatch.streaming.monitors import (
     _ALERT_SCHEMA,
     read_batches,
-    read_current_conditions,
     start_combined_monitor,
     start_latest_conditions,
 )
+from sensorwatch.streaming.conditions_log import read_current_conditions
 from sensorwatch.streaming.runner import await_all
+from sensorwatch.streaming.sinks import written
 
 PARTITION_KEY = ["topic", "partition"]
 STAGED_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("piece", T.IntegerType())])
@@ -53,12 +54,10 @@ def arrival_pieces(messages: DataFrame, pieces: int) -> DataFrame:
     return marked.withColumn("piece", piece.cast("int")).drop("_lo", "_hi")
 
 
-def written(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` finished (its ``_SUCCESS`` marker
-    exists), on whatever file system the folder is."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def pieces_of_size(messages: DataFrame, size: int) -> int:
+    """Into how many pieces to cut so that each takes at most ``size`` offsets of a partition."""
+    extent = messages.groupBy(*PARTITION_KEY).agg((F.max("offset") - F.min("offset") + 1).alias("n"))
+    return max(1, -(-(extent.agg(F.max("n")).first()[0] or 0) // size))
 
 
 def stage_pieces(marked: DataFrame, folder: str) -> None:

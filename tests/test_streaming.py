@@ -573,3 +573,29 @@ def test_arrival_pieces_edge_cases(spark):
     assert {r["piece"] for r in backfill.arrival_pieces(df, 1).collect()} == {0}
     with pytest.raises(ValueError):
         backfill.arrival_pieces(df, 0)
+
+
+def test_a_replay_in_pieces_forgets_what_no_partner_can_reach(spark, tmp_path):
+    """A reading of each sensor every ten seconds: while a piece is read its readings are
+    in the state, and when the watermark has passed, hardly any are left."""
+    from sensorwatch.streaming import backfill
+
+    folders = [str(tmp_path / sensor.column) for sensor in (TEMPERATURE, HUMIDITY)]
+    for folder, sensor in zip(folders, (TEMPERATURE, HUMIDITY)):
+        write_batch(folder, sensor, [("w", 90, 10 * n) for n in range(300)], 0)
+    temps, hums = (spark.read.parquet(folder) for folder in folders)
+    pieces = backfill.pieces_of_size(temps, 100)
+    assert pieces == 3 and backfill.pieces_of_size(temps.limit(0), 100) == 1
+    states, alerts = [], str(tmp_path / "alerts")
+
+    def start(t, h):
+        query = monitors.start_combined_monitor(t, h, str(tmp_path / "chk"), alerts_path=alerts, available_now=True, state_partitions=2)
+        states.append(query)
+        return query
+
+    backfill.backfill(spark, temps, hums, str(tmp_path / "work"), pieces, start)
+    rows = [[sum(state["numRowsTotal"] for state in p["stateOperators"]) for p in query.recentProgress] for query in states]
+    assert all(max(run) >= 200 and run[-1] <= 20 for run in rows), rows
+    assert max(rows[-1]) <= max(rows[0]) + 20, rows
+    # Each temperature meets the humidities ten seconds before, at and after its own time.
+    assert sum(alerts_of(spark, alerts).values()) == 3 * 300 - 2

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from sensorwatch.llm.tables import saved
 
 VERSION = "WARC/1.1\r\n"
+# What records of any version 1 begin with, such as the 1.0 of public crawls.
+RECORD_START = "WARC/1."
 RECORD_END = "\r\n\r\n"
 RANGE_BITS, FAN_BITS = 16, 4
 
@@ -55,19 +57,22 @@ def record_hashes(spark: SparkSession, path: str) -> DataFrame:
     """``file, begin, digest``: the hash of each record of a folder of WARC files, by its offset.
 
     Offsets are those of the uncompressed content. A gzipped file is read by
-    one task, a plain one in splits. A body that holds the version line is hashed in
-    two pieces, which changes nothing for a comparison.
+    one task, a plain one in splits. Records of WARC 1.0 and 1.1 are told apart. A body
+    that names such a version is hashed in two pieces, which changes nothing for a comparison.
     """
-    lines = read_pieces(spark, path, VERSION)
+    lines = read_pieces(spark, path, RECORD_START)
     hashed = lines.select(
         "file",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        (F.octet_length("value") + len(VERSION)).cast("long").alias("size"),
+        (F.octet_length("value") + len(RECORD_START)).cast("long").alias("size"),
         F.sha2(F.col("value").cast("binary"), 256).alias("digest"),
     )
     before = Window.partitionBy("file").orderBy("split", "place").rowsBetween(Window.unboundedPreceding, -1)
-    return hashed.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begin"), "digest")
+    # A piece lacks the start that it was cut at, and nothing stands before a file's first record.
+    placed = hashed.select("file", "size", F.sum("size").over(before).alias("before"), "digest")
+    pieces = placed.where((F.col("size") > len(RECORD_START)) | F.col("before").isNotNull())
+    return pieces.select("file", F.coalesce(F.col("before") - len(RECORD_START), F.lit(0)).alias("begin"), "digest")
 
 
 def grown(tree: list[DataFrame], height: int) -> list[DataFrame]:

@@ -177,6 +177,19 @@ def test_archive_audit_finds_damage(spark, tmp_path):
     assert len(warc.audit(spark, paths[0], paths[2]).collect()) == 1
 
 
+def test_records_of_both_versions_are_audited_one_by_one(spark, tmp_path):
+    """Made-up records of WARC 1.0 and 1.1 in one file; a letter of the second is changed."""
+    records = [f"WARC/1.{n % 2}\r\nWARC-Type: resource\r\nContent-Length: 6\r\n\r\npage {n}\r\n\r\n" for n in range(4)]
+    for name, damaged in (("a", records[1]), ("b", records[1].replace("page", "pave"))):
+        folder = tmp_path / name / "file=0"
+        folder.mkdir(parents=True)
+        (folder / "part.warc").write_bytes("".join([records[0], damaged, *records[2:]]).encode())
+    found = warc.audit(spark, str(tmp_path / "a"), str(tmp_path / "b")).collect()
+    begins = {r.begin for r in warc.record_hashes(spark, str(tmp_path / "a")).collect()}
+    assert begins == {sum(map(len, records[:n])) for n in range(4)}
+    assert [r.begin for r in found] == [len(records[0])]
+
+
 def test_audit_reports_a_lost_file_beside_one_that_grew(spark):
     schema = "file int, begin long, digest string"
     original = spark.createDataFrame([(0, 0, "a"), (1, 0, "b")], schema)

@@ -99,6 +99,13 @@ def _band(single_ts: str, spread_ts: str, tolerance: timedelta):
     return (F.col(single_ts) >= F.col(spread_ts) - tol) & (F.col(single_ts) <= F.col(spread_ts) + tol)
 
 
+def _never_broadcast(readings: DataFrame) -> DataFrame:
+    """Readings to be joined by sorting. Spark judges their size by that of the files, in
+    which messages take a fraction of the memory that they need once decoded, so it
+    would send millions of readings to the driver and to every executor."""
+    return readings if readings.isStreaming else readings.hint("merge")
+
+
 def pair_readings(
     temperatures: DataFrame,
     humidities: DataFrame,
@@ -137,7 +144,7 @@ def pair_readings(
         & same_salt
         & _band(rts, lts, tolerance)
     )
-    joined = lhs.join(rhs, cond, "inner")
+    joined = lhs.join(_never_broadcast(rhs), cond, "inner")
     return joined.select(
         F.col(_KEY_L).alias("warehouse_id"), lcol, lts, rcol, rts, *keep_left, *keep_right
     )
@@ -168,5 +175,5 @@ def unpaired_readings(
         & (F.col(_BUCKET_R) == F.col(_BUCKET_L))
         & _band("_ts_r", "_ts_l", tolerance)
     )
-    out = single.join(spread, cond, "left_anti").drop(_BUCKET_R)
+    out = single.join(_never_broadcast(spread), cond, "left_anti").drop(_BUCKET_R)
     return out.withColumnRenamed(_KEY_R, "warehouse_id").withColumnRenamed("_ts_r", "ts")

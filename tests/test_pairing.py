@@ -121,3 +121,11 @@ def test_plan_has_no_cartesian_or_nested_loop(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_readings_are_never_broadcast(spark):
+    """Stored readings look small, but may be too many for the memory of one machine."""
+    a, b = temps(spark, [("w", 1, 0), ("w", 2, 60)]), hums(spark, [("w", 3, 5)])
+    for joined, rows in ((pair_readings(a, b, TEN), 1), (unpaired_readings(a, b, TEN), 1), (unpaired_readings(b, a, TEN), 0)):
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == rows

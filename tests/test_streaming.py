@@ -599,3 +599,47 @@ def test_a_replay_in_pieces_forgets_what_no_partner_can_reach(spark, tmp_path):
     assert max(rows[-1]) <= max(rows[0]) + 20, rows
     # Each temperature meets the humidities ten seconds before, at and after its own time.
     assert sum(alerts_of(spark, alerts).values()) == 3 * 300 - 2
+
+
+def test_a_long_replay_holds_few_readings_and_loses_none(spark, tmp_path):
+    """Stored in any order, some readings far behind the others: they are replayed in
+    several micro-batches by time, so that all pair and the state stays small."""
+    from sensorwatch.streaming import replay
+
+    for name, sensor in (("temp_messages", TEMPERATURE), ("humidity_messages", HUMIDITY)):
+        rows = [("w", 90, 10 * (n * 7 % 600)) for n in range(600)]
+        for seq in range(3):
+            write_batch(str(tmp_path / f"{name}.parquet"), sensor, rows[seq::3], seq)
+    work = str(tmp_path / "work")
+    temps, hums = (replay.replay_stream(spark, str(tmp_path), name, work, 50, 2) for name in ("temp_messages", "humidity_messages"))
+    query = monitors.start_combined_monitor(temps, hums, str(tmp_path / "chk"), str(tmp_path / "alerts"), available_now=True, state_partitions=2)
+    await_all([query], 300)
+    progress = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(progress) >= 5
+    # A reading of either sensor is kept once or twice; all of them would be 1,800 rows.
+    assert max(state["numRowsTotal"] for p in progress for state in p["stateOperators"]) < 900
+    assert sum(alerts_of(spark, str(tmp_path / "alerts")).values()) == 3 * 600 - 2
+
+
+def test_a_piece_of_a_backlog_is_read_in_parts(spark, tmp_path):
+    """Files dated in the order of their times are read a few at a time, others at once."""
+    from sensorwatch.streaming import replay
+
+    write_batch(str(tmp_path / "in"), TEMPERATURE, [("w", 90, n * 7 % 100) for n in range(100)], 0)
+    folder = str(tmp_path / "out")
+    replay.write_in_time_order(spark.read.parquet(str(tmp_path / "in")), folder, 10)
+
+    def batches(name):
+        seen = []
+        stream = replay.backlog_stream(spark, folder, 3).writeStream.option("checkpointLocation", str(tmp_path / name))
+        query = stream.foreachBatch(lambda batch, _: seen.append([r[0] for r in batch.select("timestamp").collect()])).trigger(availableNow=True).start()
+        await_all([query], 300)
+        return seen
+
+    parts = batches("dated")
+    assert len(parts) >= 3 and sum(map(len, parts)) == 100
+    assert all(max(a) <= min(b) for a, b in zip(parts, parts[1:]))
+    for entry in os.listdir(folder):
+        if entry.endswith(".parquet"):
+            os.utime(os.path.join(folder, entry), (1_700_000_000, 1_700_000_000))
+    assert [len(part) for part in batches("undated")] == [100]

@@ -33,6 +33,7 @@ from sensorwatch.streaming.monitors import (
     start_latest_conditions,
 )
 from sensorwatch.streaming.conditions_log import read_current_conditions
+from sensorwatch.streaming.replay import backlog_stream, write_in_time_order
 from sensorwatch.streaming.runner import await_all
 from sensorwatch.streaming.sinks import written
 
@@ -73,12 +74,7 @@ def release_piece(spark: SparkSession, staged: str, piece: int, folder: str) ->
     the read prunes to that piece's folder. Replaces an unfinished earlier
     copy, which no run has read yet."""
     rows = spark.read.schema(STAGED_SCHEMA).parquet(staged).where(F.col("piece") == piece)
-    rows.drop("piece").write.mode("overwrite").parquet(os.path.join(folder, f"piece-{piece:05d}"))
-
-
-def backlog_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Every piece written under ``folder`` so far, as a message stream."""
-    return spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+    write_in_time_order(rows.drop("piece"), os.path.join(folder, f"piece-{piece:05d}"))
 
 
 def backfill(

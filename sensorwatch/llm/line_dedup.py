@@ -14,9 +14,10 @@ one sentence. They are compared with the commonest of them first, and those near
 it need no other partner. For one edit, the rest is cut into more segments, of
 which lines must share all but one.
 
-Lines that share a piece are paired only if their lengths and the counts of a few
-letters are close enough: an edit changes the length by one at most, and the counts by
-two. So hardly any unrelated lines are verified, and only hashes and counts are shuffled.
+Most pieces stand in one line alone, so letters are counted only in lines that share one.
+These are paired if their lengths and the counts of their letters are close enough: an edit
+changes the length by one at most, and the counts by two. So hardly any unrelated lines are
+verified, and only hashes and counts are shuffled.
 """
 
 from __future__ import annotations
@@ -40,9 +41,8 @@ CROWDED = 64
 FINER = (16, 256)
 
 
-# Counted in each line, a byte each, eight to a column. All pieces carry the first; the
-# others are compared where many lines meet, and before a pair is verified.
-LETTERS = {"letters": "etaoinsr", "letters_2": "dhlucmpf", "letters_3": "gwybvk ."}
+# Counted in lines that share a piece, four bits each, 16 to a column.
+LETTERS = {"letters": "etaoinsrdhlucmpf", "letters_2": "gwybvk .,xjqz-01"}
 
 
 def length_bands(edits: int | None, min_chars: int) -> list[tuple[int, int, int]]:
@@ -66,38 +66,41 @@ def _places(edits: int) -> Column:
 
 
 def letter_counts(line: Column, letters: str) -> Column:
-    """How often each of eight letters stands in a line, modulo 256, packed into a long."""
-    counts = [F.shiftleft((F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))).cast("long").bitwiseAND(255), 8 * n) for n, letter in enumerate(letters)]
-    return reduce(Column.bitwiseOR, counts)
+    """How often each of 16 letters stands in a line, packed into a long.
 
+    Each count takes four bits: 0000, 0001, 0011, 0111, 1111, 1110, 1100, 1000, and again from
+    the start. One more or less changes one bit, so two lines' counts differ at least by
+    the number of bits in which these longs do.
+    """
+
+    def code(letter: str) -> Column:
+        count = F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
+        return F.call_function("shiftright", F.lit(0b11110000), 8 - count.bitwiseAND(7)).bitwiseAND(15).cast("long")
 
-def _letters_apart(pairs: list[tuple[str, str]]) -> Column:
-    """By how much the letter counts of two lines differ in all, at least."""
-    apart = [F.abs(F.shiftright(a, 8 * n).bitwiseAND(255) - F.shiftright(b, 8 * n).bitwiseAND(255)) for a, b in pairs for n in range(8)]
-    return reduce(Column.__add__, [F.least(n, 256 - n) for n in apart])
+    return reduce(Column.bitwiseOR, [F.shiftleft(code(letter), 4 * n) for n, letter in enumerate(letters)])
 
 
-ABOUT = ("key", "length", "letters")
+ABOUT = ("first", "key", "length", *LETTERS)
 
 
 def pieces(lines: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
-    """``key, length, letters, segment``: a hash of each piece of each line and its segment's place.
+    """``key, segment``: a hash of each piece of each line and its segment's place.
 
     A line also belongs to the band below if a line of that band can be near it.
     """
     length = F.col("length")
     own = F.array(*[F.when((length >= start) & (length < end + edits), F.struct(F.lit(start).alias("start"), F.lit(edits).alias("edits"))) for start, end, edits in bands])
-    banded = lines.select(*ABOUT, "line", F.explode(F.array_compact(own)).alias("band")).select(*ABOUT, "line", "band.*")
+    banded = lines.select("key", "line", F.explode(F.array_compact(own)).alias("band")).select("key", "line", "band.*")
     size = F.floor(F.col("start") / (F.col("edits") + 1)).cast("int")
     # Only the ends of a line are cut, so they are taken off it once.
     reach = size * (F.floor(F.col("edits") / 2).cast("int") + 1)
-    ends = banded.select(*ABOUT, "start", "edits", size.alias("size"), F.substring("line", F.lit(1), reach).alias("head"), F.right("line", reach).alias("tail"))
+    ends = banded.select("key", "start", "edits", size.alias("size"), F.substring("line", F.lit(1), reach).alias("head"), F.right("line", reach).alias("tail"))
     places = reduce(lambda rest, edits: F.when(F.col("edits") == edits, _places(edits)).otherwise(rest), {b[2] for b in bands}, F.array().cast("array<struct<side:int,before:int,offset:int,room:int>>"))
     placed = ends.select("*", F.explode(places).alias("at")).select("*", "at.*", (F.col("at.before") * F.col("size") + F.col("at.offset")).alias("skipped"))
     width = F.col("size") - F.col("room")
     at_tail = F.substring("tail", F.length("tail") - F.col("skipped") - width + 1, width)
     piece = F.when(F.col("side") > 0, F.substring("head", F.col("skipped") + 1, width)).otherwise(at_tail)
-    return placed.select(*ABOUT, F.xxhash64("start", "side", "before", piece).alias("segment"))
+    return placed.select("key", F.xxhash64("start", "side", "before", piece).alias("segment"))
 
 
 def finer_keys(line: Column, segments: int) -> tuple[Column, Column]:
@@ -134,20 +137,23 @@ def _allowed(length: Column, bands: list[tuple[int, int, int]]) -> Column:
     return reduce(lambda rest, band: F.when(length >= band[0], band[2]).otherwise(rest), bands, F.lit(0))
 
 
-def _meeting(indexed: DataFrame, probing: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
-    """``a, b``: the keys of lines that share a segment and may be near, the smaller one first."""
+def _meeting(indexed: DataFrame, probing: DataFrame, bands: list[tuple[int, int, int]], any_order: bool = False) -> DataFrame:
+    """``a, b``: the keys of lines that share a segment and may be near, the earlier one first.
+
+    It must be the indexed one, unless ``any_order``.
+    """
+    # A few small rows can mean many comparisons, so tasks are not merged by their size.
+    tasks = int(indexed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     a, b = (
-        lines.select(*[F.col(c).alias(f"{c}_{side}") for c in lines.columns], _allowed(F.col("length"), bands).alias(f"allowed_{side}"))
+        lines.repartition(tasks, "segment").select(*[F.col(c).alias(f"{c}_{side}") for c in (*ABOUT, "segment")], _allowed(F.col("length"), bands).alias(f"allowed_{side}"))
         for lines, side in ((indexed, "a"), (probing, "b"))
     )
-    letters = [(f"{c}_a", f"{c}_b") for c in LETTERS if c in indexed.columns and c in probing.columns]
     allowed = F.least("allowed_a", "allowed_b")
-    # The first letters tell most pairs apart, so the others are rarely compared.
-    near = (F.abs(F.col("length_a") - F.col("length_b")) <= allowed) & (_letters_apart(letters[:1]) <= 2 * allowed)
-    if len(letters) > 1:
-        near = near & (_letters_apart(letters) <= 2 * allowed)
-    met = a.join(b, (F.col("segment_a") == F.col("segment_b")) & (F.col("key_a") != F.col("key_b")) & near)
-    return met.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
+    apart = reduce(Column.__add__, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in LETTERS])
+    near = (F.abs(F.col("length_a") - F.col("length_b")) <= allowed) & (apart <= 2 * allowed)
+    earlier = F.col("first_a") < F.col("first_b")
+    met = a.join(b, (F.col("segment_a") == F.col("segment_b")) & near & (F.col("key_a") != F.col("key_b") if any_order else earlier))
+    return met.select(F.when(earlier, F.col("key_a")).otherwise(F.col("key_b")).alias("a"), F.when(earlier, F.col("key_b")).otherwise(F.col("key_a")).alias("b"))
 
 
 def _finer_meeting(lines: DataFrame, keys: DataFrame, bands: list[tuple[int, int, int]]) -> list[DataFrame]:
@@ -161,43 +167,39 @@ def _finer_meeting(lines: DataFrame, keys: DataFrame, bands: list[tuple[int, int
         lines = lines.select(*ABOUT, "line")
         crowded = saved(indexed.groupBy("segment").count().where(F.col("count") > CROWDED).select("segment"), "crowded-segments")
         if segments == FINER[-1] or crowded.isEmpty():
-            return [*met, _meeting(indexed, probing, bands)]
-        met.append(_meeting(indexed.join(crowded, "segment", "left_anti"), probing, bands))
+            return [*met, _meeting(indexed, probing, bands, any_order=True)]
+        met.append(_meeting(indexed.join(crowded, "segment", "left_anti"), probing, bands, any_order=True))
         keys = saved(probing.join(crowded, "segment", "left_semi").select("key").distinct(), "crowded-keys")
     return met
 
 
-def _near(met: DataFrame, lines: DataFrame, distinct: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
+def _near(met: DataFrame, lines: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
     """``key``: the later line of each pair that is near enough."""
-    met = saved(met.distinct(), "line-candidates")
-    keys = saved(met.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidate-keys")
-    texts = saved(join_dimension(lines, keys, "key", "inner").join(distinct.select("key", "first"), "key"), "candidate-lines")
-    a, b = (texts.select(F.col("key").alias(x), F.struct("first", "line", "length", *LETTERS).alias(f"line_{x}")) for x in "ab")
-    allowed = _allowed(F.least("line_a.length", "line_b.length"), bands)
-    alike = _letters_apart([(f"line_a.{c}", f"line_b.{c}") for c in LETTERS]) <= 2 * allowed
-    distance = F.call_function("levenshtein", F.col("line_a.line"), F.col("line_b.line"), allowed)
-    later = F.when(F.col("line_a.first") < F.col("line_b.first"), F.col("b")).otherwise(F.col("a"))
-    return saved(met.join(a, "a").join(b, "b").where(alike & (distance >= 0)).select(later.alias("key")).distinct(), "near-lines")
+    a, b = (lines.select(F.col("key").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
+    allowed = _allowed(F.least(F.length("line_a"), F.length("line_b")), bands)
+    distance = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed)
+    pairs = saved(met.distinct(), "line-candidates").join(a, "a").join(b, "b")
+    return saved(pairs.where(distance >= 0).select(F.col("b").alias("key")).distinct(), "near-lines")
 
 
 def near_lines(docs: DataFrame, distinct: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
     """``key``: the lines that an earlier one nearly equals. ``distinct`` has ``key, first, n``."""
     bands = length_bands(edits, min_chars)
-    texts = _distinct_texts(docs, distinct, min_chars)
-    counts = [letter_counts(F.col("line"), letters).alias(name) for name, letters in LETTERS.items()]
-    lines = saved(texts.select("key", "line", F.length("line").alias("length"), *counts), "distinct-texts")
+    texts = saved(_distinct_texts(docs, distinct, min_chars).select("key", "line", F.length("line").alias("length")), "distinct-texts")
     # Most pieces stand in one line alone and go at once.
-    shared = pieces(lines, bands).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("segment")))
-    shared = saved(shared.where("n > 1"), "shared-segments")
-    crowded, rest = shared.where(F.col("n") > CROWDED).select("key", "segment"), shared.where(F.col("n") <= CROWDED).drop("n")
+    shared = pieces(texts, bands).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("segment")))
+    shared = saved(shared.where("n > 1").withColumnRenamed("n", "sharing"), "shared-segments")
+    keys = saved(shared.select("key").distinct(), "sharing-keys")
+    counts = [letter_counts(F.col("line"), letters).alias(name) for name, letters in LETTERS.items()]
+    found = join_dimension(texts, keys, "key", "inner").join(join_dimension(distinct, keys, "key", "inner"), "key")
+    lines = saved(found.select("*", *counts), "sharing-lines")
+    shared = join_dimension(shared, lines.select(*ABOUT, "n"), "key", "inner")
+    crowded, rest = shared.where(F.col("sharing") > CROWDED), shared.where(F.col("sharing") <= CROWDED)
     if crowded.isEmpty():
-        return _near(_meeting(rest, rest, bands), lines, distinct, bands)
+        return _near(_meeting(rest, rest, bands), lines, bands)
 
-    crowded = saved(lines.drop("line").join(crowded, "key"), "crowded-segments")
-    members = crowded.join(distinct, "key")
-    about = [c for c in crowded.columns if c != "segment"]
-    commonest = members.groupBy("segment").agg(F.min(F.struct(-F.col("n"), "first", *about)).alias("one")).select("segment", *[f"one.{c}" for c in about])
-    settled = _near(_meeting(commonest, crowded, bands), lines, distinct, bands)
+    commonest = crowded.groupBy("segment").agg(F.min(F.struct(-F.col("n"), *ABOUT)).alias("one")).select("segment", "one.*")
+    settled = _near(_meeting(commonest, crowded, bands, any_order=True), lines, bands)
 
     # Settled lines need no earlier partner any more, but can be one.
     one_edit = _allowed(F.col("length"), bands) == 1
@@ -206,7 +208,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame, edits: int | None, min_char
     finer = saved(crowded.where(one_edit).select("key").distinct(), "crowded-keys")
     if not finer.isEmpty():
         met += _finer_meeting(lines, finer, bands)
-    return settled.unionByName(_near(reduce(DataFrame.unionByName, met), lines, distinct, bands)).distinct()
+    return settled.unionByName(_near(reduce(DataFrame.unionByName, met), lines, bands)).distinct()
 
 
 def repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -242,9 +244,14 @@ def without_repeated_lines(docs: DataFrame, edits: int | None = None, min_chars:
     removed = free_name(docs, "removed")
     places = saved(extra.groupBy("row").agg(F.collect_set("place").alias("places")), "removed-lines")
     marked = join_dimension(keyed, places.select(F.col("row").alias(row), F.col("places").alias(removed)), row, "left")
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
-    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda at: lines[at]), "\n"))
+
+    def kept(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
+        return F.array_join(F.transform(places, lambda at: lines[at]), "\n")
+
+    # Bound to a variable, a text is split once and not once per line.
+    rest = F.get(F.transform(F.array(F.split("text", "\n")), kept), F.lit(0))
+    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(rest)
     breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
     counts = [F.coalesce(breaks + 1, F.lit(0)), F.coalesce(F.size(removed), F.lit(0))]
     return marked.select(*[text.alias(c) if c == "text" else c for c in own], *[n.cast("long").alias(c) for n, c in zip(counts, ("n_lines", "n_removed"))])

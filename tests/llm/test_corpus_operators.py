@@ -266,3 +266,14 @@ def test_edits_grow_with_the_length_of_a_line(spark, monkeypatch):
 def test_short_lines_that_repeat_are_removed(spark):
     table = spark.createDataFrame([(1, "Share this\n\nnew"), (2, "Share this\n\n \t\nold"), (3, "Share thin")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()} == {1: "Share this\n\nnew", 2: "\n \t\nold", 3: "Share thin"}
+
+
+def test_crowds_of_lines_are_compared_in_many_tasks(spark):
+    """Few rows can mean many comparisons, so they must not end up in one task. Each edit changes two letter counts at most."""
+    made = [(n, n, f"{prose(1, 12)}{'abe'[: n % 4]}", n % 40) for n in range(400)]
+    lines = spark.createDataFrame(made, "first long, key long, line string, segment long").withColumn("length", F.length("line"))
+    for name, letters in line_dedup.LETTERS.items():
+        lines = lines.withColumn(name, line_dedup.letter_counts(F.col("line"), letters))
+    met = line_dedup._meeting(lines, lines, line_dedup.length_bands(3, 20))
+    assert met.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert met.count() == 40 * 10 * 9 / 2

@@ -11,6 +11,7 @@ from sensorwatch.config import HUMIDITY, TEMPERATURE
 from sensorwatch.operators.joins import join_dimension
 from sensorwatch.operators.medians import counted_median
 from sensorwatch.plans.monitor import readings
+from sensorwatch.session import stored
 
 MAX_SPREADS = 6
 MIN_SPREAD = 1.0
@@ -31,11 +32,11 @@ def suspect_readings(spark: SparkSession, data_dir: str, max_spreads: float = MA
     ``typical`` is the median of all values of a warehouse's sensor, and ``spread`` the
     median of their distances from it, at least 1. Wrong values hardly move either.
     Both come from counts per value, and only the readings with a suspect value are
-    picked out of the rest, which are never shuffled.
+    picked out of the rest, which are decoded once and never shuffled.
     """
-    every = _filled(spark, data_dir, TEMPERATURE).unionByName(_filled(spark, data_dir, HUMIDITY))
+    every = stored(_filled(spark, data_dir, TEMPERATURE).unionByName(_filled(spark, data_dir, HUMIDITY)), "filled-readings")
     sensor = ["metric", "warehouse_id"]
-    counts = every.groupBy(*sensor, "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(every.groupBy(*sensor, "value").agg(F.count(F.lit(1)).alias("n")), "value-counts")
     placed = counts.join(counted_median(counts, sensor, "value", "n", "typical"), sensor)
     away = placed.withColumn("away", F.abs(F.col("value") - F.col("typical")))
     distances = away.groupBy(*sensor, "away").agg(F.sum("n").alias("n"))

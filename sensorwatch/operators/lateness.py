@@ -90,6 +90,7 @@ def prefix_max(
     value: str,
     column: str,
     max_block_rows: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``column``: the largest ``value`` among the rows before each row,
     within its ``keys`` group, in ``order`` (null for the first row).
@@ -103,6 +104,7 @@ def prefix_max(
     rows than that are sliced first (:func:`slice_hot_blocks`), so a burst
     inside one block does not land in one task either; blocks whose size is
     bounded by construction (a fixed span of dense offsets) need no slicing.
+    Blocks are dealt out to ``tasks`` tasks (default: as many as Spark finds fit).
     """
     # Rows with a null key or block have no place in any order. Filtering them
     # here, rather than letting the join infer it for one side, keeps both
@@ -116,7 +118,11 @@ def prefix_max(
         blocked = slice_hot_blocks(blocked, [*keys, "_block"], order, max_block_rows)
         block_keys = [*keys, "_block", "_slice"]
         block_order = ["_block", "_slice"]
+    if tasks:
+        blocked = blocked.repartition(tasks, *block_keys)
     block_max = blocked.groupBy(*block_keys).agg(F.max(value).alias("_block_max"))
+    if tasks:
+        block_max = block_max.repartition(tasks, *keys)
     before = Window.partitionBy(*keys).orderBy(*block_order).rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select(*block_keys, F.max("_block_max").over(before).alias("_before_block"))
     # One row per block of each group, a small fraction of the rows; adaptive

@@ -18,22 +18,28 @@ from sensorwatch.operators.alerts import classify, to_alerts
 from sensorwatch.operators.lateness import DEFAULT_MAX_BLOCK_ROWS, prefix_max
 from sensorwatch.operators.pairing import floor_div, micros, pair_readings
 from sensorwatch.plans.monitor import MESSAGE_TABLES, STATUS_ALERT_CTES_SQL, decoded_readings_sql, readings
+from sensorwatch.session import stored, tasks_for
 from sensorwatch.sources.messages import HUMIDITY_MESSAGES, TEMPERATURE_MESSAGES, read_table
 
 MESSAGE_READS = "message_reads"
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
+def _tasks(spark: SparkSession, data_dir: str) -> int:
+    return tasks_for(spark, read_table(spark, data_dir, MESSAGE_READS).count())
+
+
 def _read_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """``topic, partition, offset, read_at``, one row per message read."""
     reads = read_table(spark, data_dir, MESSAGE_READS)
+    reads = reads.repartition(_tasks(spark, data_dir), *MESSAGE_KEY)
     return reads.groupBy(*MESSAGE_KEY).agg(F.min("read_at").alias("read_at"))
 
 
 def _one_per_message(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
     """Decoded readings with a warehouse, replayed copies removed."""
     found = readings(spark, data_dir, sensor, keep=tuple(MESSAGE_KEY)).where(F.col("warehouse_id").isNotNull())
-    return found.dropDuplicates(MESSAGE_KEY)
+    return found.repartition(_tasks(spark, data_dir), *MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
 
 
 def combined_monitor_processing_time(spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT) -> DataFrame:
@@ -63,10 +69,11 @@ def watermark_drops(spark: SparkSession, data_dir: str, delay: timedelta = DEFAU
     reads = _read_times(spark, data_dir)
     columns = [*MESSAGE_KEY, "warehouse_id", "ts"]
     temps, hums = (_one_per_message(spark, data_dir, sensor).select(*columns, F.lit(sensor.column).alias("metric")) for sensor in (TEMPERATURE, HUMIDITY))
-    read = temps.unionByName(hums).join(reads, MESSAGE_KEY)
+    tasks = _tasks(spark, data_dir)
+    read = stored(temps.unionByName(hums).join(reads, MESSAGE_KEY), "read-messages").repartition(tasks, "read_at")
 
     latest = [F.max(F.when(F.col("metric") == sensor.column, F.unix_micros("ts"))).alias(sensor.column) for sensor in (TEMPERATURE, HUMIDITY)]
-    batches = read.groupBy("read_at").agg(*latest).withColumn("monitor", F.lit(0))
+    batches = stored(read.groupBy("read_at").agg(*latest).withColumn("monitor", F.lit(0)), "micro-batches")
     # There is a micro-batch every few seconds, however many messages it holds.
     day = F.expr(floor_div("unix_micros(read_at)", 86_400_000_000))
     for sensor in (TEMPERATURE, HUMIDITY):

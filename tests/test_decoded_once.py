@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from sensorwatch.plans import usual
+from sensorwatch.plans import live_reads, usual
 
-DATA = "/root/testdata/sf0.001"
 
-
-@pytest.mark.parametrize("job", [usual.suspect_readings])
-def test_later_steps_read_what_was_decoded(spark, job):
-    assert "from_json" not in job(spark, DATA)._jdf.queryExecution().toString()
+@pytest.mark.parametrize("job", [live_reads.watermark_drops, usual.suspect_readings])
+def test_later_steps_read_what_was_decoded(spark, sf0001, job):
+    assert "from_json" not in job(spark, sf0001)._jdf.queryExecution().toString()

@@ -82,3 +82,12 @@ def test_burst_in_one_block_is_sliced_exactly(spark):
         want = Counter({k: n for k, n in expected.items() if times[(k[0], k[1])] == 1})
         assert got == want, max_rows
         assert out.count() == len(rows)
+
+
+def test_tasks_grow_with_the_rows(spark):
+    """A task holds about as many rows in a large table as in a small one."""
+    from sensorwatch.session import ROWS_PER_TASK, tasks_for
+
+    assert tasks_for(spark, 10) == 1
+    for rows in (10**7, 10**9):
+        assert rows / tasks_for(spark, rows) <= ROWS_PER_TASK

@@ -94,7 +94,8 @@ def monitor_accuracy(spark: SparkSession, data_dir: str, config: MonitorConfig =
     for sensor in (config.temperature, config.humidity):
         message = F.struct(*MESSAGE_KEY).alias(f"{sensor.column}_message")
         found = _one_per_message(spark, data_dir, sensor).join(reads, MESSAGE_KEY, "left")
-        sides.append(found.select("warehouse_id", sensor.column, "ts", message, F.col("read_at").alias(f"{sensor.column}_read_at")))
+        side = found.select("warehouse_id", sensor.column, "ts", message, F.col("read_at").alias(f"{sensor.column}_read_at"))
+        sides.append(stored(side, f"{sensor.column}-messages"))
 
     messages = [f"{sensor.column}_message" for sensor in (config.temperature, config.humidity)]
     unread = F.greatest(*[F.col(f"{sensor.column}_read_at").isNull() for sensor in (config.temperature, config.humidity)])

@@ -7,6 +7,6 @@ import pytest
 from sensorwatch.plans import live_reads, usual
 
 
-@pytest.mark.parametrize("job", [live_reads.watermark_drops, usual.suspect_readings])
+@pytest.mark.parametrize("job", [live_reads.monitor_accuracy, live_reads.watermark_drops, usual.suspect_readings])
 def test_later_steps_read_what_was_decoded(spark, sf0001, job):
     assert "from_json" not in job(spark, sf0001)._jdf.queryExecution().toString()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch.operators.cooldown import chosen_events
 from sensorwatch.plans.monitor import combined_alerts
+from sensorwatch.session import stored
 
 COOLDOWN = timedelta(hours=1)
 
@@ -22,5 +23,5 @@ def alert_notifications(spark: SparkSession, data_dir: str, cooldown: timedelta
     """
     alerts = combined_alerts(spark, data_dir, keep=("temperature_ts",))
     times = alerts.groupBy("warehouse_id", "status", F.unix_micros("temperature_ts").alias("at")).agg(F.count(F.lit(1)).alias("n"))
-    sent = chosen_events(times, ["warehouse_id", "status"], cooldown)
+    sent = chosen_events(stored(times, "alert-times"), ["warehouse_id", "status"], cooldown)
     return sent.select("warehouse_id", "status", F.timestamp_micros("at").alias("notified_ts"), F.col("n").alias("alerts"))

@@ -13,10 +13,13 @@ from sensorwatch.operators.streaks import mark_streaks
 from sensorwatch.plans.monitor import (
     DECODED_HUMIDITY_SQL,
     DECODED_TEMPERATURE_SQL,
+    MESSAGE_TABLES,
     PAIR_STATUS_CTES_SQL,
     combined_alerts,
     readings,
 )
+from sensorwatch.session import stored, tasks_for
+from sensorwatch.sources.messages import read_messages
 
 DEFAULT_MIN_GAP = timedelta(hours=24)
 DEFAULT_BLOCK = timedelta(hours=1)
@@ -36,8 +39,8 @@ def sensor_silences(
     Readings count by their own time (arrival order does not matter), every
     row counts, unreadable measurements included, since a message that
     arrives shows the sensor is alive. Readings of one sensor at the same
-    time can end a stretch only once, so they are collapsed to one row first
-    (on the map side, before any shuffle), however many copies arrive. The
+    time can end a stretch only once, so they are collapsed to one row first,
+    however many copies arrive, in tasks whose number grows with the messages. The
     previous reading's time comes from a blocked running maximum over time
     blocks of ``block``, with blocks over ``max_block_rows`` rows sliced
     further, so neither a busy warehouse nor a burst is ever one task.
@@ -49,11 +52,13 @@ def sensor_silences(
             .where(F.col("warehouse_id").isNotNull() & F.col("ts").isNotNull())
             .select(F.lit(sensor.column).alias("metric"), "warehouse_id", "ts")
         )
-    times = parts[0].unionByName(parts[1]).distinct()
+    tasks = tasks_for(spark, sum(read_messages(spark, data_dir, name).count() for name in MESSAGE_TABLES.values()))
+    times = parts[0].unionByName(parts[1]).repartition(tasks, "metric", "warehouse_id", "ts").distinct()
+    times = stored(times, "reading-times")
     block_micros = block // timedelta(microseconds=1)
     time_block = F.expr(f"unix_micros(ts) div {block_micros}")
     with_prev = prefix_max(
-        times, ["metric", "warehouse_id"], "ts", time_block, "ts", "silent_from", max_block_rows
+        times, ["metric", "warehouse_id"], "ts", time_block, "ts", "silent_from", max_block_rows, tasks
     )
     gap_micros = F.unix_micros("ts") - F.unix_micros("silent_from")
     return with_prev.where(gap_micros > F.lit(min_gap // timedelta(microseconds=1))).select(

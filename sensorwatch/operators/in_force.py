@@ -33,10 +33,10 @@ def conditions_in_force(
     for readings, own, other in ((temperatures, "temperature", "humidity"), (humidities, "humidity", "temperature")):
         filled = readings.where(F.col("warehouse_id").isNotNull() & F.col(own).isNotNull() & F.col("ts").isNotNull())
         parts.append(filled.select("warehouse_id", F.unix_micros("ts").alias("at"), own, F.lit(None).cast("int").alias(other)))
-    points = parts[0].unionByName(parts[1]).groupBy("warehouse_id", "at").agg(*[F.max(c).alias(c) for c in ("temperature", "humidity")])
-
     touched = F.explode(F.expr(f"sequence({floor_div('at', width)}, {floor_div(f'at + {held - 1}', width)})"))
-    placed = points.withColumn("block", touched)
+    # Dealt out by block first, readings are shuffled once for both the grouping and the windows.
+    blocked = parts[0].unionByName(parts[1]).withColumn("block", touched).repartition("warehouse_id", "block")
+    placed = blocked.groupBy("warehouse_id", "block", "at").agg(*[F.max(c).alias(c) for c in ("temperature", "humidity")])
     order = Window.partitionBy("warehouse_id", "block").orderBy("at")
 
     def latest(value: str) -> Column:

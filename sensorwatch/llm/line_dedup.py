@@ -12,7 +12,9 @@ so placed that for every such move, a piece of one line is a piece of the other.
 Many lines can share a piece, such as those of one template or the variants of
 one sentence. They are compared with the commonest of them first, and those near
 it need no other partner. For one edit, the rest is cut into more segments, of
-which lines must share all but one.
+which lines must share all but one. For more edits, all lines that have the same commonest
+one meet once, however many pieces they share, in blocks that many tasks compare. They differ
+in few places, so the letters of their first and last parts are counted on their own too.
 
 Most pieces stand in one line alone, so letters are counted only in lines that share one.
 These are paired if their lengths and the counts of their letters are close enough: an edit
@@ -39,6 +41,8 @@ MIN_CHARS = 20
 # them first. For one edit, the rest is cut into this many segments, at first and then.
 CROWDED = 64
 FINER = (16, 256)
+# Lines of one crowd that a task compares with all the others.
+BLOCK = 1024
 
 
 # Counted in lines that share a piece, four bits each, 16 to a column.
@@ -81,6 +85,27 @@ def letter_counts(line: Column, letters: str) -> Column:
 
 
 ABOUT = ("first", "key", "length", *LETTERS)
+# Quarters of a band's shortest line in the first part of a line; the others are in the last.
+CUTS = (1, 2, 3)
+PARTS = tuple([f"part_{cut}_{n}" for n in range(2 * len(LETTERS))] for cut in CUTS)
+
+
+def _bands_of(length: Column, bands: list[tuple[int, int, int]]) -> Column:
+    """``start, edits`` of a line's own band, and of the one below if a line of that band can be near it."""
+    return F.array_compact(F.array(*[F.when((length >= start) & (length < end + edits), F.struct(F.lit(start).alias("start"), F.lit(edits).alias("edits"))) for start, end, edits in bands]))
+
+
+def part_letters(lines: DataFrame) -> DataFrame:
+    """``key, start`` and the letter counts of two parts of each line, for each cut.
+
+    The parts do not overlap, so an edit falls into one of them. It changes that part's counts by two
+    at most: a letter more or less moves another one across the cut.
+    """
+    sizes = [F.floor(F.col("start") * n / 4).cast("int") for cut in CUTS for n in (cut, 4 - cut)]
+    parts = F.array(*[F.right("line", size) if n % 2 else F.substring("line", F.lit(1), size) for n, size in enumerate(sizes)])
+    counts = F.flatten(F.transform(parts, lambda part: F.array(*[letter_counts(part, letters) for letters in LETTERS.values()])))
+    names = [name for cut in PARTS for name in cut]
+    return lines.select("key", "start", counts.alias("counts")).select("key", "start", *[F.col("counts")[n].alias(name) for n, name in enumerate(names)])
 
 
 def pieces(lines: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
@@ -88,9 +113,7 @@ def pieces(lines: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
 
     A line also belongs to the band below if a line of that band can be near it.
     """
-    length = F.col("length")
-    own = F.array(*[F.when((length >= start) & (length < end + edits), F.struct(F.lit(start).alias("start"), F.lit(edits).alias("edits"))) for start, end, edits in bands])
-    banded = lines.select("key", "line", F.explode(F.array_compact(own)).alias("band")).select("key", "line", "band.*")
+    banded = lines.select("key", "line", F.explode(_bands_of(F.col("length"), bands)).alias("band")).select("key", "line", "band.*")
     size = F.floor(F.col("start") / (F.col("edits") + 1)).cast("int")
     # Only the ends of a line are cut, so they are taken off it once.
     reach = size * (F.floor(F.col("edits") / 2).cast("int") + 1)
@@ -137,25 +160,49 @@ def _allowed(length: Column, bands: list[tuple[int, int, int]]) -> Column:
     return reduce(lambda rest, band: F.when(length >= band[0], band[2]).otherwise(rest), bands, F.lit(0))
 
 
-def _meeting(indexed: DataFrame, probing: DataFrame, bands: list[tuple[int, int, int]], any_order: bool = False) -> DataFrame:
+def _meeting(indexed: DataFrame, probing: DataFrame, bands: list[tuple[int, int, int]], any_order: bool = False, parts: tuple[list[str], ...] = ()) -> DataFrame:
     """``a, b``: the keys of lines that share a segment and may be near, the earlier one first.
 
-    It must be the indexed one, unless ``any_order``.
+    It must be the indexed one, unless ``any_order``. ``parts`` names further columns of letter
+    counts; those of each list together differ by two for each edit at most.
     """
     # A few small rows can mean many comparisons, so tasks are not merged by their size.
     tasks = int(indexed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     a, b = (
-        lines.repartition(tasks, "segment").select(*[F.col(c).alias(f"{c}_{side}") for c in (*ABOUT, "segment")], _allowed(F.col("length"), bands).alias(f"allowed_{side}"))
+        lines.repartition(tasks, "segment").select(*[F.col(c).alias(f"{c}_{side}") for c in (*ABOUT, "segment", *sum(parts, []))], _allowed(F.col("length"), bands).alias(f"allowed_{side}"))
         for lines, side in ((indexed, "a"), (probing, "b"))
     )
     allowed = F.least("allowed_a", "allowed_b")
-    apart = reduce(Column.__add__, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in LETTERS])
-    near = (F.abs(F.col("length_a") - F.col("length_b")) <= allowed) & (apart <= 2 * allowed)
+    near = F.abs(F.col("length_a") - F.col("length_b")) <= allowed
+    for counts in (LETTERS, *parts):
+        near &= reduce(Column.__add__, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in counts]) <= 2 * allowed
     earlier = F.col("first_a") < F.col("first_b")
     met = a.join(b, (F.col("segment_a") == F.col("segment_b")) & near & (F.col("key_a") != F.col("key_b") if any_order else earlier))
     return met.select(F.when(earlier, F.col("key_a")).otherwise(F.col("key_b")).alias("a"), F.when(earlier, F.col("key_b")).otherwise(F.col("key_a")).alias("b"))
 
 
+def _crowd_meeting(lines: DataFrame, crowded: DataFrame, commonest: DataFrame, settled: DataFrame, bands: list[tuple[int, int, int]]) -> DataFrame:
+    """Pairs that may be near among lines that share crowded segments, for more than one edit.
+
+    Lines of one template share many segments, which mostly have the same commonest line. So they
+    meet by that line, once, and not again in each segment. ``settled`` lines are only indexed.
+    Lines with one edit are left out.
+    """
+    ones = commonest.select("segment", F.col("key").alias("one"))
+    met = join_dimension(crowded, ones, "segment", "inner").where(_allowed(F.col("length"), bands) > 1).select("one", "key").distinct()
+    met = saved(met, "crowds")
+    texts = join_dimension(lines.select(*ABOUT, "line"), met.select("key").distinct(), "key", "inner")
+    counted = part_letters(texts.select("key", "line", F.explode(_bands_of(F.col("length"), bands)["start"]).alias("start")))
+    crowds = saved(met.join(texts.drop("line"), "key").join(counted, "key"), "crowd-lines")
+    left = saved(join_dimension(crowds, settled, "key", "left_anti"), "unsettled-lines")
+    blocks = saved(left.groupBy("one", "start").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "crowd-blocks")
+    indexed, probing = (join_dimension(some, blocks, ["one", "start"], "inner") for some in (crowds, left))
+    indexed = indexed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    probing = probing.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    dealt = [some.withColumn("segment", F.xxhash64("one", "start", "block")) for some in (indexed, probing)]
+    return _meeting(*dealt, bands, parts=PARTS)
+
+
 def _finer_meeting(lines: DataFrame, keys: DataFrame, bands: list[tuple[int, int, int]]) -> list[DataFrame]:
     """Pairs that may be within one edit, among lines that share crowded segments."""
     met = []
@@ -198,13 +245,14 @@ def near_lines(docs: DataFrame, distinct: DataFrame, edits: int | None, min_char
     if crowded.isEmpty():
         return _near(_meeting(rest, rest, bands), lines, bands)
 
-    commonest = crowded.groupBy("segment").agg(F.min(F.struct(-F.col("n"), *ABOUT)).alias("one")).select("segment", "one.*")
+    commonest = crowded.groupBy("segment").agg(F.min(F.struct(-F.col("n"), *ABOUT)).alias("one"))
+    commonest = saved(commonest.select("segment", *[f"one.{c}" for c in ABOUT]), "commonest-lines")
     settled = _near(_meeting(commonest, crowded, bands, any_order=True), lines, bands)
 
     # Settled lines need no earlier partner any more, but can be one.
-    one_edit = _allowed(F.col("length"), bands) == 1
-    left = join_dimension(crowded, settled, "key", "left_anti")
-    met = [_meeting(rest, join_dimension(rest, settled, "key", "left_anti"), bands), _meeting(crowded, left.where(~one_edit), bands)]
+    # A line with one edit can also be near one that is a character longer and has more.
+    one_edit = (_allowed(F.col("length"), bands) == 1) | (_allowed(F.col("length") - 1, bands) == 1)
+    met = [_meeting(rest, join_dimension(rest, settled, "key", "left_anti"), bands), _crowd_meeting(lines, crowded, commonest, settled, bands)]
     finer = saved(crowded.where(one_edit).select("key").distinct(), "crowded-keys")
     if not finer.isEmpty():
         met += _finer_meeting(lines, finer, bands)

@@ -215,7 +215,7 @@ def test_packed_ids_round_trip(spark, tmp_path):
     assert [row.doc_id for row in rows] == sorted(texts)
 
 
-@pytest.mark.parametrize("edits, crowded", [(1, 64), (1, 1), (2, 64)])
+@pytest.mark.parametrize("edits, crowded", [(1, 64), (1, 1), (2, 64), (2, 1)])
 def test_lines_equal_brute_force(spark, monkeypatch, edits, crowded):
     monkeypatch.setattr(line_dedup, "CROWDED", crowded)
     chosen = random.Random(edits)
@@ -277,3 +277,37 @@ def test_crowds_of_lines_are_compared_in_many_tasks(spark):
     met = line_dedup._meeting(lines, lines, line_dedup.length_bands(3, 20))
     assert met.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert met.count() == 40 * 10 * 9 / 2
+
+
+def test_lines_of_one_template_meet_once(spark, monkeypatch):
+    """However many pieces they share, and in however many tasks they are compared."""
+    base = prose(5, 24)[:108]
+    turned = [base[:at] + base[at : at + 14][::-1] + base[at + 14 :] for at in range(0, 90, 3)]
+    texts = [base, *turned, *(line[:50] + line[51:] for line in turned[::4])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    meet, repeats = line_dedup._meeting, []
+
+    def counted(*args, **options):
+        met = meet(*args, **options)
+        repeats.append((met.count(), met.distinct().count()))
+        return met
+
+    def removed() -> set[int]:
+        return {r.doc_id for r in line_dedup.without_repeated_lines(table).where("n_removed = 1").collect()}
+
+    expected = removed()
+    assert expected >= set(range(len(turned) + 1, len(texts)))
+    monkeypatch.setattr(line_dedup, "CROWDED", 4)
+    monkeypatch.setattr(line_dedup, "BLOCK", 5, raising=False)
+    monkeypatch.setattr(line_dedup, "_meeting", counted)
+    assert removed() == expected
+    rows, pairs = repeats[-1]
+    assert rows == pairs > len(texts)
+
+
+def test_a_crowded_line_is_near_a_longer_one_with_more_edits(spark, monkeypatch):
+    longer = prose(7, 12)[:40].replace(" ", "-")
+    other = longer[:20] + prose(8, 12)[:19]
+    table = spark.createDataFrame(list(enumerate([other, other, longer, longer[:33] + longer[34:]])), "doc_id long, text string")
+    monkeypatch.setattr(line_dedup, "CROWDED", 1)
+    assert {r.doc_id for r in line_dedup.without_repeated_lines(table).where("n_removed = 1").collect()} == {1, 3}

@@ -23,15 +23,24 @@ def matched_pairs(pairs: DataFrame, a: list[str], b: list[str], order: list[str]
 
     ``a`` and ``b`` are the columns that identify a pair's two members, and no two
     pairs may be equal in all columns of ``order``. Nulls in them come first.
+
+    Pairs that come dealt out to tasks by columns of ``b`` are moved only once in the
+    first pass, which has most of the work. Rows are sorted by the columns of a member as
+    given, so one that differs most should stand first.
     """
     taken = []
     while True:
-        first = [F.row_number().over(Window.partitionBy(*member).orderBy(*order)) == 1 for member in (a, b)]
-        judged = stored(pairs.withColumn("_taken", first[0] & first[1]), "judged-pairs")
-        now = judged.where("_taken").drop("_taken")
-        taken.append(now)
-        pairs = judged.where("NOT _taken").drop("_taken")
+        own_a, own_b = Window.partitionBy(*a), Window.partitionBy(*b)
+        judged = pairs.withColumn("_first", F.row_number().over(own_b.orderBy(*order)) == 1)
+        judged = judged.withColumn("_rivals", F.count("*").over(own_b) > 1)
+        judged = judged.withColumn("_taken", F.col("_first") & (F.row_number().over(own_a.orderBy(*order)) == 1))
+        # The other pairs of a matched member of ``a`` are left out before anything is written.
+        judged = judged.withColumn("_gone", F.max("_taken").over(own_a)).where("_taken OR NOT _gone")
+        judged = stored(judged.drop("_first", "_gone"), "judged-pairs")
+        now = judged.where("_taken")
+        taken.append(now.drop("_taken", "_rivals"))
+        pairs = judged.where("NOT _taken").drop("_taken", "_rivals")
         if pairs.isEmpty():
             return reduce(DataFrame.unionByName, taken)
-        for member in (a, b):
-            pairs = pairs.join(now.select(*member), member, "left_anti")
+        # Only members with several pairs can have one left.
+        pairs = pairs.join(now.where("_rivals").select(*b), b, "left_anti")

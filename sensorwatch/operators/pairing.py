@@ -115,6 +115,7 @@ def pair_readings(
     keep_left: tuple[str, ...] = (),
     keep_right: tuple[str, ...] = (),
     salts: int = 1,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Every pair of a ``left`` and a ``right`` reading of the same warehouse
     within ``tolerance``.
@@ -127,6 +128,10 @@ def pair_readings(
     set a watermark on each ``ts`` first. ``salts`` above 1 spreads each
     warehouse-bucket over that many tasks (and as many state keys), at the
     price of that many copies of each ``left`` reading.
+
+    ``bucket`` (without salts) names a column for the piece of time in which a pair
+    met. All pairs of a ``right`` reading share it, and by it and the warehouse a batch
+    already has them in one task, so a step that needs them together moves nothing.
     """
     lcol, rcol = left.column, right.column
     lts, rts = f"{lcol}_ts", f"{rcol}_ts"
@@ -138,15 +143,14 @@ def pair_readings(
     )
     rhs, lhs = _prepare(rhs, lhs, tolerance, rts, lts)
     rhs, lhs, same_salt = _salt(rhs, lhs, salts)
-    cond = (
-        (F.col(_KEY_L) == F.col(_KEY_R))
-        & (F.col(_BUCKET_L) == F.col(_BUCKET_R))
-        & same_salt
-        & _band(rts, lts, tolerance)
-    )
+    same_key, same_bucket = F.col(_KEY_L) == F.col(_KEY_R), F.col(_BUCKET_L) == F.col(_BUCKET_R)
+    # Rows are sorted by the first key, and warehouse ids that begin alike take long to compare.
+    keys = same_bucket & same_key if bucket else same_key & same_bucket
+    cond = keys & same_salt & _band(rts, lts, tolerance)
     joined = lhs.join(_never_broadcast(rhs), cond, "inner")
+    met = [F.col(_BUCKET_L).alias(bucket)] if bucket else []
     return joined.select(
-        F.col(_KEY_L).alias("warehouse_id"), lcol, lts, rcol, rts, *keep_left, *keep_right
+        F.col(_KEY_L).alias("warehouse_id"), lcol, lts, rcol, rts, *keep_left, *keep_right, *met
     )
 
 

@@ -26,14 +26,17 @@ def device_reports(spark: SparkSession, data_dir: str, tolerance: timedelta = DE
     partitions and offsets. Copies of a message count once.
     """
     tables, ids = [], []
+    # Offsets differ most, so rows sorted by them first are soon told apart.
+    message = MESSAGE[::-1]
     for sensor in SENSORS:
-        own = [f"{sensor.column}_{name}" for name in MESSAGE]
-        once = readings(spark, data_dir, sensor, MESSAGE).where("warehouse_id IS NOT NULL").dropDuplicates([*MESSAGE])
-        tables.append(stored(once.withColumnsRenamed(dict(zip(MESSAGE, own))), f"{sensor.column}-readings"))
+        own = [f"{sensor.column}_{name}" for name in message]
+        once = readings(spark, data_dir, sensor, MESSAGE).where("warehouse_id IS NOT NULL").dropDuplicates([*message])
+        tables.append(stored(once.withColumnsRenamed(dict(zip(message, own))), f"{sensor.column}-readings"))
         ids.append(own)
-    pairs = pair_readings(*tables, tolerance, keep_left=ids[0], keep_right=ids[1])
+    pairs = pair_readings(*tables, tolerance, keep_left=ids[0], keep_right=ids[1], bucket="bucket")
     apart = F.abs(F.unix_micros("temperature_ts") - F.unix_micros("humidity_ts"))
-    matches = matched_pairs(pairs.withColumn("apart", apart), *ids, ["apart", "temperature_ts", *ids[0], *ids[1]])
+    order = ["apart", "temperature_ts", *ids[0][::-1], *ids[1][::-1]]
+    matches = matched_pairs(pairs.withColumn("apart", apart), ids[0], [*ids[1], "bucket", "warehouse_id"], order)
     found = matches.select(*COLUMNS)
     for table, own, sensor in zip(tables, ids, SENSORS):
         alone = table.join(matches.select(*own), own, "left_anti").withColumnRenamed("ts", f"{sensor.column}_ts")
